@@ -12,8 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parlor.operators import bookings as B
+from parlor.operators import commissions as C
 from parlor.operators import dashboard as D
+from parlor.operators import master as M
 from parlor.operators import owner as O
+from parlor.operators import supplies as U
 from parlor.sources.tables import Tables
 
 REPORT_FROM = dt.date(2024, 1, 1)
@@ -186,3 +190,152 @@ def top_services_day(spark: SparkSession, location: str, d: dt.date = DASHBOARD_
 def dashboard_series(spark: SparkSession, location: str, lo: dt.date = REPORT_FROM,
                      hi: dt.date = REPORT_TO) -> DataFrame:
     return D.dashboard_series(tables(spark, location), lo, hi)
+
+
+# ---------------------------------------------------------------- supplies
+
+def ingest_supplies(spark: SparkSession, location: str) -> DataFrame:
+    return U.ingest_supplies(tables(spark, location)).result
+
+
+def patch_supplies(spark: SparkSession, location: str) -> DataFrame:
+    return U.patch_supplies(tables(spark, location)).result
+
+
+def list_supplies(spark: SparkSession, location: str) -> DataFrame:
+    return U.list_supplies(tables(spark, location))
+
+
+def upsert_service_supplies(spark: SparkSession, location: str) -> DataFrame:
+    return U.upsert_service_supplies(tables(spark, location)).result
+
+
+def supply_usage(spark: SparkSession, location: str, lo: dt.date = REPORT_FROM,
+                 hi: dt.date = REPORT_TO) -> DataFrame:
+    return U.supply_usage(tables(spark, location), lo, hi)
+
+
+def supply_forecast(spark: SparkSession, location: str, lo: dt.date = REPORT_FROM,
+                    hi: dt.date = REPORT_TO) -> DataFrame:
+    return U.supply_forecast(tables(spark, location), lo, hi)
+
+
+def top_consumed_supplies(spark: SparkSession, location: str, lo: dt.date = REPORT_FROM,
+                          hi: dt.date = REPORT_TO) -> DataFrame:
+    return U.top_consumed_supplies(tables(spark, location), lo, hi)
+
+
+# ---------------------------------------------------------------- commissions
+
+def accrue_commissions(spark: SparkSession, location: str) -> DataFrame:
+    return C.accrue_commissions(tables(spark, location)).result
+
+
+def commissions_by_appointment(spark: SparkSession, location: str) -> DataFrame:
+    return C.commissions_by_appointment(tables(spark, location))
+
+
+def commission_summary(spark: SparkSession, location: str, lo: dt.date = REPORT_FROM,
+                       hi: dt.date = REPORT_TO) -> DataFrame:
+    return C.commission_summary(tables(spark, location), lo, hi)
+
+
+# ---------------------------------------------------------------- customers, staff, catalog
+
+def normalize_phones(spark: SparkSession, location: str) -> DataFrame:
+    return M.normalize_phones(tables(spark, location).customers)
+
+
+def list_customers(spark: SparkSession, location: str) -> DataFrame:
+    return M.list_customers(tables(spark, location))
+
+
+def list_staff(spark: SparkSession, location: str) -> DataFrame:
+    return M.list_staff(tables(spark, location))
+
+
+def list_services(spark: SparkSession, location: str) -> DataFrame:
+    return M.list_services(tables(spark, location))
+
+
+def ingest_customers(spark: SparkSession, location: str) -> DataFrame:
+    return M.ingest_customers(tables(spark, location)).result
+
+
+def patch_customers(spark: SparkSession, location: str) -> DataFrame:
+    return M.patch_customers(tables(spark, location)).result
+
+
+def ingest_staff(spark: SparkSession, location: str) -> DataFrame:
+    return M.ingest_staff(tables(spark, location)).result
+
+
+def patch_staff(spark: SparkSession, location: str) -> DataFrame:
+    return M.patch_staff(tables(spark, location)).result
+
+
+def ingest_services(spark: SparkSession, location: str) -> DataFrame:
+    return M.ingest_services(tables(spark, location)).result
+
+
+def patch_services(spark: SparkSession, location: str) -> DataFrame:
+    return M.patch_services(tables(spark, location)).result
+
+
+def archive_entities(spark: SparkSession, location: str) -> DataFrame:
+    return M.archive_entities(tables(spark, location)).result
+
+
+def search_customers(spark: SparkSession, location: str) -> DataFrame:
+    return M.search_customers(tables(spark, location))
+
+
+# ---------------------------------------------------------------- bookings and lines
+
+def validate_bookings(spark: SparkSession, location: str) -> DataFrame:
+    return B.validate_bookings(tables(spark, location))
+
+
+def ingest_bookings(spark: SparkSession, location: str) -> DataFrame:
+    return B.ingest_bookings(tables(spark, location)).result
+
+
+def ingest_booking_lines(spark: SparkSession, location: str) -> DataFrame:
+    return B.ingest_booking_lines(tables(spark, location))
+
+
+def calendar(spark: SparkSession, location: str, lo: dt.date = CALENDAR_FROM,
+             hi: dt.date = CALENDAR_TO) -> DataFrame:
+    return B.calendar(tables(spark, location), lo, hi)
+
+
+def recalc_totals(spark: SparkSession, location: str) -> DataFrame:
+    return B.recalc_totals(tables(spark, location))
+
+
+def completion_readiness(spark: SparkSession, location: str) -> DataFrame:
+    return B.completion_readiness(tables(spark, location))
+
+
+def add_service_lines(spark: SparkSession, location: str) -> DataFrame:
+    return B.add_service_lines(tables(spark, location)).result
+
+
+def patch_service_lines(spark: SparkSession, location: str) -> DataFrame:
+    return B.patch_service_lines(tables(spark, location)).result
+
+
+def cancel_service_lines(spark: SparkSession, location: str) -> DataFrame:
+    return B.cancel_service_lines(tables(spark, location)).result
+
+
+def complete_service_lines(spark: SparkSession, location: str) -> DataFrame:
+    return B.complete_service_lines(tables(spark, location)).result
+
+
+def reassign_service_lines(spark: SparkSession, location: str) -> DataFrame:
+    return B.reassign_service_lines(tables(spark, location)).result
+
+
+def apply_lifecycle_events(spark: SparkSession, location: str) -> DataFrame:
+    return B.apply_lifecycle_events(tables(spark, location)).result
