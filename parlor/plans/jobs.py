@@ -9,12 +9,15 @@ are the standing business-year report (calendar 2024), the dashboard day
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parlor.operators import bookings as B
+from parlor.operators import checkout as K
 from parlor.operators import commissions as C
 from parlor.operators import dashboard as D
+from parlor.operators import giftcards as G
 from parlor.operators import master as M
 from parlor.operators import owner as O
 from parlor.operators import supplies as U
@@ -339,3 +342,54 @@ def reassign_service_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def apply_lifecycle_events(spark: SparkSession, location: str) -> DataFrame:
     return B.apply_lifecycle_events(tables(spark, location)).result
+
+
+# ---------------------------------------------------------------- gift cards and checkout
+
+GIFT_CARD_SECRET_KEY = "parlor.giftcards.secret"
+
+
+def gift_card_secret(spark: SparkSession) -> str:
+    """The caller's code secret from the session; a fresh one is kept for the session if unset."""
+    secret = spark.conf.get(GIFT_CARD_SECRET_KEY, None)
+    if not secret:
+        secret = secrets.token_hex(16)
+        spark.conf.set(GIFT_CARD_SECRET_KEY, secret)
+    return secret
+
+
+def issue_gift_cards(spark: SparkSession, location: str) -> DataFrame:
+    return G.issue_gift_cards(tables(spark, location), gift_card_secret(spark)).result
+
+
+def assign_gift_card_codes(spark: SparkSession, location: str) -> DataFrame:
+    t = tables(spark, location)
+    return G.assign_gift_card_codes(t, G.issued_cards(t), gift_card_secret(spark))
+
+
+def redeem_gift_cards(spark: SparkSession, location: str) -> DataFrame:
+    return G.redeem_gift_cards(tables(spark, location)).result
+
+
+def gift_card_statements(spark: SparkSession, location: str) -> DataFrame:
+    return G.gift_card_statements(tables(spark, location))
+
+
+def lookup_gift_card_codes(spark: SparkSession, location: str) -> DataFrame:
+    return G.lookup_gift_card_codes(tables(spark, location))
+
+
+def price_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    return K.price_checkouts(tables(spark, location))
+
+
+def validate_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    return K.validate_checkouts(tables(spark, location))
+
+
+def settle_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    return K.settle_checkouts(tables(spark, location)).result
+
+
+def checkout_appointments(spark: SparkSession, location: str) -> DataFrame:
+    return K.checkout_appointments(tables(spark, location))
