@@ -20,8 +20,10 @@ from parlor.operators import dashboard as D
 from parlor.operators import giftcards as G
 from parlor.operators import master as M
 from parlor.operators import owner as O
+from parlor.operators import maintenance as X
+from parlor.operators import payroll as P
 from parlor.operators import supplies as U
-from parlor.sources.tables import Tables
+from parlor.sources.tables import Tables, scan_tables
 
 REPORT_FROM = dt.date(2024, 1, 1)
 REPORT_TO = dt.date(2024, 12, 31)
@@ -393,3 +395,56 @@ def settle_checkouts(spark: SparkSession, location: str) -> DataFrame:
 
 def checkout_appointments(spark: SparkSession, location: str) -> DataFrame:
     return K.checkout_appointments(tables(spark, location))
+
+
+# ---------------------------------------------------------------- payroll
+
+def create_payroll_periods(spark: SparkSession, location: str) -> DataFrame:
+    return P.create_periods(tables(spark, location)).result
+
+
+def generate_payroll(spark: SparkSession, location: str) -> DataFrame:
+    return P.generate_payroll(tables(spark, location)).result
+
+
+def generate_payroll_lines(spark: SparkSession, location: str) -> DataFrame:
+    return P.generate_payroll_lines(tables(spark, location))
+
+
+def lock_payroll(spark: SparkSession, location: str) -> DataFrame:
+    return P.lock_payroll(tables(spark, location)).result
+
+
+def adjust_payroll(spark: SparkSession, location: str) -> DataFrame:
+    return P.adjust_payroll(tables(spark, location)).result
+
+
+def mark_payslips_paid(spark: SparkSession, location: str) -> DataFrame:
+    return P.mark_payslips_paid(tables(spark, location)).result
+
+
+def mark_periods_paid(spark: SparkSession, location: str) -> DataFrame:
+    return P.mark_periods_paid(tables(spark, location)).result
+
+
+def payroll_summary(spark: SparkSession, location: str) -> DataFrame:
+    return P.payroll_summary(tables(spark, location))
+
+
+def payroll_register(spark: SparkSession, location: str) -> DataFrame:
+    return P.payroll_register(tables(spark, location))
+
+
+def payslips(spark: SparkSession, location: str) -> DataFrame:
+    return P.payslips(tables(spark, location))
+
+
+# ---------------------------------------------------------------- maintenance
+
+def audit_constraints(spark: SparkSession, location: str) -> DataFrame:
+    return X.audit_constraints(scan_tables(spark, location, check=True))
+
+
+def cascade_delete_appointments(spark: SparkSession, location: str,
+                                before: dt.date = PURGE_BEFORE) -> DataFrame:
+    return X.purge_canceled_before(tables(spark, location), before)["report"]
