@@ -625,3 +625,40 @@ def lifecycle_result(t: Tables, state: DataFrame) -> DataFrame:
         F.coalesce(F.col("actual_start_at"), F.col("e_start")).alias("actual_start_at"),
         F.coalesce(F.col("actual_end_at"), F.col("e_end")).alias("actual_end_at"),
         "events_applied")
+
+
+# ---------------------------------------------------------------- documents (B3)
+
+def appointment_documents(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """B3: each visit as one nested document.
+
+    Participants are ordered by (position, created); each carries its lines
+    ordered by (sequence, parallel group, created). Canceled lines stay;
+    lines without a participant are left out; a visit without participants
+    has an empty list. A document is as large as one visit, never larger.
+    """
+    visits = t.appointments
+    if keys is not None:
+        visits = visits.join(keys.select(F.col("appointment_id").alias("k_id")),
+                             F.col("id") == F.col("k_id"), "left_semi")
+    lines = t.appointment_services.filter(F.col("appointment_participant_id").isNotNull())
+    per_participant = lines.groupBy(F.col("appointment_participant_id").alias("lp_id")).agg(
+        F.array_sort(F.collect_list(F.struct(
+            F.col("sequence_no"), F.col("parallel_group"), F.col("created_at"), F.col("id"),
+            F.col("service_id"), F.col("service_name_snapshot"), F.col("category_snapshot"),
+            F.col("duration_min_snapshot"), F.col("price_snapshot"), F.col("supply_charge_snapshot"),
+            F.col("assigned_staff_id"), F.col("assigned_staff_name"), F.col("is_private_booking"),
+            F.col("status")))).alias("services"))
+    parts = (t.appointment_participants
+             .join(per_participant, F.col("id") == F.col("lp_id"), "left")
+             .groupBy(F.col("appointment_id").alias("pa_id")).agg(
+                 F.array_sort(F.collect_list(F.struct(
+                     F.col("position_no"), F.col("created_at"), F.col("id"), F.col("customer_id"),
+                     F.col("customer_name_snapshot"), F.col("customer_phone_snapshot"),
+                     F.col("is_vip_snapshot"),
+                     F.coalesce(F.col("services"), F.array()).alias("services")))).alias("participants")))
+    docs = visits.join(parts, F.col("id") == F.col("pa_id"), "left")
+    return docs.select(
+        F.col("id").alias("appointment_id"), "appointment_date", "start_at", "end_at", "status",
+        "payment_status", "service_total", "grand_total", "discount", "has_private_booking",
+        F.coalesce(F.col("participants"), F.array()).alias("participants"))

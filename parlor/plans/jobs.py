@@ -448,3 +448,7 @@ def audit_constraints(spark: SparkSession, location: str) -> DataFrame:
 def cascade_delete_appointments(spark: SparkSession, location: str,
                                 before: dt.date = PURGE_BEFORE) -> DataFrame:
     return X.purge_canceled_before(tables(spark, location), before)["report"]
+
+
+def appointment_documents(spark: SparkSession, location: str) -> DataFrame:
+    return B.appointment_documents(tables(spark, location))
