@@ -139,10 +139,12 @@ def connected_labels(edges: DataFrame, node: str, key: str, max_rounds: int = MA
     checkpointed to the session's checkpoint folder so lineage stays short.
     """
     require_checkpoint_dir(edges.sparkSession)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
+    edges = edges.select(node, key).distinct().checkpoint()
+    key_min = edges.groupBy(key).agg(F.min(node).alias("kl"))
+    labels = edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("label"))
     for _ in range(max_rounds):
-        key_min = (edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl")))
-        new = (edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("label"))).checkpoint()
+        key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
+        new = edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("label")).checkpoint()
         changed = (new.join(labels.withColumnRenamed("label", "old"), node)
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -204,10 +206,15 @@ def _settle_row(rid, accepted, reason, index=None, card=None, before=None, after
 
 
 def settlement(t: Tables) -> dict[str, DataFrame]:
-    """Decisions of valid checkouts and their tenders, in request order per component."""
-    v = checkout_verdicts(t)
+    """Decisions of valid checkouts and their tenders, in request order per component.
+
+    The checkout requests with their verdicts are checkpointed once: every
+    later step (components, fold, payments) reads them several times.
+    """
+    require_checkpoint_dir(t.spark)
+    v = checkout_verdicts(t).drop("b_keys").checkpoint()
     valid = v.filter(F.col("reason").isNull())
-    tenders = _tender_rows(valid, t.gift_cards)
+    tenders = _tender_rows(valid, t.gift_cards).checkpoint()
     edges = (valid.select("request_id", F.concat(F.lit("v:"), F.col("target_id")).alias("k"))
              .unionByName(tenders.filter(F.col("card.card_id").isNotNull())
                           .select("request_id", F.concat(F.lit("c:"), F.col("card.card_id")).alias("k"))))

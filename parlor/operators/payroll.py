@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from parlor.functions import rules as R
 from parlor.functions.patching import Applied
 from parlor.operators.commissions import all_commissions
+from parlor.session import require_checkpoint_dir
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
 
@@ -76,7 +77,14 @@ def _money(c: Column) -> Column:
 
 
 def payroll_state(t: Tables) -> PayrollState:
-    periods = create_periods(t).tables["payroll_periods"]
+    """The payroll after all payroll requests.
+
+    The payroll requests and the claimed commissions are small next to the
+    tables they come from and are read by many branches; each is checkpointed
+    once so the request log and commission table are scanned once per run.
+    """
+    require_checkpoint_dir(t.spark)
+    periods = create_periods(t).tables["payroll_periods"].checkpoint()
     cmds = Q.body_fields(Q.commands(t.api_requests, list(_PAYROLL_KINDS)), _BODY)
     cmds = (cmds.withColumn("period_id", Q.field("payrollPeriodId"))
                 .withColumn("staff_id", Q.field("staffId"))
@@ -96,6 +104,8 @@ def payroll_state(t: Tables) -> PayrollState:
     run_ok = (is_gen & F.col("p_id").isNotNull() & (F.col("order") == F.col("first_gen"))
               & ~F.coalesce(F.col("p_status").isin(*CLOSED), F.lit(False))
               & (F.col("first_mark").isNull() | (F.col("first_mark") > F.col("order"))))
+    cmds = cmds.withColumn("run_ok", run_ok).drop("b_keys").checkpoint()
+    run_ok = F.col("run_ok")
     runs = cmds.filter(run_ok).select("period_id", F.col("order").alias("run_order"),
                                       "requested_at", "request_id", "start_date", "end_date")
 
@@ -110,7 +120,7 @@ def payroll_state(t: Tables) -> PayrollState:
                                     "line_price", "commission_amount")).alias("c"))
               .select("appointment_service_id", F.col("run.period_id").alias("period_id"),
                       F.col("run.run_order").alias("run_order"), "c.appointment_id", "c.staff_id",
-                      "c.service_name_snapshot", "c.line_price", "c.commission_amount"))
+                      "c.service_name_snapshot", "c.line_price", "c.commission_amount")).checkpoint()
     generated = claims.groupBy("period_id", "staff_id").agg(
         F.first("run_order").alias("run_order"),
         F.count(F.lit(1)).alias("total_services"),

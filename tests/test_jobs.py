@@ -292,3 +292,14 @@ def test_ingest_customers_first_claim_wins(spark):
     got = {r.request_id: r.reason for r in M.ingest_customers(t).result.collect()}
     ids = sorted(got)
     assert [got[i] for i in ids] == [None, "DUPLICATE_PHONE", "MISSING_NAME", None, "INVALID_PHONE"]
+
+
+def test_lookup_by_keys_reports_misses(spark):
+    from parlor.operators.lookups import participants_with_visit
+    t = tables(spark, appointments=[visit("v", status="SERVING", discount=money(3))],
+               appointment_participants=[{"id": "p1", "appointment_id": "v", "customer_name_snapshot": "A"}])
+    keys = spark.createDataFrame([("p1",), ("p9",)], ["key"])
+    out = participants_with_visit(t, keys)
+    assert [(r.id, r.appointment_status, r.appointment_discount) for r in out["found"].collect()] == [
+        ("p1", "SERVING", money(3))]
+    assert [r.key for r in out["missing"].collect()] == ["p9"]
