@@ -111,6 +111,34 @@ def _row_id(table: str) -> Column:
     return (F.col("request_id").cast("string") if table == "api_requests" else F.col("id"))
 
 
+def orphan_references(t: Tables) -> DataFrame:
+    """FOREIGN_KEY rows: non-null references to keys that no referenced row has.
+
+    Every reference value and every key go into one aggregate per
+    (referenced table, value) that only asks whether a key exists, so a very
+    common value (a popular service) costs no more than a rare one. The
+    referencing rows are then matched to the few missing values.
+    """
+    refs = []
+    for table in sorted({tb for tb, _, _ in FOREIGN_KEYS}):
+        cols = [(c, ref) for tb, c, ref in FOREIGN_KEYS if tb == table]
+        stacked = t[table].select(F.col("id").alias("row_id"), F.explode(F.array(*[
+            F.struct(F.lit(ref).alias("ref_table"), F.lit(c).alias("col"), F.col(c).alias("value"))
+            for c, ref in cols])).alias("r"))
+        refs.append(stacked.select(F.lit(table).alias("table_name"), "row_id", "r.ref_table", "r.col",
+                                   "r.value").filter(F.col("value").isNotNull()))
+    refs = reduce(DataFrame.unionByName, refs)
+    keys = reduce(DataFrame.unionByName, [
+        t[ref].select(F.lit(ref).alias("ref_table"), F.col("id").alias("value"))
+        for ref in sorted({ref for _, _, ref in FOREIGN_KEYS})])
+    seen = (refs.select("ref_table", "value", F.lit(False).alias("is_key"))
+            .unionByName(keys.select("ref_table", "value", F.lit(True).alias("is_key"))))
+    missing = (seen.groupBy("ref_table", "value").agg(F.max("is_key").alias("found"))
+               .filter(~F.col("found")).select("ref_table", "value"))
+    return (refs.join(missing, ["ref_table", "value"], "left_semi")
+            .select("table_name", F.concat(F.lit("FOREIGN_KEY:"), F.col("col")).alias("rule"), "row_id"))
+
+
 def audit_constraints(t: Tables) -> DataFrame:
     """T4: rows that break declared key, not-null, unique, reference and check rules."""
     parts: list[DataFrame] = []
@@ -131,12 +159,7 @@ def audit_constraints(t: Tables) -> DataFrame:
         parts.append(df.join(shared, column, "left_semi").select(
             F.lit(table).alias("table_name"), F.lit(f"UNIQUE:{column}").alias("rule"),
             F.col("id").alias("row_id")))
-    for table, column, ref in FOREIGN_KEYS:
-        keys = t[ref].select(F.col("id").alias("ref_id"))
-        df = t[table].filter(F.col(column).isNotNull())
-        parts.append(df.join(keys, F.col(column) == F.col("ref_id"), "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(f"FOREIGN_KEY:{column}").alias("rule"),
-            F.col("id").alias("row_id")))
+    parts.append(orphan_references(t))
     parts.append(t.payroll_periods.filter(F.col("end_date") < F.col("start_date")).select(
         F.lit("payroll_periods").alias("table_name"), F.lit("CHECK:end_date").alias("rule"),
         F.col("id").alias("row_id")))

@@ -303,3 +303,20 @@ def test_lookup_by_keys_reports_misses(spark):
     assert [(r.id, r.appointment_status, r.appointment_discount) for r in out["found"].collect()] == [
         ("p1", "SERVING", money(3))]
     assert [r.key for r in out["missing"].collect()] == ["p9"]
+
+
+def test_audit_lists_each_broken_rule(spark):
+    from parlor.operators.maintenance import audit_constraints
+    t = tables(spark,
+               staff=[{"id": "s1", "phone_digits": "5550001111"}, {"id": "s2", "phone_digits": "5550001111"}],
+               appointments=[visit("v"), visit("v")],
+               appointment_services=[line("l1", "v", 5, service_id="ghost", assigned_staff_id="s1"),
+                                     line("l2", "v", 5, service_name_snapshot=None)],
+               payroll_periods=[{"id": "p", "start_date": dt.date(2025, 2, 1), "end_date": dt.date(2025, 1, 1)}])
+    got = {(r.table_name, r.rule, r.row_id) for r in audit_constraints(t).collect()}
+    assert ("appointments", "PRIMARY_KEY", "v") in got
+    assert ("staff", "UNIQUE:phone_digits", "s1") in got and ("staff", "UNIQUE:phone_digits", "s2") in got
+    assert ("appointment_services", "FOREIGN_KEY:service_id", "l1") in got
+    assert ("appointment_services", "FOREIGN_KEY:assigned_staff_id", "l1") not in got
+    assert ("appointment_services", "NOT_NULL:service_name_snapshot", "l2") in got
+    assert ("payroll_periods", "CHECK:end_date", "p") in got
