@@ -320,3 +320,17 @@ def test_audit_lists_each_broken_rule(spark):
     assert ("appointment_services", "FOREIGN_KEY:assigned_staff_id", "l1") not in got
     assert ("appointment_services", "NOT_NULL:service_name_snapshot", "l2") in got
     assert ("payroll_periods", "CHECK:end_date", "p") in got
+
+
+def test_written_outputs_read_back_exactly(spark, tmp_path):
+    from parlor.plans.runs import write_outputs
+    from parlor.sources.tables import Tables
+    reqs = [request("create_customer", {"firstName": "A", "lastName": "B", "phone": "555-111-2222"}, "n1"),
+            request("create_customer", {"firstName": "C", "lastName": "D", "phone": None}, "n2")]
+    t = tables(spark, api_requests=reqs)
+    applied = M.ingest_customers(t)
+    paths = write_outputs(applied, str(tmp_path / "run"))
+    back = Tables(spark, str(tmp_path / "run" / "tables")).customers
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, applied.tables["customers"].collect()))
+    rejects = spark.read.parquet(paths["rejects"]).collect()
+    assert [(r.reason,) for r in rejects] == [("MISSING_PHONE",)]
