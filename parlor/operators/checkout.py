@@ -255,8 +255,44 @@ def settle_checkouts(t: Tables) -> Applied:
         F.lit(None).cast("string").alias("note"), F.col("actor_staff_id").alias("created_by_staff_id"),
         F.col("requested_at").alias("created_at"))
     settled = checkout_appointments_from(accepted, meta, t)
+    payment_rows = result.select(
+        stable_id(F.col("request_id"), F.col("tender_index"), kind="payment").alias("id"),
+        "appointment_id", F.lit(None).cast("string").alias("customer_id"), "amount", "tip_amount",
+        "tax_amount", "method", "status", F.lit(None).cast("string").alias("reference_no"),
+        F.lit(None).cast("string").alias("notes"), F.lit(None).cast("string").alias("note"), "paid_at",
+        F.lit(None).cast("string").alias("created_by_staff_id"), "gift_card_id",
+        F.col("paid_at").alias("created_at"), F.col("paid_at").alias("updated_at"))
     return Applied(result, rejected, {
-        "payments_new": result, "gift_card_transactions_new": ledger, "settled_visits": settled})
+        "payments_new": result, "gift_card_transactions_new": ledger, "settled_visits": settled,
+        "payments": t.payments.unionByName(payment_rows),
+        "gift_card_transactions": t.gift_card_transactions.unionByName(ledger),
+        "gift_cards": cards_after(t.gift_cards, ledger),
+        "appointments": visits_after(t.appointments, settled)})
+
+
+def cards_after(cards: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Cards with the balance left by their last new ledger row; USED at zero."""
+    last = ledger.groupBy(F.col("gift_card_id").alias("u_id")).agg(
+        F.max_by("balance_after", F.struct("created_at", "id")).alias("u_balance"),
+        F.max("created_at").alias("u_at"))
+    j = cards.join(last, cards["id"] == F.col("u_id"), "left")
+    hit = F.col("u_id").isNotNull()
+    return j.select(*[
+        F.when(hit, F.col("u_balance")).otherwise(cards[n]).alias(n) if n == "remaining_balance" else
+        F.when(hit & (F.col("u_balance") == 0), F.lit("USED")).otherwise(cards[n]).alias(n) if n == "status" else
+        F.when(hit, F.col("u_at")).otherwise(cards[n]).alias(n) if n == "updated_at" else cards[n]
+        for n in cards.columns])
+
+
+def visits_after(visits: DataFrame, settled: DataFrame) -> DataFrame:
+    """Visits with the settled ones paid and completed at their checkout totals."""
+    s = settled.select(*[F.col(c).alias(f"s_{c}") for c in settled.columns])
+    j = visits.join(s, visits["id"] == F.col("s_appointment_id"), "left")
+    hit = F.col("s_appointment_id").isNotNull()
+    swap = {"payment_status": "s_payment_status", "status": "s_status", "tax_total": "s_tax_total",
+            "tip_total": "s_tip_total", "grand_total": "s_grand_total", "actual_end_at": "s_actual_end_at"}
+    return j.select(*[F.when(hit, F.col(swap[n])).otherwise(visits[n]).alias(n) if n in swap else visits[n]
+                      for n in visits.columns])
 
 
 def checkout_appointments_from(accepted: DataFrame, meta: DataFrame, t: Tables) -> DataFrame:

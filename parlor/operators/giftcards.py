@@ -205,7 +205,7 @@ def redeem_gift_cards(t: Tables) -> Applied:
              .agg(F.max_by(F.struct("balance_after", "status_after"), "request_id").alias("f")))
     return Applied(result, result.filter(~F.col("accepted")).select("request_id", "reason"),
                    {"gift_card_transactions": t.gift_card_transactions.unionByName(ledger),
-                    "card_balances": final})
+                    "card_balances": final, "redemptions": ledger})
 
 
 # ---------------------------------------------------------------- statements and lookups

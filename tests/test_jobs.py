@@ -334,3 +334,17 @@ def test_written_outputs_read_back_exactly(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, applied.tables["customers"].collect()))
     rejects = spark.read.parquet(paths["rejects"]).collect()
     assert [(r.reason,) for r in rejects] == [("MISSING_PHONE",)]
+
+
+def test_whole_request_log_applies_in_order(spark, small_dir, tmp_path):
+    from parlor.plans.runs import apply_request_log
+    from parlor.sources.tables import Tables
+    before = Tables(spark, small_dir)
+    after = apply_request_log(spark, small_dir, str(tmp_path / "log"), "made-up secret for the test")
+    accepted = M.ingest_customers(before).result.filter("accepted").count()
+    assert after.customers.count() == before.customers.count() + accepted
+    assert after.payments.count() >= before.payments.count()
+    assert after.appointment_services.count() >= before.appointment_services.count()
+    assert after.payroll_staff.count() > 0
+    ids = after.appointments.groupBy("id").count().filter("count > 1").count()
+    assert ids == 0
