@@ -436,14 +436,14 @@ def _substring_at(s: Column, k: int):
     return lambda i: F.substring(s, i, F.lit(k))
 
 
-def _grams(text: Column) -> Column:
-    """Every substring of length 1, 2 and 3 of the text, as an array (empty for null)."""
+def _grams(text: Column, lengths: list[int]) -> Column:
+    """Every substring of the given lengths of the text, as an array (empty for null)."""
     s = F.coalesce(text, F.lit(""))
     empty = F.array().cast("array<string>")
     return F.flatten(F.array(*[
         F.when(F.length(s) >= k, F.transform(F.sequence(F.lit(1), F.length(s) - F.lit(k - 1)),
                                               _substring_at(s, k))).otherwise(empty)
-        for k in range(1, _GRAM + 1)]))
+        for k in lengths] or [empty]))
 
 
 def search_customers(t: Tables, k: int = SEARCH_LIMIT) -> DataFrame:
@@ -478,8 +478,10 @@ def search_customers(t: Tables, k: int = SEARCH_LIMIT) -> DataFrame:
         F.struct(F.lit("phone").alias("field"), F.col("phone_digits").alias("text")))).alias("f"))
     fields = fields.select("customer_id", "f.field", "f.text").filter(F.col("text").isNotNull())
     wanted = needles.select("field", "gram").distinct()
-    index = (fields.select("customer_id", "field", "text", F.explode(F.array_distinct(_grams(F.col("text"))))
-                           .alias("gram"))
+    # Only the gram lengths some needle uses (at most three values) are indexed.
+    lengths = sorted(r[0] for r in wanted.select(F.length("gram")).distinct().collect())
+    index = (fields.select("customer_id", "field", "text",
+                           F.explode(F.array_distinct(_grams(F.col("text"), lengths))).alias("gram"))
              .join(wanted, ["field", "gram"], "left_semi"))
     matches = (index.join(needles, ["field", "gram"], "inner")
                .filter(F.col("text").contains(F.col("needle")))

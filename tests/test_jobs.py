@@ -348,3 +348,18 @@ def test_whole_request_log_applies_in_order(spark, small_dir, tmp_path):
     assert after.payroll_staff.count() > 0
     ids = after.appointments.groupBy("id").count().filter("count > 1").count()
     assert ids == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from parlor.plans import jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        out = []
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            out.append({name: sorted(map(repr, getattr(jobs, name)(spark, small_dir).collect()))
+                        for name in ("redeem_gift_cards", "settle_checkouts", "search_customers",
+                                     "generate_payroll", "patch_customers")})
+        assert out[0] == out[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
