@@ -129,11 +129,22 @@ DASHBOARD_COLUMNS = (
 
 
 def dashboard_summary(t: Tables, d: dt.date) -> DataFrame:
-    """D8: the one-row daily summary, present even for an empty day."""
+    """D8: the one-row daily summary, present even for an empty day.
+
+    The day's lines are aggregated once for utilization and upsell together.
+    """
+    staffed = F.col("assigned_staff_id").isNotNull()
+    upsell = R.is_true("is_upsell")
+    lines = _day_lines(t, d, d).agg(
+        F.coalesce(F.sum(F.when(staffed, F.col("duration_min_snapshot"))), F.lit(0)).alias("booked"),
+        R.count_if(upsell).alias("upsell_count"),
+        R.money_sum_if(upsell, "price_snapshot").alias("upsell_revenue"))
+    utilization = (lines.crossJoin(_technician_count(t))
+                   .select(_utilization(F.col("booked"), F.col("technicians")).alias("utilization_pct"),
+                           "upsell_count", "upsell_revenue"))
     parts = [
-        revenue_periods(t, d), active_customer_count(t), day_metrics(t, d),
-        technician_utilization(t, d), gift_card_day(t, d), day_upsell(t, d),
-        O.reassignment_count(t, d, d),
+        revenue_periods(t, d), active_customer_count(t), day_metrics(t, d), utilization,
+        gift_card_day(t, d), O.reassignment_count(t, d, d),
     ]
     out = parts[0]
     for p in parts[1:]:

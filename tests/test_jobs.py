@@ -363,3 +363,12 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         assert out[0] == out[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_series_rows_equal_daily_summaries(spark, small_dir):
+    from parlor.sources.tables import Tables
+    t = Tables(spark, small_dir)
+    series = {r.date: tuple(r) for r in D.dashboard_series(t, LO, HI).collect()}
+    assert len(series) == 366
+    for d in (dt.date(2024, 1, 1), dt.date(2024, 2, 29), DAY, dt.date(2024, 12, 31)):
+        assert tuple(D.dashboard_summary(t, d).collect()[0]) == series[d]
