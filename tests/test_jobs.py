@@ -372,3 +372,86 @@ def test_series_rows_equal_daily_summaries(spark, small_dir):
     assert len(series) == 366
     for d in (dt.date(2024, 1, 1), dt.date(2024, 2, 29), DAY, dt.date(2024, 12, 31)):
         assert tuple(D.dashboard_summary(t, d).collect()[0]) == series[d]
+
+
+def test_patch_staff_locks_phone_and_rechecks_merged_role(spark):
+    staff = [{"id": "5550001111", "first_name": "A", "last_name": "B", "role": "technician"},
+             {"id": "5550002222", "first_name": "C", "last_name": "D", "role": "OWNER"}]
+    reqs = [request("patch_staff", {"color": "#000"}, "5550001111", at="2025-01-20T09:00:00", rid=1),
+            request("patch_staff", {"role": "TECHNICIAN"}, "5550001111", at="2025-01-20T09:01:00", rid=2),
+            request("patch_staff", {"color": "#111"}, "5550001111", at="2025-01-20T09:02:00", rid=3),
+            request("patch_staff", {"phone": "555-000-9999"}, "5550002222", at="2025-01-20T09:03:00", rid=4),
+            request("patch_staff", {"phone": "(555) 000-2222", "email": " "}, "5550002222",
+                    at="2025-01-20T09:04:00", rid=5),
+            request("patch_staff", {"role": None}, "5550002222", at="2025-01-20T09:05:00", rid=6)]
+    out = M.patch_staff(tables(spark, staff=staff, api_requests=reqs))
+    assert {r.request_id: r.reason for r in out.rejects.collect()} == {
+        1: "INVALID_ROLE", 4: "PHONE_ID_LOCKED", 6: "INVALID_ROLE"}
+    got = {r.staff_id: (r.role, r.color, r.phone, r.email, r.patches_applied) for r in out.result.collect()}
+    assert got == {"5550001111": ("TECHNICIAN", "#111", None, None, 2),
+                   "5550002222": ("OWNER", None, "(555) 000-2222", None, 1)}
+
+
+def test_patch_services_checks_present_fields_and_keeps_description(spark):
+    svc = [{"id": "s", "name": "Gel", "category": "Manicure", "duration_min": 30, "price": money(20),
+            "supply_charge": money(1), "description": "keep me", "is_active": True}]
+    reqs = [request("patch_service", {"name": " "}, "s", rid=1, at="2025-01-20T09:00:00"),
+            request("patch_service", {"isActive": "false"}, "s", rid=2, at="2025-01-20T09:01:00"),
+            request("patch_service", {"price": None, "description": None, "name": " Gel X "}, "s", rid=3,
+                    at="2025-01-20T09:02:00"),
+            request("patch_service", {"durationMin": 0}, "s", rid=4, at="2025-01-20T09:03:00"),
+            request("patch_service", {"isActive": False}, "s", rid=5, at="2025-01-20T09:04:00"),
+            request("patch_service", {}, "nope", rid=6, at="2025-01-20T09:05:00")]
+    out = M.patch_services(tables(spark, services=svc, api_requests=reqs))
+    assert {r.request_id: r.reason for r in out.rejects.collect()} == {
+        1: "MISSING_NAME", 2: "INVALID_ACTIVE", 4: "INVALID_DURATION", 6: "NOT_FOUND"}
+    r = out.result.collect()[0]
+    assert (r.request_id, r.name, r.price, r.description, r.is_active) == (5, "Gel X", money(0), "keep me", False)
+
+
+def test_line_patches_cancel_and_reassign(spark):
+    staff = [{"id": "t1", "first_name": "T", "last_name": "One"}]
+    visits = [visit("v", total=30, discount=money(0))]
+    lines = [line("l1", "v", 10, status="SCHEDULED"), line("l2", "v", 20, status="SCHEDULED")]
+    reqs = [request("patch_service_line", {"price": 15, "notes": "  "}, "l1", rid=1, at="2025-01-20T09:00:00"),
+            request("patch_service_line", {"durationMin": None}, "l1", rid=2, at="2025-01-20T09:01:00"),
+            request("patch_service_line", {"supplyCharge": -1}, "l1", rid=3, at="2025-01-20T09:02:00"),
+            request("patch_service_line", {"status": None}, "l1", rid=4, at="2025-01-20T09:03:00"),
+            request("cancel_service_line", {}, "l2", rid=5, at="2025-01-20T09:04:00"),
+            request("cancel_service_line", {}, "l2", rid=6, at="2025-01-20T09:05:00"),
+            request("reassign_service_line", {"assignedStaffId": " t1 ", "assignedStaffName": "T One",
+                                              "overrideReason": " "}, "l1", rid=7, at="2025-01-20T09:06:00"),
+            request("reassign_service_line", {"assignedStaffId": "t9", "assignedStaffName": "X"}, "l1", rid=8,
+                    at="2025-01-20T09:07:00"),
+            request("reassign_service_line", {"assignedStaffId": "t1"}, "l1", rid=9, at="2025-01-20T09:08:00")]
+    t = tables(spark, staff=staff, appointments=visits, appointment_services=lines, api_requests=reqs)
+    patched = B.patch_service_lines(t)
+    assert {r.request_id: r.reason for r in patched.rejects.collect()} == {
+        2: "INVALID_DURATION", 3: "INVALID_AMOUNT", 4: "INVALID_STATUS"}
+    r = patched.result.collect()[0]
+    assert (r.line_id, r.price_snapshot, r.notes, r.patches_applied) == ("l1", money(15), None, 1)
+    assert patched.tables["appointments"].collect()[0].service_total == money(35)
+    canceled = B.cancel_service_lines(t).result.collect()[0]
+    assert (canceled.canceled_lines, canceled.service_total) == (1, money(10))
+    moved = B.reassign_service_lines(t)
+    assert {r.request_id: r.reason for r in moved.rejects.collect()} == {8: "UNKNOWN_STAFF", 9: "MISSING_STAFF_NAME"}
+    m = moved.result.collect()[0]
+    assert (m.assigned_staff_id, m.override_reason, m.reassignments) == ("t1", None, 1)
+
+
+def test_bill_of_materials_upsert_keeps_first_creation(spark):
+    reqs = [request("create_supply", {"name": "Polish", "unit": "ml"}, "sup", rid=1, at="2025-01-20T07:00:00"),
+            request("upsert_service_supply", {"serviceId": "svc", "supplyId": "sup", "qtyPerService": 2,
+                                              "note": "x"}, rid=2, at="2025-01-20T08:00:00"),
+            request("upsert_service_supply", {"serviceId": "svc", "supplyId": "sup", "wastePct": 0.1}, rid=3,
+                    at="2025-01-20T09:00:00"),
+            request("upsert_service_supply", {"serviceId": "svc", "supplyId": "nope"}, rid=4,
+                    at="2025-01-20T10:00:00"),
+            request("upsert_service_supply", {"serviceId": "ghost", "supplyId": "sup"}, rid=5,
+                    at="2025-01-20T11:00:00")]
+    t = tables(spark, services=[{"id": "svc", "name": "Gel", "category": "Manicure"}], api_requests=reqs)
+    out = U.upsert_service_supplies(t)
+    assert {r.request_id: r.reason for r in out.rejects.collect()} == {4: "UNKNOWN_SUPPLY", 5: "UNKNOWN_SERVICE"}
+    r = out.result.collect()[0]
+    assert (r.qty_per_service, r.waste_pct, r.note) == (Decimal("0.0000"), Decimal("0.1000"), None)
+    assert r.created_at.replace(tzinfo=None) == dt.datetime(2025, 1, 20, 8) and r.updated_at.hour == 9

@@ -7,7 +7,7 @@ import pytest
 
 from parlor.plans import jobs
 
-REPORTS = ["sales_totals", "revenue_by_category", "staff_performance", "top_services",
+REPORTS = ["sales_totals", "revenue_by_category", "staff_performance", "top_services", "search_customers",
            "owner_summary", "dashboard_summary", "payment_methods", "customer_retention"]
 
 
