@@ -51,17 +51,20 @@ def dashboard_summary() -> str:
     )
 
 
+def generate_payroll() -> str:
+    """Payroll runs over exported commissions plus those the request log accrues."""
+    accrued = load("accrue_commissions").split("\n", 1)[1]
+    return load("generate_payroll").replace("{accrued}", accrued)
+
+
+COMPOSED = {"owner_summary": owner_summary, "dashboard_summary": dashboard_summary,
+            "generate_payroll": generate_payroll}
+
+
 def statement(name: str) -> str:
-    """The reference statement of a query, composed where it is a summary of blocks."""
-    if name == "owner_summary":
-        return owner_summary()
-    if name == "dashboard_summary":
-        return dashboard_summary()
-    return load(name)
+    """The reference statement of a query, composed where it builds on other statements."""
+    return COMPOSED[name]() if name in COMPOSED else load(name)
 
 
 def all_statements() -> dict[str, str]:
-    out = {n: load(n) for n in names()}
-    out["owner_summary"] = owner_summary()
-    out["dashboard_summary"] = dashboard_summary()
-    return out
+    return {n: statement(n) for n in sorted(set(names()) | set(COMPOSED))}
