@@ -16,8 +16,19 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
+    """Query names with a statement; files starting with `_` are shared parts."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
-                  if p.name.endswith(".sql"))
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
+
+
+def _body(name: str) -> str:
+    """A statement without its leading comment line, for use as a subquery."""
+    return "\n".join(line for line in load(name).splitlines() if not line.startswith("--"))
+
+
+def _compose(name: str) -> str:
+    return (load(name).replace("{current_supplies}", _body("_current_supplies"))
+            .replace("{supply_usage}", _body("supply_usage")))
 
 
 def _block(name: str) -> str:
@@ -58,7 +69,10 @@ def generate_payroll() -> str:
 
 
 COMPOSED = {"owner_summary": owner_summary, "dashboard_summary": dashboard_summary,
-            "generate_payroll": generate_payroll}
+            "generate_payroll": generate_payroll,
+            "patch_supplies": lambda: _compose("patch_supplies"),
+            "list_supplies": lambda: _compose("list_supplies"),
+            "top_consumed_supplies": lambda: _compose("top_consumed_supplies")}
 
 
 def statement(name: str) -> str:
