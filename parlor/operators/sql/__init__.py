@@ -72,7 +72,8 @@ COMPOSED = {"owner_summary": owner_summary, "dashboard_summary": dashboard_summa
             "generate_payroll": generate_payroll,
             "patch_supplies": lambda: _compose("patch_supplies"),
             "list_supplies": lambda: _compose("list_supplies"),
-            "top_consumed_supplies": lambda: _compose("top_consumed_supplies")}
+            "top_consumed_supplies": lambda: _compose("top_consumed_supplies"),
+            "supply_forecast": lambda: _compose("supply_forecast")}
 
 
 def statement(name: str) -> str:
