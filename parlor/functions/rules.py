@@ -28,12 +28,12 @@ def col(c: str | Column) -> Column:
 
 
 def active_visit(status: str | Column = "status") -> Column:
-    """AA: status (null read as empty) is neither CANCELED nor NO_SHOW; case matters."""
+    """Active visit: status (null read as empty) is neither CANCELED nor NO_SHOW; case matters."""
     return ~F.coalesce(col(status), F.lit("")).isin(*INACTIVE_VISIT_STATUSES)
 
 
 def active_line(status: str | Column = "status") -> Column:
-    """AL: status (null read as empty) is not exactly CANCELED."""
+    """Active line: status (null read as empty) is not exactly CANCELED."""
     return F.coalesce(col(status), F.lit("")) != F.lit("CANCELED")
 
 
@@ -71,7 +71,7 @@ def div_half_up(num: Column, den: Column) -> Column:
 
 def ratio_half_up(num: Column, den: Column, scale: int = 2, factor: int = 1,
                   dtype: str = "decimal(10,2)") -> Column:
-    """round(factor * num / den, scale) half up, computed exactly on integers; 0 when den is 0.
+    """Round(factor * num / den, scale) half up, computed exactly on integers; 0 when den is 0.
 
     `num` and `den` are counts or integer-valued amounts.
     """

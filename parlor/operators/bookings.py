@@ -71,7 +71,7 @@ def booking_line_elements(participants: DataFrame) -> DataFrame:
                         F.json_object_keys("raw").alias("l_keys"))
 
 
-# ---------------------------------------------------------------- validation (B1)
+# ---------------------------------------------------------------- validation
 
 def _failure(stage: int, a: Column, b: Column, c: Column, reason: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(stage).alias("s"), a.alias("a"), b.alias("b"),
@@ -117,13 +117,13 @@ def booking_verdicts(t: Tables) -> DataFrame:
 
 
 def validate_bookings(t: Tables) -> DataFrame:
-    """B1: rejected booking requests with the first rule each breaks."""
+    """Rejected booking requests with the first rule each breaks."""
     v = booking_verdicts(t)
     return v.filter(F.col("reason").isNotNull()).select(
         "request_id", F.col("target_id").alias("booking_id"), "reason")
 
 
-# ---------------------------------------------------------------- ingest (B2)
+# ---------------------------------------------------------------- ingest
 
 def _line_values(lines: DataFrame, services: DataFrame) -> DataFrame:
     """Snapshots and defaults of new lines carrying parsed line fields `l` and keys `l_keys`."""
@@ -186,12 +186,12 @@ BOOKING_LINE_COLUMNS = (
 
 
 def ingest_booking_lines(t: Tables) -> DataFrame:
-    """B2 (lines): one row per line of each accepted booking, with snapshots and defaults."""
+    """One row per line of each accepted booking, with snapshots and defaults."""
     return accepted_booking_lines(t).select(*BOOKING_LINE_COLUMNS)
 
 
 def ingest_bookings(t: Tables) -> Applied:
-    """B2: accepted bookings as visits, participants and lines with ids that survive reruns."""
+    """Accepted bookings as visits, participants and lines with ids that survive reruns."""
     accepted = booking_verdicts(t).filter(F.col("reason").isNull())
     lines = accepted_booking_lines(t)
     totals = lines.groupBy("appointment_id").agg(
@@ -274,7 +274,7 @@ def ingest_bookings(t: Tables) -> Applied:
     })
 
 
-# ---------------------------------------------------------------- calendar (B4)
+# ---------------------------------------------------------------- calendar
 
 CALENDAR_COLUMNS = (
     "appointment_id", "appointment_date", "start_at", "end_at", "status", "note",
@@ -287,7 +287,7 @@ CALENDAR_COLUMNS = (
 
 
 def calendar(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """B4: visit, participant and line on one row; visits and participants without children stay."""
+    """Visit, participant and line on one row; visits and participants without children stay."""
     v = t.appointments.filter(R.date_in("appointment_date", lo, hi)).select(
         F.col("id").alias("appointment_id"), "appointment_date", "start_at", "end_at", "status",
         "note", "reception_note", "technician_note", "customer_booked", "has_private_booking",
@@ -316,7 +316,7 @@ def calendar(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
 
 def recalc_totals(t: Tables, lines: DataFrame | None = None,
                   visits: DataFrame | None = None) -> DataFrame:
-    """B5: totals from live lines (non-null status, not CANCELED); flags stale stored values."""
+    """Totals from live lines (non-null status, not CANCELED); flags stale stored values."""
     lines = lines if lines is not None else t.appointment_services
     visits = visits if visits is not None else t.appointments
     live = (lines.filter(R.live_line("status")).groupBy(F.col("appointment_id").alias("l_id"))
@@ -353,7 +353,7 @@ def refreshed_visits(t: Tables, lines: DataFrame, touched: DataFrame) -> DataFra
 
 
 def completion_readiness(t: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """B11: per visit, lines, unfinished lines (null status not counted) and readiness."""
+    """Per visit, lines, unfinished lines (null status not counted) and readiness."""
     lines = lines if lines is not None else t.appointment_services
     unfinished = F.col("status").isNotNull() & ~F.col("status").isin("COMPLETED", "CANCELED")
     per = lines.groupBy(F.col("appointment_id").alias("l_id")).agg(
@@ -377,7 +377,7 @@ def _line_commands(t: Tables, kind: str, body: dict | None = None) -> DataFrame:
 
 
 def add_service_lines(t: Tables) -> Applied:
-    """B6: add lines to participants of open visits, then refresh those visits' totals."""
+    """Add lines to participants of open visits, then refresh those visits' totals."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "add_service_line"), _LINE)
     parts = t.appointment_participants.select(F.col("id").alias("p_id"),
                                               F.col("appointment_id").alias("p_appointment_id"))
@@ -439,7 +439,7 @@ def _apply_line_fields(t: Tables, folded: DataFrame, fields: dict) -> DataFrame:
 
 
 def patch_service_lines(t: Tables) -> Applied:
-    """B7: apply line edits in order (absent keeps), then refresh the touched visits' totals."""
+    """Apply line edits in order (absent keeps), then refresh the touched visits' totals."""
     cmds = _line_commands(t, "patch_service_line", _LINE)
     dur = Q.field("durationMin")
     reason = Q.first_failure(
@@ -481,7 +481,7 @@ def patch_service_lines(t: Tables) -> Applied:
 
 
 def cancel_service_lines(t: Tables) -> Applied:
-    """B8: cancel lines from any state, then refresh their visits' totals."""
+    """Cancel lines from any state, then refresh their visits' totals."""
     cmds = _line_commands(t, "cancel_service_line")
     cmds = cmds.withColumn("reason", Q.first_failure((F.col("k_id").isNull(), "NOT_FOUND")))
     ok = cmds.filter(F.col("reason").isNull())
@@ -507,7 +507,7 @@ def cancel_service_lines(t: Tables) -> Applied:
 
 
 def complete_service_lines(t: Tables) -> Applied:
-    """B10: mark lines COMPLETED from any state; the last request stamps completed_at."""
+    """Mark lines COMPLETED from any state; the last request stamps completed_at."""
     cmds = _line_commands(t, "complete_service_line")
     cmds = cmds.withColumn("reason", Q.first_failure((F.col("k_id").isNull(), "NOT_FOUND")))
     ok = cmds.filter(F.col("reason").isNull())
@@ -527,7 +527,7 @@ def complete_service_lines(t: Tables) -> Applied:
 
 
 def reassign_service_lines(t: Tables) -> Applied:
-    """B9: reassign lines; only the last accepted reassignment of a line survives."""
+    """Reassign lines; only the last accepted reassignment of a line survives."""
     body = {"assignedStaffId": Q.TEXT, "assignedStaffName": Q.TEXT, "overrideReason": Q.TEXT,
             "overrideByStaffId": Q.TEXT}
     cmds = _line_commands(t, "reassign_service_line", body)
@@ -563,7 +563,7 @@ def reassign_service_lines(t: Tables) -> Applied:
     return Applied(result, Q.rejects(cmds), {"appointment_services": lines})
 
 
-# ---------------------------------------------------------------- lifecycle (B12)
+# ---------------------------------------------------------------- lifecycle
 
 _LIFECYCLE = {"check_in": "CHECKED_IN", "start_service": "SERVING",
               "complete_appointment": "COMPLETED"}
@@ -597,7 +597,7 @@ def lifecycle_state(accepted: DataFrame) -> DataFrame:
 
 
 def apply_lifecycle_events(t: Tables) -> Applied:
-    """B12: check-in (last wins), start and complete (first wins, exported values kept)."""
+    """Check-in (last wins), start and complete (first wins, exported values kept)."""
     cmds = lifecycle_verdicts(t, Q.commands(t.api_requests, list(_LIFECYCLE)))
     state = lifecycle_state(cmds.filter(F.col("reason").isNull()))
     result = lifecycle_result(t, state)
@@ -627,10 +627,10 @@ def lifecycle_result(t: Tables, state: DataFrame) -> DataFrame:
         "events_applied")
 
 
-# ---------------------------------------------------------------- documents (B3)
+# ---------------------------------------------------------------- documents
 
 def appointment_documents(t: Tables, keys: DataFrame | None = None) -> DataFrame:
-    """B3: each visit as one nested document.
+    """Each visit as one nested document.
 
     Participants are ordered by (position, created); each carries its lines
     ordered by (sequence, parallel group, created). Canceled lines stay;

@@ -61,7 +61,7 @@ def _priced(t: Tables) -> DataFrame:
 
 
 def price_checkouts(t: Tables) -> DataFrame:
-    """C1: tax (before discount), tip and grand total per checkout of a known visit."""
+    """Tax (before discount), tip and grand total per checkout of a known visit."""
     p = _priced(t).filter(F.col("v_id").isNotNull())
     return p.select("request_id", F.col("target_id").alias("appointment_id"),
                     F.col("v_service_total").alias("service_total"),
@@ -87,7 +87,7 @@ def _tender_rows(cmds: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def checkout_verdicts(t: Tables) -> DataFrame:
-    """Every checkout request with its pricing and the first check it fails (C2)."""
+    """Every checkout request with its pricing and the first check it fails."""
     p = _priced(t)
     ready = completion_readiness(t).select(F.col("appointment_id").alias("r_id"), "total_lines",
                                            "incomplete_lines")
@@ -124,7 +124,7 @@ def checkout_verdicts(t: Tables) -> DataFrame:
 
 
 def validate_checkouts(t: Tables) -> DataFrame:
-    """C2: checkout requests failing a check that does not depend on other checkouts."""
+    """Checkout requests failing a check that does not depend on other checkouts."""
     v = checkout_verdicts(t)
     return v.filter(F.col("reason").isNotNull()).select(
         "request_id", F.col("target_id").alias("appointment_id"), "reason")
@@ -153,7 +153,7 @@ def connected_labels(edges: DataFrame, node: str, key: str, max_rounds: int = MA
     raise RuntimeError(f"checkout components did not settle in {max_rounds} rounds")
 
 
-# ---------------------------------------------------------------- settlement (C3)
+# ---------------------------------------------------------------- settlement
 
 SETTLE_OUT = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("accepted", T.BooleanType()),
@@ -232,7 +232,7 @@ def settlement(t: Tables) -> dict[str, DataFrame]:
 
 
 def settle_checkouts(t: Tables) -> Applied:
-    """C3: payments of accepted checkouts; visits paid and completed; card redemptions."""
+    """Payments of accepted checkouts; visits paid and completed; card redemptions."""
     s = settlement(t)
     v, tenders, decided = s["verdicts"], s["tenders"], s["decided"]
     accepted = decided.filter("accepted")

@@ -26,7 +26,7 @@ ACCRUAL_COLUMNS = (
 
 
 def commission_requests(t: Tables) -> DataFrame:
-    """generate_commissions requests with the visit they name and their verdict."""
+    """Generate_commissions requests with the visit they name and their verdict."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "generate_commissions"),
                          {"appointmentId": Q.TEXT})
     cmds = cmds.withColumn("appointment_id", Q.field("appointmentId"))
@@ -60,7 +60,7 @@ def commission_rows(lines: DataFrame) -> DataFrame:
 
 
 def accrue_commissions(t: Tables) -> Applied:
-    """P1: accrue commissions for the visits named by accepted requests.
+    """Accrue commissions for the visits named by accepted requests.
 
     The first accepted request for a visit creates all of its rows; later
     requests for the same visit add nothing.
@@ -94,7 +94,7 @@ def all_commissions(t: Tables) -> DataFrame:
 
 
 def commissions_by_appointment(t: Tables) -> DataFrame:
-    """P2: commission rows of the visits that commission requests name, oldest first."""
+    """Commission rows of the visits that commission requests name, oldest first."""
     named = (Q.body_fields(Q.commands(t.api_requests, "generate_commissions"),
                            {"appointmentId": Q.TEXT})
              .select(Q.field("appointmentId").alias("n_id")).filter(F.col("n_id").isNotNull())
@@ -113,7 +113,7 @@ def commissions_by_appointment(t: Tables) -> DataFrame:
 
 
 def commission_summary(t: Tables, lo: dt.date, hi: dt.date, staff_id: str | None = None) -> DataFrame:
-    """P3: commissions of visits dated lo..hi per (staff id, name snapshot); no status filter."""
+    """Commissions of visits dated lo..hi per (staff id, name snapshot); no status filter."""
     visits = (t.appointments.filter(R.date_in("appointment_date", lo, hi))
               .select(F.col("id").alias("v_id")))
     c = t.service_commissions

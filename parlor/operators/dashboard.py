@@ -1,8 +1,8 @@
 """Daily dashboard for one date, and the same summary for every day of a range.
 
 Dashboard line metrics (utilization, upsell, top technicians and services)
-take AL lines of the day's visits whatever the visit's status; revenue takes
-AA visits. Gift-card money is aggregated per table, never over a join of
+take active lines of the day's visits whatever the visit's status; revenue takes
+active visits. Gift-card money is aggregated per table, never over a join of
 cards with transactions.
 """
 
@@ -30,7 +30,7 @@ def _month_bounds(d: dt.date) -> tuple[dt.date, dt.date]:
 
 
 def revenue_periods(t: Tables, d: dt.date) -> DataFrame:
-    """D1: AA revenue of the day, its Monday-based week and its month, in one scan."""
+    """active-visit revenue of the day, its Monday-based week and its month, in one scan."""
     ws, we = _week_bounds(d)
     ms, me = _month_bounds(d)
     v = t.appointments.filter(R.date_in("appointment_date", min(ws, ms), max(we, me))
@@ -44,7 +44,7 @@ def revenue_periods(t: Tables, d: dt.date) -> DataFrame:
 
 
 def active_customer_count(t: Tables) -> DataFrame:
-    """D2: customers whose is_active is true."""
+    """Customers whose is_active is true."""
     return t.customers.agg(R.count_if(R.is_true("is_active")).alias("total_customers"))
 
 
@@ -70,7 +70,7 @@ def _not_no_show() -> Column:
 
 
 def day_metrics(t: Tables, d: dt.date) -> DataFrame:
-    """D3: the day's visits except NO_SHOW (CANCELED included)."""
+    """The day's visits except NO_SHOW (CANCELED included)."""
     v = t.appointments.filter((F.col("appointment_date") == F.lit(d)) & _not_no_show())
     return v.agg(*_day_metric_measures())
 
@@ -81,7 +81,7 @@ def _technician_count(t: Tables) -> DataFrame:
 
 
 def _day_lines(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """AL lines of visits dated lo..hi, any visit status, with the visit date as `date`."""
+    """active lines of visits dated lo..hi, any visit status, with the visit date as `date`."""
     v = t.appointments.filter(R.date_in("appointment_date", lo, hi)).select(
         F.col("id").alias("v_id"), F.col("appointment_date").alias("date"))
     return (t.appointment_services.filter(R.active_line("status"))
@@ -93,7 +93,7 @@ def _utilization(booked: Column, technicians: Column) -> Column:
 
 
 def technician_utilization(t: Tables, d: dt.date) -> DataFrame:
-    """D4: 100 x staffed AL minutes / (480 x active OWNER, MANAGER, TECHNICIAN staff), uncapped."""
+    """100 x staffed active-line minutes / (480 x active OWNER, MANAGER, TECHNICIAN staff), uncapped."""
     booked = (_day_lines(t, d, d).filter(F.col("assigned_staff_id").isNotNull())
               .agg(F.coalesce(F.sum("duration_min_snapshot"), F.lit(0)).alias("booked")))
     return (booked.crossJoin(_technician_count(t))
@@ -101,7 +101,7 @@ def technician_utilization(t: Tables, d: dt.date) -> DataFrame:
 
 
 def gift_card_day(t: Tables, d: dt.date) -> DataFrame:
-    """D5: cards sold and redemptions on the day, plus current liability; each table on its own."""
+    """Cards sold and redemptions on the day, plus current liability; each table on its own."""
     sold = (t.gift_cards.filter(R.ts_on_dates("created_at", d, d))
             .agg(R.money_sum("initial_balance").alias("sold")))
     redeemed = (t.gift_card_transactions
@@ -113,7 +113,7 @@ def gift_card_day(t: Tables, d: dt.date) -> DataFrame:
 
 
 def day_upsell(t: Tables, d: dt.date) -> DataFrame:
-    """D6: upsold AL lines of the day's visits, any visit status."""
+    """Upsold active lines of the day's visits, any visit status."""
     lines = _day_lines(t, d, d).filter(R.is_true("is_upsell"))
     return lines.agg(F.count(F.lit(1)).alias("upsell_count"),
                      R.money_sum("price_snapshot").alias("upsell_revenue"))
@@ -129,7 +129,7 @@ DASHBOARD_COLUMNS = (
 
 
 def dashboard_summary(t: Tables, d: dt.date) -> DataFrame:
-    """D8: the one-row daily summary, present even for an empty day.
+    """The one-row daily summary, present even for an empty day.
 
     The day's lines are aggregated once for utilization and upsell together.
     """
@@ -153,7 +153,7 @@ def dashboard_summary(t: Tables, d: dt.date) -> DataFrame:
 
 
 def status_breakdown(t: Tables, d: dt.date) -> DataFrame:
-    """D9: the day's visits per stored status (null is UNKNOWN)."""
+    """The day's visits per stored status (null is UNKNOWN)."""
     return (t.appointments.filter(F.col("appointment_date") == F.lit(d))
             .groupBy(F.coalesce(F.col("status"), F.lit("UNKNOWN")).alias("status"))
             .agg(F.count(F.lit(1)).alias("count"))
@@ -161,7 +161,7 @@ def status_breakdown(t: Tables, d: dt.date) -> DataFrame:
 
 
 def top_technicians(t: Tables, d: dt.date, k: int = 10) -> DataFrame:
-    """D10: staffed AL lines of the day per technician (id, display name)."""
+    """Staffed active lines of the day per technician (id, display name)."""
     lines = O.staffed_lines_named(t, _day_lines(t, d, d))
     groups = lines.groupBy(F.col("assigned_staff_id").alias("staff_id"), "staff_name").agg(
         F.count(F.lit(1)).alias("service_count"),
@@ -174,7 +174,7 @@ def top_technicians(t: Tables, d: dt.date, k: int = 10) -> DataFrame:
 
 
 def top_services_day(t: Tables, d: dt.date, k: int = 10) -> DataFrame:
-    """D11: AL lines of the day per service (id, name snapshot, category)."""
+    """active lines of the day per service (id, name snapshot, category)."""
     groups = _day_lines(t, d, d).groupBy(
         "service_id", F.col("service_name_snapshot").alias("service_name"),
         O._category().alias("category")).agg(

@@ -29,7 +29,7 @@ def _money(c: Column) -> Column:
     return F.round(c, 2).cast("decimal(12,2)")
 
 
-# ---------------------------------------------------------------- codes (G1)
+# ---------------------------------------------------------------- codes
 
 def code_candidates(ids: DataFrame, secret: str, tries: int = CODE_TRIES) -> DataFrame:
     """(gift_card_id, try, code) for the first `tries` keyed hashes of each card id."""
@@ -41,7 +41,7 @@ def code_candidates(ids: DataFrame, secret: str, tries: int = CODE_TRIES) -> Dat
 
 
 def assign_gift_card_codes(t: Tables, cards: DataFrame, secret: str) -> DataFrame:
-    """G1: a unique code per new card, never one already in use.
+    """A unique code per new card, never one already in use.
 
     Each card draws up to ten keyed candidates. Candidates already in use, or
     drawn by more than one new card, are discarded; each card keeps its first
@@ -59,7 +59,7 @@ def assign_gift_card_codes(t: Tables, cards: DataFrame, secret: str) -> DataFram
         .otherwise(F.col("code")).alias("code"))
 
 
-# ---------------------------------------------------------------- issuing (G2)
+# ---------------------------------------------------------------- issuing
 
 def issue_requests(t: Tables) -> DataFrame:
     cmds = Q.body_fields(Q.commands(t.api_requests, "issue_gift_card"),
@@ -87,7 +87,7 @@ def issued_cards(t: Tables) -> DataFrame:
 
 
 def issue_gift_cards(t: Tables, secret: str) -> Applied:
-    """G2: an ACTIVE card with its full balance and an ISSUE ledger entry per accepted request."""
+    """An ACTIVE card with its full balance and an ISSUE ledger entry per accepted request."""
     cmds = issue_requests(t)
     cards = issued_cards(t)
     ok = F.col("reason").isNull()
@@ -119,7 +119,7 @@ def issue_gift_cards(t: Tables, secret: str) -> Applied:
     })
 
 
-# ---------------------------------------------------------------- redemption (G3)
+# ---------------------------------------------------------------- redemption
 
 REDEMPTION_OUT = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("gift_card_id", T.StringType()),
@@ -173,7 +173,7 @@ def card_states(t: Tables) -> DataFrame:
 
 
 def redeem_gift_cards(t: Tables) -> Applied:
-    """G3: redeem in request order per card; no partial redemption; USED at zero."""
+    """Redeem in request order per card; no partial redemption; USED at zero."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "redeem_gift_card"),
                          {"amount": Q.NUM, "appointmentId": Q.TEXT, "note": Q.TEXT})
     cmds = cmds.select("request_id", "requested_at", "actor_staff_id",
@@ -211,7 +211,7 @@ def redeem_gift_cards(t: Tables) -> Applied:
 # ---------------------------------------------------------------- statements and lookups
 
 def gift_card_statements(t: Tables) -> DataFrame:
-    """G4: each card with its ledger entries, newest first (empty array without entries)."""
+    """Each card with its ledger entries, newest first (empty array without entries)."""
     entries = t.gift_card_transactions.select(
         "gift_card_id", F.struct(F.col("created_at").alias("k_at"), F.col("id").alias("k_id"),
                                  F.col("id").alias("transaction_id"), "transaction_type", "amount",
@@ -231,7 +231,7 @@ def gift_card_statements(t: Tables) -> DataFrame:
 
 
 def lookup_gift_card_codes(t: Tables) -> DataFrame:
-    """T7: resolve lookup requests by exact code (case and spaces matter)."""
+    """Resolve lookup requests by exact code (case and spaces matter)."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "lookup_gift_card"), {"code": Q.TEXT})
     cards = (t.gift_cards.groupBy(F.col("code").alias("k_code"))
              .agg(F.min_by(F.struct(F.col("id").alias("gift_card_id"), "status", "remaining_balance"),

@@ -13,7 +13,7 @@ from parlor.sources.tables import Tables
 
 
 def lookup_by_keys(df: DataFrame, keys: DataFrame, on: str, key: str = "key") -> dict[str, DataFrame]:
-    """T7: rows of `df` whose `on` column is among `keys[key]`, and the keys with no row."""
+    """Rows of `df` whose `on` column is among `keys[key]`, and the keys with no row."""
     k = keys.select(F.col(key).alias("_key")).distinct()
     found = df.join(k, df[on] == F.col("_key"), "left_semi")
     missing = k.join(df.select(F.col(on).alias("_hit")), F.col("_key") == F.col("_hit"), "left_anti")

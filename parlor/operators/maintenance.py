@@ -56,7 +56,7 @@ UNIQUE = (("staff", "phone_digits"), ("gift_cards", "code"),
           ("service_commissions", "appointment_service_id"))
 
 
-# ---------------------------------------------------------------- T2
+# ---------------------------------------------------------------- schema versions
 
 def conform_schema(df: DataFrame, table: str) -> DataFrame:
     """Lift an export of any schema version to the current schema.
@@ -85,7 +85,7 @@ def conform_legacy_appointments(legacy: DataFrame) -> DataFrame:
                     "booking_code", "discount_note", "checked_in_at", "actual_start_at", "actual_end_at")
 
 
-# ---------------------------------------------------------------- T3
+# ---------------------------------------------------------------- writes
 
 def write_table(df: DataFrame, path: str, mode: str = "append", now: Column | None = None,
                 partition_by: tuple[str, ...] = ()) -> None:
@@ -105,7 +105,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append", now: Column | No
     w.parquet(path)
 
 
-# ---------------------------------------------------------------- T4
+# ---------------------------------------------------------------- constraint audit
 
 def _row_id(table: str) -> Column:
     return (F.col("request_id").cast("string") if table == "api_requests" else F.col("id"))
@@ -140,7 +140,7 @@ def orphan_references(t: Tables) -> DataFrame:
 
 
 def audit_constraints(t: Tables) -> DataFrame:
-    """T4: rows that break declared key, not-null, unique, reference and check rules."""
+    """Rows that break declared key, not-null, unique, reference and check rules."""
     parts: list[DataFrame] = []
     for table in schemas.EXPORTED:
         df = t[table]
@@ -166,10 +166,10 @@ def audit_constraints(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-# ---------------------------------------------------------------- T5
+# ---------------------------------------------------------------- cascade purge
 
 def cascade_delete_appointments(t: Tables, keys: DataFrame) -> dict[str, DataFrame]:
-    """T5: purge visits by the declared delete actions.
+    """Purge visits by the declared delete actions.
 
     Children (participants, lines, commissions of the visit or of its lines)
     cascade; payments and ledger rows declare no action, so a visit they

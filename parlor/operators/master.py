@@ -22,7 +22,7 @@ DEFAULT_SERVICE_MINUTES = 30
 SEARCH_LIMIT = 20
 
 
-# ---------------------------------------------------------------- phones (M1)
+# ---------------------------------------------------------------- phones
 
 def phone_digits(phone: Column) -> Column:
     """ASCII digits of a phone; a leading 1 of an 11-digit number is dropped; null gives ''."""
@@ -38,7 +38,7 @@ def phone_display(digits: Column) -> Column:
 
 
 def normalize_phones(df: DataFrame, col: str = "phone", key: str = "id") -> DataFrame:
-    """M1 as a column-cleaning job: digits, display form and validity of every phone."""
+    """Phone cleaning as a column job: digits, display form and validity of every phone."""
     digits = phone_digits(F.col(col))
     return df.select(F.col(key).alias("customer_id"), F.col(col).alias("phone"),
                      digits.alias("digits"), phone_display(digits).alias("display"),
@@ -53,7 +53,7 @@ def full_name(first: str = "first_name", last: str = "last_name") -> Column:
 
 
 def list_customers(t: Tables) -> DataFrame:
-    """M4: active customers, newest first."""
+    """Active customers, newest first."""
     return (t.customers.filter(R.is_true("is_active"))
             .select(F.col("id").alias("customer_id"), full_name().alias("full_name"), "phone",
                     "phone_digits", "email", "visit_count", "total_spent", "created_at")
@@ -61,7 +61,7 @@ def list_customers(t: Tables) -> DataFrame:
 
 
 def list_staff(t: Tables, is_active: bool | None = None) -> DataFrame:
-    """M8: staff by first then last name; password data is never read."""
+    """Staff by first then last name; password data is never read."""
     s = t.staff
     if is_active is not None:
         s = s.filter(R.is_true("is_active") == F.lit(is_active))
@@ -71,7 +71,7 @@ def list_staff(t: Tables, is_active: bool | None = None) -> DataFrame:
 
 
 def list_services(t: Tables) -> DataFrame:
-    """M11: the whole catalog by name, archived services included."""
+    """The whole catalog by name, archived services included."""
     return (t.services.select(F.col("id").alias("service_id"), "name", "category",
                               "duration_min", "price", "supply_charge", "description",
                               "is_active")
@@ -94,7 +94,7 @@ def _first_claims(cmds: DataFrame, key: str, eligible: Column) -> DataFrame:
 
 
 def ingest_customers(t: Tables) -> Applied:
-    """M2: create customers; phone must be present, valid and unused; names required."""
+    """Create customers; phone must be present, valid and unused; names required."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "create_customer"), _CUSTOMER_BODY)
     cmds = cmds.withColumn("digits", phone_digits(Q.field("phone")))
     existing = t.customers.select(F.col("phone_digits").alias("e_digits")).distinct()
@@ -149,7 +149,7 @@ def ingest_customers(t: Tables) -> Applied:
 
 
 def patch_customers(t: Tables) -> Applied:
-    """M3: absent fields stay, null or empty clears, and a new phone must have no other owner."""
+    """Absent fields stay, null or empty clears, and a new phone must have no other owner."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "patch_customer"), _CUSTOMER_BODY)
     cust = t.customers.select(F.col("id").alias("c_id"), F.col("phone_digits").alias("c_digits"))
     phone_set = Q.given("phone") & (Q.field("phone") != F.lit(""))
@@ -227,7 +227,7 @@ def _availability() -> Column:
 
 
 def ingest_staff(t: Tables) -> Applied:
-    """M6: create staff; the id is the phone digits, with role, phone and uniqueness checks."""
+    """Create staff; the id is the phone digits, with role, phone and uniqueness checks."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "create_staff"), _STAFF_BODY)
     cmds = cmds.withColumn("digits", phone_digits(Q.field("phone")))
     existing = t.staff.select(F.col("id").alias("e_id"))
@@ -268,7 +268,7 @@ def ingest_staff(t: Tables) -> Applied:
 
 
 def patch_staff(t: Tables) -> Applied:
-    """M7: absent fields stay; the phone stays locked to the id; the merged role is re-checked."""
+    """Absent fields stay; the phone stays locked to the id; the merged role is re-checked."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "patch_staff"), _STAFF_BODY)
     staff = t.staff.select(F.col("id").alias("s_id"), F.col("role").alias("s_role"))
     cmds = cmds.join(staff, F.col("target_id") == F.col("s_id"), "left")
@@ -328,7 +328,7 @@ def _money(c: Column) -> Column:
 
 
 def ingest_services(t: Tables) -> Applied:
-    """M9: add services; name and category required, duration > 0, amounts >= 0."""
+    """Add services; name and category required, duration > 0, amounts >= 0."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "create_service"), _SERVICE_BODY)
     reason = Q.first_failure(
         (R.is_blank(Q.field("name")), "MISSING_NAME"),
@@ -356,7 +356,7 @@ def ingest_services(t: Tables) -> Applied:
 
 
 def patch_services(t: Tables) -> Applied:
-    """M10: per-field checks on the fields given; booked lines keep their snapshots."""
+    """Per-field checks on the fields given; booked lines keep their snapshots."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "patch_service"), _SERVICE_BODY)
     svc = t.services.select(F.col("id").alias("s_id"))
     cmds = cmds.join(svc, F.col("target_id") == F.col("s_id"), "left")
@@ -395,7 +395,7 @@ def patch_services(t: Tables) -> Applied:
     return Applied(result, Q.rejects(cmds), {"services": new.drop("last_request_id")})
 
 
-# ---------------------------------------------------------------- archiving (T6)
+# ---------------------------------------------------------------- archiving
 
 _ARCHIVE_KINDS = {"archive_customer": ("customer", "customers"),
                   "archive_staff": ("staff", "staff"),
@@ -403,7 +403,7 @@ _ARCHIVE_KINDS = {"archive_customer": ("customer", "customers"),
 
 
 def archive_entities(t: Tables) -> Applied:
-    """T6: soft-delete customers, staff and services; unknown ids are rejected."""
+    """Soft-delete customers, staff and services; unknown ids are rejected."""
     results, rejected, tables = [], [], {}
     for kind, (entity, table) in _ARCHIVE_KINDS.items():
         cmds = Q.commands(t.api_requests, kind)
@@ -427,7 +427,7 @@ def archive_entities(t: Tables) -> Applied:
     return Applied(result, rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), tables)
 
 
-# ---------------------------------------------------------------- search (M5)
+# ---------------------------------------------------------------- search
 
 _GRAM = 3
 
@@ -447,7 +447,7 @@ def _grams(text: Column, lengths: list[int]) -> Column:
 
 
 def search_customers(t: Tables, k: int = SEARCH_LIMIT) -> DataFrame:
-    """M5: the best `k` active customers per search term.
+    """The best `k` active customers per search term.
 
     Candidates are found by an equi-join on a short substring ("gram") of the
     needle against a gram index of customer names, emails and phone digits,

@@ -5,7 +5,7 @@ participants or payments). Blocks that read the same grain share one scan in
 `owner_summary`. Report ranges are on `appointment_date` unless noted, so the
 date filter reaches the Parquet scan of `appointments`.
 
-AA (active visit) and AL (active line) are the rules of
+Active visits and active lines follow the rules of
 `parlor.functions.rules`.
 """
 
@@ -33,7 +33,7 @@ def lines_of_visits(t: Tables, visits: DataFrame, visit_cols: tuple[str, ...] =
 
 
 def active_lines_in(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """AL lines of AA visits in range."""
+    """active lines of active visits in range."""
     aa = visits_in(t, lo, hi).filter(R.active_visit("status")).select("id")
     return (t.appointment_services.filter(R.active_line("status"))
             .join(aa.withColumnRenamed("id", "v_id"), F.col("appointment_id") == F.col("v_id"),
@@ -96,7 +96,7 @@ def _visit_block(visits: DataFrame) -> DataFrame:
 
 
 def _line_block(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Planned minutes (AL lines, any visit status) and upsell (AL lines of AA visits)."""
+    """Planned minutes (active lines, any visit status) and upsell (active lines of active visits)."""
     lines = lines_of_visits(t, visits_in(t, lo, hi), ("status",)).filter(R.active_line("status"))
     upsell = R.active_visit("v_status") & R.is_true("is_upsell")
     return lines.agg(
@@ -106,15 +106,15 @@ def _line_block(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- R1-R9 blocks
+# ---------------------------------------------------------------- summary blocks
 
 def sales_totals(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R1: visit count and AA money totals of the range, stored totals as they are."""
+    """Visit count and active-visit money totals of the range, stored totals as they are."""
     return visits_in(t, lo, hi).agg(*_sales_measures())
 
 
 def payment_totals(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R2: money collected (PAID) and refunded or voided, by calendar date of paid_at."""
+    """Money collected (PAID) and refunded or voided, by calendar date of paid_at."""
     p = t.payments.filter(R.ts_on_dates("paid_at", lo, hi))
     return p.agg(
         R.money_sum_if(F.col("status") == "PAID", "amount").alias("payments_collected"),
@@ -148,13 +148,13 @@ def _retention_parts(t: Tables, lo: dt.date, hi: dt.date) -> tuple[DataFrame, Da
 
 
 def customer_retention(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R3: new customers (created in range), served customers and how many had visited before."""
+    """New customers (created in range), served customers and how many had visited before."""
     new, block = _retention_parts(t, lo, hi)
     return new.crossJoin(block)
 
 
 def vip_revenue(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R4: revenue of AA visits in range with at least one VIP participant, each visit once."""
+    """Revenue of active visits in range with at least one VIP participant, each visit once."""
     vip = t.appointment_participants.filter(R.is_true("is_vip_snapshot")).select("appointment_id")
     v = (visits_in(t, lo, hi).filter(R.active_visit("status"))
          .join(vip, F.col("id") == F.col("appointment_id"), "left_semi"))
@@ -162,17 +162,17 @@ def vip_revenue(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
 
 
 def outcome_rates(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R5: completed, canceled and no-show counts and rates; revenue lost to no-shows."""
+    """Completed, canceled and no-show counts and rates; revenue lost to no-shows."""
     return visits_in(t, lo, hi).agg(*_outcome_measures())
 
 
 def channel_mix(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R6: walk-in versus booked visits, and AA private-booking visits and revenue."""
+    """Walk-in versus booked visits, and active-visit private-booking visits and revenue."""
     return visits_in(t, lo, hi).agg(*_channel_measures())
 
 
 def duration_plan_vs_actual(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R7: planned minutes of AL lines against actual minutes of timed AA visits."""
+    """Planned minutes of active lines against actual minutes of timed active visits."""
     planned = _line_block(t, lo, hi).select("planned_minutes")
     actual = visits_in(t, lo, hi).agg(_actual_minutes_measure())
     return planned.crossJoin(actual)
@@ -194,25 +194,25 @@ def _attach_block(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
 
 
 def service_attach_rate(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R8: AL lines per participant of AA visits in range (participants without lines count)."""
+    """active lines per participant of active visits in range (participants without lines count)."""
     return _attach_block(t, lo, hi)
 
 
 def upsell_rollup(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R9: count and revenue of upsold AL lines on AA visits in range."""
+    """Count and revenue of upsold active lines on active visits in range."""
     lines = active_lines_in(t, lo, hi).filter(R.is_true("is_upsell"))
     return lines.agg(F.count(F.lit(1)).alias("upsell_count"),
                      R.money_sum("price_snapshot").alias("upsell_revenue"))
 
 
 def gift_card_liability(t: Tables) -> DataFrame:
-    """G5: remaining balance of ACTIVE cards, current state."""
+    """Remaining balance of ACTIVE cards, current state."""
     return (t.gift_cards.filter(F.col("status") == "ACTIVE")
             .agg(R.money_sum("remaining_balance").alias("liability")))
 
 
 def reassignment_count(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """D7: lines whose overridden_at date lies in lo..hi, any status."""
+    """Lines whose overridden_at date lies in lo..hi, any status."""
     return (t.appointment_services.filter(R.ts_on_dates("overridden_at", lo, hi))
             .agg(F.count(F.lit(1)).alias("reassigned_lines")))
 
@@ -229,7 +229,7 @@ OWNER_SUMMARY_COLUMNS = (
 
 
 def owner_summary(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R10: the owner report's one-row summary.
+    """The owner report's one-row summary.
 
     One aggregate per grain (visits, lines, participants, payments, customers,
     cards), each producing exactly one row, combined side by side.
@@ -253,10 +253,10 @@ def owner_summary(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     return out.select(*OWNER_SUMMARY_COLUMNS)
 
 
-# ---------------------------------------------------------------- R11-R20 tables
+# ---------------------------------------------------------------- report tables
 
 def revenue_trend(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R11: per visit date, AA revenue and visit count; days without visits are absent."""
+    """Per visit date, active-visit revenue and visit count; days without visits are absent."""
     return (visits_in(t, lo, hi).filter(R.active_visit("status"))
             .groupBy(F.col("appointment_date").alias("date"))
             .agg(R.money_sum("grand_total").alias("revenue"),
@@ -280,14 +280,14 @@ def _line_measures() -> list[Column]:
 
 
 def revenue_by_category(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R12: AL lines of AA visits per category snapshot (null is Uncategorized)."""
+    """active lines of active visits per category snapshot (null is Uncategorized)."""
     return (active_lines_in(t, lo, hi).groupBy(_category().alias("category"))
             .agg(*_line_measures())
             .orderBy(F.col("revenue").desc(), F.col("category").asc()))
 
 
 def payment_methods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R13: PAID tenders per upper-cased method (null is UNKNOWN), by paid_at date."""
+    """PAID tenders per upper-cased method (null is UNKNOWN), by paid_at date."""
     p = t.payments.filter((F.col("status") == "PAID") & R.ts_on_dates("paid_at", lo, hi))
     return (p.groupBy(F.coalesce(F.upper("method"), F.lit("UNKNOWN")).alias("method"))
             .agg(F.count(F.lit(1)).alias("count"), R.money_sum("amount").alias("amount"))
@@ -295,7 +295,7 @@ def payment_methods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
 
 
 def peak_hours(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R14: AA visits and revenue per hour of start_at."""
+    """active visits and revenue per hour of start_at."""
     return (visits_in(t, lo, hi).filter(R.active_visit("status"))
             .groupBy(F.hour("start_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("appointment_count"),
@@ -318,7 +318,7 @@ def staffed_lines_named(t: Tables, lines: DataFrame) -> DataFrame:
 
 
 def staff_performance(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R15: per technician (id, display name) lines, revenue, minutes, yield and commission."""
+    """Per technician (id, display name) lines, revenue, minutes, yield and commission."""
     lines = staffed_lines_named(t, active_lines_in(t, lo, hi))
     lines = lines.join(_commission_per_line(t), F.col("id") == F.col("appointment_service_id"), "left")
     minutes = F.coalesce(F.sum("duration_min_snapshot"), F.lit(0)).cast("long")
@@ -359,7 +359,7 @@ def _service_order() -> list[Column]:
 
 
 def top_services(t: Tables, lo: dt.date, hi: dt.date, k: int | None = 15) -> DataFrame:
-    """R16: services (id, name snapshot, category) by revenue of AL lines on AA visits."""
+    """Services (id, name snapshot, category) by revenue of active lines on active visits."""
     ranked = _ranked(_service_groups(active_lines_in(t, lo, hi)), _service_order(), k)
     return ranked.select("rank", "service_id", "service_name", "category", "service_count",
                          "revenue", "supply_cost", "profit")
@@ -367,7 +367,7 @@ def top_services(t: Tables, lo: dt.date, hi: dt.date, k: int | None = 15) -> Dat
 
 def most_profitable_services(t: Tables, lo: dt.date, hi: dt.date, k: int = 10,
                              pool: int | None = 15) -> DataFrame:
-    """R17: the top `pool` services by revenue re-ranked by profit; ties keep revenue order."""
+    """The top `pool` services by revenue re-ranked by profit; ties keep revenue order."""
     top = top_services(t, lo, hi, pool).withColumnRenamed("rank", "revenue_rank")
     ranked = _ranked(top, [F.col("profit").desc(), F.col("revenue_rank").asc()], k)
     return ranked.select("rank", "service_id", "service_name", "category", "service_count",
@@ -375,7 +375,7 @@ def most_profitable_services(t: Tables, lo: dt.date, hi: dt.date, k: int = 10,
 
 
 def top_canceled_services(t: Tables, lo: dt.date, hi: dt.date, k: int = 10) -> DataFrame:
-    """R18: CANCELED lines of visits in range (any visit status) per service."""
+    """CANCELED lines of visits in range (any visit status) per service."""
     lines = (t.appointment_services.filter(F.col("status") == "CANCELED")
              .join(visits_in(t, lo, hi).select(F.col("id").alias("v_id")),
                    F.col("appointment_id") == F.col("v_id"), "left_semi"))
@@ -389,7 +389,7 @@ def top_canceled_services(t: Tables, lo: dt.date, hi: dt.date, k: int = 10) -> D
 
 
 def top_customers(t: Tables, lo: dt.date, hi: dt.date, k: int = 10) -> DataFrame:
-    """R19: customers (or GUEST by name) credited the whole total of each AA visit they joined."""
+    """Customers (or GUEST by name) credited the whole total of each active-visit visit they joined."""
     aa = (visits_in(t, lo, hi).filter(R.active_visit("status"))
           .select(F.col("id").alias("v_id"), F.col("grand_total").alias("v_total")))
     p = t.appointment_participants.join(aa, F.col("appointment_id") == F.col("v_id"), "inner")
@@ -404,7 +404,7 @@ def top_customers(t: Tables, lo: dt.date, hi: dt.date, k: int = 10) -> DataFrame
 
 
 def walk_in_trend(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """R20: per visit date, walk-in and booked counts over all statuses."""
+    """Per visit date, walk-in and booked counts over all statuses."""
     walk_in = F.coalesce(F.col("source") == "WALK_IN", F.lit(False))
     return (visits_in(t, lo, hi).groupBy(F.col("appointment_date").alias("date"))
             .agg(R.count_if(walk_in).alias("walk_in"), R.count_if(~walk_in).alias("booked"))

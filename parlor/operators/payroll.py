@@ -35,10 +35,10 @@ _BODY = {"payrollPeriodId": Q.TEXT, "staffId": Q.TEXT, "tipAmount": Q.NUM, "bonu
          "deduction": Q.NUM, "paymentMethod": Q.TEXT, "paymentNote": Q.TEXT}
 
 
-# ---------------------------------------------------------------- periods (P4)
+# ---------------------------------------------------------------- periods
 
 def create_periods(t: Tables) -> Applied:
-    """P4: add OPEN periods (end on or after start; overlap allowed)."""
+    """Add OPEN periods (end on or after start; overlap allowed)."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "create_payroll_period"),
                          {"startDate": T.DateType(), "endDate": T.DateType(), "note": Q.TEXT})
     reason = Q.first_failure(
@@ -205,10 +205,10 @@ PAYSLIP_COLUMNS = ("period_id", "staff_id", "total_services", "total_revenue", "
                    "tip_amount", "bonus", "deduction", "net_pay", "status")
 
 
-# ---------------------------------------------------------------- P5-P13
+# ---------------------------------------------------------------- runs, payslips and payments
 
 def generate_payroll(t: Tables) -> Applied:
-    """P5: payslips as generated by accepted runs (PENDING, no adjustments)."""
+    """Payslips as generated by accepted runs (PENDING, no adjustments)."""
     s = payroll_state(t)
     zero = F.lit(0).cast(SUM)
     out = s.generated.select("period_id", "staff_id", "total_services", "total_revenue",
@@ -219,7 +219,7 @@ def generate_payroll(t: Tables) -> Applied:
 
 
 def generate_payroll_lines(t: Tables) -> DataFrame:
-    """P6: one payslip line per claimed commission."""
+    """One payslip line per claimed commission."""
     c = payroll_state(t).claims
     return c.select("period_id", "staff_id", "appointment_id", "appointment_service_id",
                     F.col("service_name_snapshot").alias("service_name"),
@@ -228,7 +228,7 @@ def generate_payroll_lines(t: Tables) -> DataFrame:
 
 
 def lock_payroll(t: Tables) -> Applied:
-    """P7: each accepted run locks its period and stamps the commissions it claimed."""
+    """Each accepted run locks its period and stamps the commissions it claimed."""
     s = payroll_state(t)
     counts = s.claims.groupBy("period_id").agg(
         F.countDistinct("staff_id").alias("staff_count"), F.count(F.lit(1)).alias("claimed_commissions"))
@@ -245,14 +245,14 @@ def lock_payroll(t: Tables) -> Applied:
 
 
 def adjust_payroll(t: Tables) -> Applied:
-    """P8: tip, bonus and deduction overwritten together; net pay recomputed."""
+    """Tip, bonus and deduction overwritten together; net pay recomputed."""
     s = payroll_state(t)
     out = s.payslips.join(s.adjusted, ["period_id", "staff_id"], "left_semi").select(*PAYSLIP_COLUMNS)
     return Applied(out, s.rejects, {"payroll_staff": s.payslips})
 
 
 def mark_payslips_paid(t: Tables) -> Applied:
-    """P12: single payslips paid with method, note and payment time; the last request wins."""
+    """Single payslips paid with method, note and payment time; the last request wins."""
     s = payroll_state(t)
     out = s.payslips.join(s.marked, ["period_id", "staff_id"], "left_semi").select(
         "period_id", "staff_id", "status", "payment_method", "payment_note", "payment_date")
@@ -260,14 +260,14 @@ def mark_payslips_paid(t: Tables) -> Applied:
 
 
 def mark_periods_paid(t: Tables) -> Applied:
-    """P13: periods paid from any state; their unpaid payslips become paid."""
+    """Periods paid from any state; their unpaid payslips become paid."""
     s = payroll_state(t)
     return Applied(s.period_marks, s.rejects, {"payroll_periods": s.periods,
                                                "payroll_staff": s.payslips})
 
 
 def payroll_summary(t: Tables) -> DataFrame:
-    """P9: per period, payslip count and totals; zeros without payslips."""
+    """Per period, payslip count and totals; zeros without payslips."""
     s = payroll_state(t)
     agg = s.payslips.groupBy(F.col("period_id").alias("s_period")).agg(
         F.count(F.lit(1)).alias("staff_count"),
@@ -297,7 +297,7 @@ def _with_staff_name(t: Tables, slips: DataFrame) -> DataFrame:
 
 
 def payroll_register(t: Tables) -> DataFrame:
-    """P10: every payslip with the technician's current name, highest net pay first."""
+    """Every payslip with the technician's current name, highest net pay first."""
     s = payroll_state(t)
     return (_with_staff_name(t, s.payslips)
             .select(*PAYSLIP_COLUMNS, "staff_name", "payment_method", "payment_date")
@@ -306,7 +306,7 @@ def payroll_register(t: Tables) -> DataFrame:
 
 
 def payslips(t: Tables) -> DataFrame:
-    """P11: each payslip as one document with period dates and its commission lines."""
+    """Each payslip as one document with period dates and its commission lines."""
     s = payroll_state(t)
     lines = s.claims.groupBy(F.col("period_id").alias("l_period"), F.col("staff_id").alias("l_staff")).agg(
         F.array_sort(F.collect_list(F.struct(

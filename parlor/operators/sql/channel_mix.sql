@@ -1,4 +1,4 @@
--- Walk-in versus booked visits in 2024, and AA private-booking visits.
+-- Walk-in versus booked visits in 2024, and active-visit private-booking visits.
 SELECT count(*) FILTER (WHERE source = 'WALK_IN') AS walk_in_count,
        count(*) FILTER (WHERE source IS DISTINCT FROM 'WALK_IN') AS booked_count,
        count(*) FILTER (WHERE coalesce(status, '') NOT IN ('CANCELED', 'NO_SHOW') AND has_private_booking) AS private_booking_count,

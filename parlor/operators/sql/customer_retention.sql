@@ -1,4 +1,4 @@
--- New customers created in 2024; served customers of AA visits in 2024 and those seen before it.
+-- New customers created in 2024; served customers of active visits in 2024 and those seen before it.
 WITH per_customer AS (
   SELECT p.customer_id,
          min(a.appointment_date) AS first_visit,

@@ -1,4 +1,4 @@
--- Planned minutes of AL lines of visits in 2024 against actual minutes of timed AA visits.
+-- Planned minutes of active lines of visits in 2024 against actual minutes of timed active visits.
 WITH v AS (
   SELECT * FROM appointments WHERE appointment_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
 ), planned AS (

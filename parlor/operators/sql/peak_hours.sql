@@ -1,4 +1,4 @@
--- AA visits of 2024 per UTC hour of start_at.
+-- active visits of 2024 per UTC hour of start_at.
 SELECT CAST(extract(hour FROM (start_at AT TIME ZONE 'UTC')) AS INTEGER) AS hour,
        count(*) AS appointment_count,
        CAST(sum(grand_total) AS DECIMAL(18,2)) AS revenue

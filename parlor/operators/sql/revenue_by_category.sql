@@ -1,4 +1,4 @@
--- AL lines of AA visits in 2024 per category snapshot.
+-- active lines of active visits in 2024 per category snapshot.
 SELECT coalesce(l.category_snapshot, 'Uncategorized') AS category,
        count(*) AS service_count,
        CAST(sum(l.price_snapshot) AS DECIMAL(18,2)) AS revenue,

@@ -1,4 +1,4 @@
--- Per visit date in 2024: AA revenue and visit count.
+-- Per visit date in 2024: active-visit revenue and visit count.
 SELECT appointment_date AS date,
        CAST(sum(grand_total) AS DECIMAL(18,2)) AS revenue,
        count(*) AS appointment_count

@@ -1,4 +1,4 @@
--- Visit count and AA money totals of visits dated in 2024.
+-- Visit count and active-visit money totals of visits dated in 2024.
 WITH v AS (
   SELECT *, coalesce(status, '') NOT IN ('CANCELED', 'NO_SHOW') AS aa
   FROM appointments

@@ -1,4 +1,4 @@
--- AL lines per participant of AA visits in 2024; participants without lines count.
+-- active lines per participant of active visits in 2024; participants without lines count.
 WITH p AS (
   SELECT p.id FROM appointment_participants p JOIN appointments a ON a.id = p.appointment_id
   WHERE a.appointment_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'

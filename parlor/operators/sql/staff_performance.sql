@@ -1,4 +1,4 @@
--- Staffed AL lines of AA visits in 2024 per technician id and display name.
+-- Staffed active lines of active visits in 2024 per technician id and display name.
 WITH l AS (
   SELECT l.*, coalesce(l.assigned_staff_name, concat_ws(' ', s.first_name, s.last_name), '') AS staff_name,
          c.line_commission

@@ -1,4 +1,4 @@
--- The 10 customers or guest names credited the most AA visit revenue in 2024.
+-- The 10 customers or guest names credited the most active-visit visit revenue in 2024.
 WITH g AS (
   SELECT coalesce(p.customer_id, 'GUEST') AS customer_id, p.customer_name_snapshot AS customer_name,
          count(DISTINCT p.appointment_id) AS visits,

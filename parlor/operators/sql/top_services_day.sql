@@ -1,4 +1,4 @@
--- The 10 services with the highest AL revenue on 2024-12-14.
+-- The 10 services with the highest active-line revenue on 2024-12-14.
 WITH g AS (
   SELECT l.service_id, l.service_name_snapshot AS service_name,
          coalesce(l.category_snapshot, 'Uncategorized') AS category,

@@ -1,4 +1,4 @@
--- The 10 technicians with the highest AL revenue on 2024-12-14.
+-- The 10 technicians with the highest active-line revenue on 2024-12-14.
 WITH g AS (
   SELECT l.assigned_staff_id AS staff_id,
          coalesce(l.assigned_staff_name, concat_ws(' ', s.first_name, s.last_name), '') AS staff_name,

@@ -1,4 +1,4 @@
--- Upsold AL lines of AA visits in 2024.
+-- Upsold active lines of active visits in 2024.
 SELECT count(*) AS upsell_count,
        CAST(coalesce(sum(l.price_snapshot), 0) AS DECIMAL(18,2)) AS upsell_revenue
 FROM appointment_services l JOIN appointments a ON a.id = l.appointment_id

@@ -1,4 +1,4 @@
--- Revenue of AA visits in 2024 having a VIP participant, each visit once.
+-- Revenue of active visits in 2024 having a VIP participant, each visit once.
 SELECT CAST(coalesce(sum(grand_total), 0) AS DECIMAL(18,2)) AS vip_revenue
 FROM appointments a
 WHERE appointment_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'

@@ -38,7 +38,7 @@ def _qty(c: Column) -> Column:
 
 
 def ingest_supplies(t: Tables) -> Applied:
-    """M12: create supplies; name then unit are required; amounts default to 0."""
+    """Create supplies; name then unit are required; amounts default to 0."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "create_supply"), _BODY)
     reason = Q.first_failure((~Q.given("name"), "MISSING_NAME"), (~Q.given("unit"), "MISSING_UNIT"))
     cmds = cmds.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
@@ -73,7 +73,7 @@ def supplies_table(t: Tables) -> DataFrame:
 
 
 def patch_supplies(t: Tables, supplies: DataFrame | None = None) -> Applied:
-    """M13: present non-null fields overwrite, in request order; nothing can be cleared."""
+    """Present non-null fields overwrite, in request order; nothing can be cleared."""
     supplies = supplies if supplies is not None else supplies_table(t)
     cmds = Q.body_fields(Q.commands(t.api_requests, "patch_supply"), _BODY)
     known = supplies.select(F.col("id").alias("k_id"))
@@ -104,14 +104,14 @@ def current_supplies(t: Tables) -> DataFrame:
 
 
 def list_supplies(t: Tables) -> DataFrame:
-    """M14: active supplies by name."""
+    """Active supplies by name."""
     s = current_supplies(t).filter(R.is_true("is_active"))
     return (s.select(F.col("id").alias("supply_id"), *SUPPLY_COLUMNS[1:])
             .orderBy("name", "supply_id"))
 
 
 def upsert_service_supplies(t: Tables, supplies: DataFrame | None = None) -> Applied:
-    """M15: upsert the bill of materials on (service, supply); the last request's values win."""
+    """Upsert the bill of materials on (service, supply); the last request's values win."""
     supplies = supplies if supplies is not None else supplies_table(t)
     body = {"serviceId": Q.TEXT, "supplyId": Q.TEXT, "qtyPerService": Q.NUM, "wastePct": Q.NUM,
             "note": Q.TEXT}
@@ -146,7 +146,7 @@ def bill_of_materials(t: Tables) -> DataFrame:
 
 
 def supply_usage(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """U1: per supply, completed-line count x quantity x (1 + waste), exact."""
+    """Per supply, completed-line count x quantity x (1 + waste), exact."""
     completed = (t.appointments.filter(R.date_in("appointment_date", lo, hi)
                                        & (F.col("status") == "COMPLETED"))
                  .select(F.col("id").alias("v_id")))
@@ -161,7 +161,7 @@ def supply_usage(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
 
 
 def supply_forecast(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """U2: every active supply with estimated use, cost, low-stock flag and days of stock left."""
+    """Every active supply with estimated use, cost, low-stock flag and days of stock left."""
     days = max((hi - lo).days + 1, 1)
     s = current_supplies(t).filter(R.is_true("is_active"))
     f = s.join(supply_usage(t, lo, hi), s["id"] == F.col("supply_id"), "left")
@@ -180,7 +180,7 @@ def supply_forecast(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
 
 
 def top_consumed_supplies(t: Tables, lo: dt.date, hi: dt.date, k: int = 10) -> DataFrame:
-    """U3: active supplies with a usage row, by usage cost then quantity."""
+    """Active supplies with a usage row, by usage cost then quantity."""
     s = current_supplies(t).filter(R.is_true("is_active"))
     f = s.join(supply_usage(t, lo, hi), s["id"] == F.col("supply_id"), "inner")
     f = f.withColumn("usage_cost", F.round(F.col("used_qty") * F.col("cost_per_unit"), 2).cast(R.SUM))

@@ -48,7 +48,7 @@ def check_file_schema(spark: SparkSession, path: str, declared: T.StructType) ->
 
 
 def read_table(spark: SparkSession, location: str, name: str, *, check: bool = False) -> DataFrame:
-    """Read one table with its declared schema (T1)."""
+    """Read one table with its declared schema."""
     declared = schemas.EXPORTED.get(name) or schemas.DERIVED[name]
     path = os.path.join(location, f"{name}.parquet")
     if check:
