@@ -73,7 +73,9 @@ COMPOSED = {"owner_summary": owner_summary, "dashboard_summary": dashboard_summa
             "patch_supplies": lambda: _compose("patch_supplies"),
             "list_supplies": lambda: _compose("list_supplies"),
             "top_consumed_supplies": lambda: _compose("top_consumed_supplies"),
-            "supply_forecast": lambda: _compose("supply_forecast")}
+            "supply_forecast": lambda: _compose("supply_forecast"),
+            "ingest_booking_lines": lambda: load("ingest_booking_lines").replace(
+                "{validate_bookings}", _body("validate_bookings"))}
 
 
 def statement(name: str) -> str:
