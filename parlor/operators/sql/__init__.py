@@ -62,6 +62,10 @@ def dashboard_summary() -> str:
     )
 
 
+def _booking_lines() -> str:
+    return load("ingest_booking_lines").replace("{validate_bookings}", _body("validate_bookings"))
+
+
 def generate_payroll() -> str:
     """Payroll runs over exported commissions plus those the request log accrues."""
     accrued = load("accrue_commissions").split("\n", 1)[1]
@@ -74,8 +78,11 @@ COMPOSED = {"owner_summary": owner_summary, "dashboard_summary": dashboard_summa
             "list_supplies": lambda: _compose("list_supplies"),
             "top_consumed_supplies": lambda: _compose("top_consumed_supplies"),
             "supply_forecast": lambda: _compose("supply_forecast"),
-            "ingest_booking_lines": lambda: load("ingest_booking_lines").replace(
-                "{validate_bookings}", _body("validate_bookings"))}
+            "ingest_booking_lines": lambda: _booking_lines(),
+            "ingest_bookings": lambda: load("ingest_bookings").replace(
+                "{validate_bookings}", _body("validate_bookings")).replace(
+                "{ingest_booking_lines}", "\n".join(
+                    line for line in _booking_lines().splitlines() if not line.startswith("--")))}
 
 
 def statement(name: str) -> str:
