@@ -66,13 +66,23 @@ def _booking_lines() -> str:
     return load("ingest_booking_lines").replace("{validate_bookings}", _body("validate_bookings"))
 
 
+def _payroll(name: str) -> str:
+    accrued = load("accrue_commissions").split("\n", 1)[1]
+    ctes = _body("_payroll_ctes").replace("{accrued}", accrued)
+    return load(name).replace("{payroll}", ctes)
+
+
 def generate_payroll() -> str:
     """Payroll runs over exported commissions plus those the request log accrues."""
     accrued = load("accrue_commissions").split("\n", 1)[1]
     return load("generate_payroll").replace("{accrued}", accrued)
 
 
-COMPOSED = {"owner_summary": owner_summary, "dashboard_summary": dashboard_summary,
+PAYROLL_QUERIES = ("adjust_payroll", "mark_payslips_paid", "mark_periods_paid", "lock_payroll",
+                   "payroll_summary", "payroll_register")
+
+COMPOSED = {**{n: (lambda n=n: _payroll(n)) for n in PAYROLL_QUERIES},
+            "owner_summary": owner_summary, "dashboard_summary": dashboard_summary,
             "generate_payroll": generate_payroll,
             "patch_supplies": lambda: _compose("patch_supplies"),
             "list_supplies": lambda: _compose("list_supplies"),
