@@ -66,10 +66,13 @@ def _booking_lines() -> str:
     return load("ingest_booking_lines").replace("{validate_bookings}", _body("validate_bookings"))
 
 
+def _accrued() -> str:
+    return load("accrue_commissions").split("\n", 1)[1]
+
+
 def _payroll(name: str) -> str:
-    accrued = load("accrue_commissions").split("\n", 1)[1]
-    ctes = _body("_payroll_ctes").replace("{accrued}", accrued)
-    return load(name).replace("{payroll}", ctes)
+    ctes = _body("_payroll_ctes").replace("{accrued}", _accrued())
+    return load(name).replace("{payroll}", ctes).replace("{accrued}", _accrued())
 
 
 def generate_payroll() -> str:
@@ -79,10 +82,12 @@ def generate_payroll() -> str:
 
 
 PAYROLL_QUERIES = ("adjust_payroll", "mark_payslips_paid", "mark_periods_paid", "lock_payroll",
-                   "payroll_summary", "payroll_register")
+                   "payroll_summary", "payroll_register", "generate_payroll_lines")
 
 COMPOSED = {**{n: (lambda n=n: _payroll(n)) for n in PAYROLL_QUERIES},
             "owner_summary": owner_summary, "dashboard_summary": dashboard_summary,
+            "commissions_by_appointment": lambda: load("commissions_by_appointment").replace(
+                "{accrued}", _accrued()),
             "generate_payroll": generate_payroll,
             "patch_supplies": lambda: _compose("patch_supplies"),
             "list_supplies": lambda: _compose("list_supplies"),
