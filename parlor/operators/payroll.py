@@ -306,10 +306,14 @@ def payroll_register(t: Tables) -> DataFrame:
 
 
 def payslips(t: Tables) -> DataFrame:
-    """Each payslip as one document with period dates and its commission lines."""
+    """Each payslip as one document with period dates and its commission lines.
+
+    Lines are ordered by service name (unnamed ones last), then line id.
+    """
     s = payroll_state(t)
     lines = s.claims.groupBy(F.col("period_id").alias("l_period"), F.col("staff_id").alias("l_staff")).agg(
         F.array_sort(F.collect_list(F.struct(
+            F.col("service_name_snapshot").isNull().alias("unnamed"),
             F.col("service_name_snapshot").alias("service_name"),
             F.col("appointment_service_id").alias("appointment_service_id"),
             F.col("appointment_id").alias("appointment_id"),

@@ -82,7 +82,7 @@ def generate_payroll() -> str:
 
 
 PAYROLL_QUERIES = ("adjust_payroll", "mark_payslips_paid", "mark_periods_paid", "lock_payroll",
-                   "payroll_summary", "payroll_register", "generate_payroll_lines")
+                   "payroll_summary", "payroll_register", "generate_payroll_lines", "payslips")
 
 COMPOSED = {**{n: (lambda n=n: _payroll(n)) for n in PAYROLL_QUERIES},
             "owner_summary": owner_summary, "dashboard_summary": dashboard_summary,
