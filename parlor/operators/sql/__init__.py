@@ -107,3 +107,34 @@ def statement(name: str) -> str:
 
 def all_statements() -> dict[str, str]:
     return {n: statement(n) for n in sorted(set(names()) | set(COMPOSED))}
+
+
+def audit_constraints() -> str:
+    """Rows breaking the declared rules, as one UNION of plain checks per rule."""
+    from parlor.operators.maintenance import FOREIGN_KEYS, UNIQUE
+    from parlor.sources.schemas import EXPORTED, NOT_NULL
+
+    def row_id(table: str) -> str:
+        return "CAST(request_id AS VARCHAR)" if table == "api_requests" else "id"
+
+    parts = []
+    for table in EXPORTED:
+        if table != "api_requests":
+            parts.append(f"SELECT '{table}' AS table_name, 'PRIMARY_KEY' AS rule, id AS row_id "
+                         f"FROM {table} GROUP BY id HAVING count(*) > 1")
+        for column in NOT_NULL[table]:
+            parts.append(f"SELECT '{table}', 'NOT_NULL:{column}', {row_id(table)} FROM {table} "
+                         f"WHERE {column} IS NULL")
+    for table, column in UNIQUE:
+        parts.append(f"SELECT '{table}', 'UNIQUE:{column}', id FROM {table} WHERE {column} IN "
+                     f"(SELECT {column} FROM {table} GROUP BY {column} HAVING count(*) > 1)")
+    for table, column, ref in FOREIGN_KEYS:
+        parts.append(f"SELECT '{table}', 'FOREIGN_KEY:{column}', id FROM {table} t "
+                     f"WHERE t.{column} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {ref} r WHERE r.id = t.{column})")
+    parts.append("SELECT 'payroll_periods', 'CHECK:end_date', id FROM payroll_periods "
+                 "WHERE end_date < start_date")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+COMPOSED["audit_constraints"] = audit_constraints

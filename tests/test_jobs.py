@@ -455,3 +455,30 @@ def test_bill_of_materials_upsert_keeps_first_creation(spark):
     r = out.result.collect()[0]
     assert (r.qty_per_service, r.waste_pct, r.note) == (Decimal("0.0000"), Decimal("0.1000"), None)
     assert r.created_at.replace(tzinfo=None) == dt.datetime(2025, 1, 20, 8) and r.updated_at.hour == 9
+
+
+def test_audit_agrees_with_reference_sql_on_broken_rows(spark, tmp_path):
+    from parlor.operators import sql
+    from parlor.operators.maintenance import audit_constraints
+    from tests.builders import write_tables
+    from tests.compare import assert_same
+    t = tables(spark,
+               staff=[{"id": "s1", "phone_digits": "5550001111"}, {"id": "s2", "phone_digits": "5550001111"}],
+               appointments=[visit("v"), visit("v")],
+               appointment_services=[line("l1", "v", 5, service_id="ghost", assigned_staff_id="s1"),
+                                     line("l2", "v", 5, service_name_snapshot=None)],
+               payroll_periods=[{"id": "p", "start_date": dt.date(2025, 2, 1), "end_date": dt.date(2025, 1, 1)}])
+    folder = write_tables(spark, str(tmp_path / "broken"), t)
+    from parlor.sources.tables import Tables
+    assert_same(audit_constraints(Tables(spark, folder)), duck_folder(folder), sql.statement("audit_constraints"))
+
+
+def duck_folder(folder):
+    import duckdb
+    import os
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+    return con
