@@ -138,3 +138,7 @@ def audit_constraints() -> str:
 
 
 COMPOSED["audit_constraints"] = audit_constraints
+
+# Streams end with their batch twin's rows, so they share its statement.
+COMPOSED["stream_appointment_state"] = lambda: load("apply_lifecycle_events")
+COMPOSED["stream_commissions"] = lambda: load("accrue_commissions")
