@@ -86,13 +86,29 @@ def cents(c: str | Column) -> Column:
     return (col(c) * F.lit(100)).cast("long")
 
 
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
 def day_start(d: dt.date) -> Column:
-    """Start of a calendar day as a timestamp in the session time zone."""
-    return F.to_timestamp(F.lit(d.isoformat()))
+    """Start of a UTC calendar day as a timestamp, whatever the session time zone."""
+    epoch_days = (d - dt.date(1970, 1, 1)).days
+    return F.timestamp_micros(F.lit(epoch_days * MICROS_PER_DAY))
+
+
+def utc_date(c: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(c: str | Column) -> Column:
+    """UTC hour (0-23) of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(col(c))
+    return F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
 def ts_on_dates(c: str | Column, lo: dt.date, hi: dt.date) -> Column:
-    """The timestamp's calendar date lies in lo..hi (inclusive).
+    """The timestamp's UTC calendar date lies in lo..hi (inclusive).
 
     Written as a half-open timestamp range so that Parquet can skip row groups.
     """

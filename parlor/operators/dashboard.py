@@ -60,7 +60,7 @@ def _day_metric_measures() -> list[Column]:
         R.count_if(F.col("payment_status") == "UNPAID").alias("unpaid_count"),
         R.count_if(F.col("payment_status") == "PARTIAL").alias("partial_count"),
         R.count_if((F.col("status") == "CANCELED")
-                   & (F.to_date("updated_at") == F.col("appointment_date")))
+                   & (R.utc_date("updated_at") == F.col("appointment_date")))
         .alias("same_day_cancellation_count"),
     ]
 
@@ -230,15 +230,15 @@ def dashboard_series(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
         F.sum(F.when(R.is_true("is_upsell"), F.col("price_snapshot"))).alias("upsell_revenue"))
 
     sold = (t.gift_cards.filter(R.ts_on_dates("created_at", lo, hi))
-            .groupBy(F.to_date("created_at").alias("date"))
+            .groupBy(R.utc_date("created_at").alias("date"))
             .agg(F.sum("initial_balance").alias("sold")))
     redeemed = (t.gift_card_transactions
                 .filter(R.ts_on_dates("created_at", lo, hi)
                         & (F.upper("transaction_type") == "REDEEM"))
-                .groupBy(F.to_date("created_at").alias("date"))
+                .groupBy(R.utc_date("created_at").alias("date"))
                 .agg(F.sum("amount").alias("redeemed")))
     reassigned = (t.appointment_services.filter(R.ts_on_dates("overridden_at", lo, hi))
-                  .groupBy(F.to_date("overridden_at").alias("date"))
+                  .groupBy(R.utc_date("overridden_at").alias("date"))
                   .agg(F.count(F.lit(1)).alias("reassigned_lines")))
 
     constants = (active_customer_count(t).crossJoin(_technician_count(t))

@@ -297,7 +297,7 @@ def payment_methods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
 def peak_hours(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     """active visits and revenue per hour of start_at."""
     return (visits_in(t, lo, hi).filter(R.active_visit("status"))
-            .groupBy(F.hour("start_at").alias("hour"))
+            .groupBy(R.utc_hour("start_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("appointment_count"),
                  R.money_sum("grand_total").alias("revenue"))
             .orderBy("hour"))

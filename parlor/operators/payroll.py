@@ -113,7 +113,7 @@ def payroll_state(t: Tables) -> PayrollState:
     days = runs.select("period_id", "run_order",
                        F.explode(F.sequence("start_date", "end_date")).alias("day"))
     comm = all_commissions(t).filter(F.col("payroll_period_id").isNull())
-    claims = (comm.join(days, F.to_date("created_at") == F.col("day"), "inner")
+    claims = (comm.join(days, R.utc_date("created_at") == F.col("day"), "inner")
               .groupBy("appointment_service_id")
               .agg(F.min_by(F.struct("period_id", "run_order"), "run_order").alias("run"),
                    F.first(F.struct("appointment_id", "staff_id", "service_name_snapshot",

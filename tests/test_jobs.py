@@ -482,3 +482,19 @@ def duck_folder(folder):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
     return con
+
+
+def test_days_and_hours_are_utc_whatever_the_session_zone(spark, small_dir):
+    from parlor.plans import jobs
+    names = ("peak_hours", "payment_methods", "owner_summary", "gift_card_day", "day_metrics", "generate_payroll")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = {n: sorted(map(repr, getattr(jobs, n)(spark, small_dir).collect())) for n in names}
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = {n: sorted(map(repr, getattr(jobs, n)(spark, small_dir).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {n: len(v) for n, v in utc.items()} == {n: len(v) for n, v in other.items()}
+    for n in ("peak_hours", "payment_methods", "day_metrics"):
+        assert utc[n] == other[n], n
