@@ -33,3 +33,13 @@ def test_visit_date_filter_is_pushed_to_the_scan(spark, small_dir):
 def test_payment_day_filter_is_pushed_as_a_timestamp_range(spark, small_dir):
     text = plan(jobs.payment_totals(spark, small_dir))
     assert "GreaterThanOrEqual(paid_at" in text and "LessThan(paid_at" in text
+
+
+def test_search_pairs_terms_and_customers_by_equality(spark, small_dir):
+    text = plan(jobs.search_customers(spark, small_dir))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_payroll_claims_join_periods_on_days(spark, small_dir):
+    text = plan(jobs.generate_payroll(spark, small_dir))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
