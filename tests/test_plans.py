@@ -43,3 +43,9 @@ def test_search_pairs_terms_and_customers_by_equality(spark, small_dir):
 def test_payroll_claims_join_periods_on_days(spark, small_dir):
     text = plan(jobs.generate_payroll(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_line_scan_reads_only_the_columns_it_needs(spark, small_dir):
+    text = plan(jobs.revenue_by_category(spark, small_dir))
+    line_scans = [ln for ln in text.splitlines() if "appointment_services" in ln and "ReadSchema" in ln]
+    assert line_scans and all("notes" not in ln and "override_reason" not in ln for ln in line_scans)
