@@ -629,6 +629,23 @@ def lifecycle_result(t: Tables, state: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- documents
 
+def _before(a: Column, b: Column) -> Column:
+    """-1, 1 or 0 comparing two values, nulls last."""
+    return (F.when(a.isNull() & b.isNull(), 0).when(a.isNull(), 1).when(b.isNull(), -1)
+            .when(a < b, -1).when(a > b, 1).otherwise(0))
+
+
+def _sorted_participants(arr: Column) -> Column:
+    """Participants by position (missing positions last), then creation time and id."""
+    def cmp(x: Column, y: Column) -> Column:
+        by_pos = _before(x["position_no"], y["position_no"])
+        by_created = _before(x["created_at"], y["created_at"])
+        return (F.when(by_pos != 0, by_pos).when(by_created != 0, by_created)
+                .otherwise(_before(x["id"], y["id"])))
+    return F.array_sort(arr, cmp)
+
+
+
 def appointment_documents(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Each visit as one nested document.
 
@@ -652,7 +669,7 @@ def appointment_documents(t: Tables, keys: DataFrame | None = None) -> DataFrame
     parts = (t.appointment_participants
              .join(per_participant, F.col("id") == F.col("lp_id"), "left")
              .groupBy(F.col("appointment_id").alias("pa_id")).agg(
-                 F.array_sort(F.collect_list(F.struct(
+                 _sorted_participants(F.collect_list(F.struct(
                      F.col("position_no"), F.col("created_at"), F.col("id"), F.col("customer_id"),
                      F.col("customer_name_snapshot"), F.col("customer_phone_snapshot"),
                      F.col("is_vip_snapshot"),

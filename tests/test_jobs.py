@@ -498,3 +498,21 @@ def test_days_and_hours_are_utc_whatever_the_session_zone(spark, small_dir):
     assert {n: len(v) for n, v in utc.items()} == {n: len(v) for n, v in other.items()}
     for n in ("peak_hours", "payment_methods", "day_metrics"):
         assert utc[n] == other[n], n
+
+
+def test_visit_documents_order_participants_and_lines(spark):
+    parts = [{"id": "p2", "appointment_id": "v", "customer_name_snapshot": "B", "position_no": 2,
+              "created_at": ts("2024-01-01T00:00:00")},
+             {"id": "p0", "appointment_id": "v", "customer_name_snapshot": "N", "position_no": None,
+              "created_at": ts("2024-01-01T00:00:00")},
+             {"id": "p1", "appointment_id": "v", "customer_name_snapshot": "A", "position_no": 1,
+              "created_at": ts("2024-01-02T00:00:00")}]
+    lines = [line("b", "v", 1, appointment_participant_id="p1", sequence_no=2, parallel_group=1),
+             line("a", "v", 1, appointment_participant_id="p1", sequence_no=1, parallel_group=1, status="CANCELED"),
+             line("x", "v", 1, appointment_participant_id=None)]
+    t = tables(spark, appointments=[visit("v"), visit("w")], appointment_participants=parts,
+               appointment_services=lines)
+    docs = {r.appointment_id: r for r in B.appointment_documents(t).collect()}
+    assert [p.id for p in docs["v"].participants] == ["p1", "p2", "p0"]
+    assert [s.id for s in docs["v"].participants[0].services] == ["a", "b"]
+    assert docs["w"].participants == []
