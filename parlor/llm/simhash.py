@@ -106,12 +106,12 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
     even, odd = _flips(max_bits)
-    emitted = prints.select("fingerprint", F.explode(
-        F.when(F.bit_count("fingerprint") % 2 == 0, F.lit(even)).otherwise(F.lit(odd))).alias("mask"))
     # The distinct fingerprints are counted, so that a task holds about ROWS_PER_TASK values at any size.
-    tasks = math.ceil((prints.count() + 1) * (len(even) + len(odd)) / 2 / ROWS_PER_TASK)
-    own = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (emitted.repartition(max(tasks, own), F.col("fingerprint").bitwiseXOR(F.col("mask")))
+    needed = math.ceil((prints.count() + 1) * (len(even) + len(odd)) / 2 / ROWS_PER_TASK)
+    tasks = max(needed, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    emitted = prints.select("fingerprint").repartition(tasks).select("fingerprint", F.explode(
+        F.when(F.bit_count("fingerprint") % 2 == 0, F.lit(even)).otherwise(F.lit(odd))).alias("mask"))
+    return (emitted.repartition(tasks, F.col("fingerprint").bitwiseXOR(F.col("mask")))
             .mapInArrow(_meet(max_bits // 2), "a long, b long"))
 
 
