@@ -30,7 +30,7 @@ def new_file(folder: str, ending: str) -> tuple[str, fs.FileSystem, str]:
 
 def save_array(folder: str, values: np.ndarray) -> str:
     uri, store, path = new_file(folder, f".{values.dtype.name}")
-    with store.open_output_stream(path) as out:
+    with store.open_output_stream(path, compression=None) as out:
         out.write(np.ascontiguousarray(values).data)
     return uri
 
@@ -49,7 +49,7 @@ def mapped_array(uri: str) -> np.ndarray:
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(path, kind, "r")
     copy = tempfile.TemporaryFile()
-    with store.open_input_stream(path) as source:
+    with store.open_input_stream(path, compression=None) as source:
         while part := source.read(1 << 24):
             copy.write(part)
     copy.flush()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlor.llm import bpe, lines, mixing, quality, simhash
+from parlor.llm import bpe, lines, merkle, mixing, passages, quality, simhash, warc
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -55,3 +55,20 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     planned = mixing.plan(_documents(spark, location))
     return planned.select("doc_id", "size", "source_size", "target",
                           (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every page, as read back from archives."""
+    index = warc.write_archives(spark.read.parquet(f"{location}/pages.parquet"))
+    return warc.read_records(index).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    return merkle.compare_with_next(_documents(spark, location))
+
+
+def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """(doc_id, n_words, n_removed, kept_sha256) after cutting passages of 50 words and more that recur."""
+    left = passages.remove_repeated_passages(_documents(spark, location))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
