@@ -27,65 +27,18 @@ from pyspark.sql import functions as F
 from parlor.functions.steps import fresh_folder, written
 from parlor.llm.columns import text_key
 from parlor.llm.files import mapped_array, save_array
+from parlor.llm.hashing import Words
 
 WINDOW = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 ANCHOR = WINDOW - PERIOD + 1
 
-BASE = 0x9E3779B97F4A7C15
-BYTE_CODES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
-WORDS_AT_ONCE = 1 << 17
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, size: int) -> np.ndarray:
-    """1, base, base squared and so on, modulo 2 to the 64."""
-    if len(_powers.get(base, ())) < size:
-        factors = np.full(max(size, 1 << 16), base, np.uint64)
-        factors[0] = 1
-        _powers[base] = np.cumprod(factors)
-    return _powers[base]
-
-
-def run_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges from `starts` to `ends`, equal for equal bytes wherever they lie."""
-    if not len(starts):
-        return np.empty(0, np.int64)
-    codes = BYTE_CODES[np.frombuffer(text, np.uint8)]
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _power_table(BASE, len(codes))[:len(codes)], out=sums[1:])
-    found = (sums[ends] - sums[starts]) * _power_table(pow(BASE, -1, 2**64), len(codes))[starts]
-    return (found ^ found >> np.uint64(32)).view(np.int64)
-
-
-class Words:
-    """The words of a text, joined by single spaces, with the hashes of runs of words."""
-
-    def __init__(self, text: bytes | None):
-        self.text = b" ".join((text or b"").split())
-        gaps = np.flatnonzero(np.frombuffer(self.text, np.uint8) == 32)
-        self.starts = np.r_[0, gaps + 1] if self.text else np.empty(0, np.int64)
-        self.ends = np.r_[gaps, len(self.text)] if self.text else self.starts
-
-    def __len__(self) -> int:
-        return len(self.starts)
-
-    def runs(self, at: np.ndarray, length: int) -> np.ndarray:
-        """Hashes of the runs of `length` words that begin at the sorted word numbers `at`."""
-        found = []
-        for low in range(0, len(self), WORDS_AT_ONCE):  # bounds the memory that a very long text takes
-            part = at[np.searchsorted(at, low):np.searchsorted(at, low + WORDS_AT_ONCE)]
-            if len(part):
-                first, last = self.starts[part[0]], self.ends[part[-1] + length - 1]
-                found.append(run_hashes(self.text[first:last], self.starts[part] - first,
-                                        self.ends[part + length - 1] - first))
-        return np.concatenate(found) if found else np.empty(0, np.int64)
-
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        at = np.arange(len(self) - ANCHOR + 1 if len(self) >= WINDOW else 0)
-        at = at[np.isin(at % PERIOD, COVER)]
-        return at, self.runs(at, ANCHOR)
+def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers and hashes of a text's anchors; a text without a whole window has none."""
+    at = np.arange(len(words) - ANCHOR + 1 if len(words) >= WINDOW else 0)
+    at = at[np.isin(at % PERIOD, COVER)]
+    return at, words.runs(at, ANCHOR)
 
 
 def _lists(parts: list[np.ndarray], values) -> pa.ListArray:
@@ -95,7 +48,7 @@ def _lists(parts: list[np.ndarray], values) -> pa.ListArray:
 def anchors(text: Column) -> Column:
     """The distinct anchor hashes of a text."""
     def of_texts(texts: pa.Array) -> pa.Array:
-        parts = [np.unique(Words(x.as_py()).anchors()[1]) for x in texts.cast(pa.binary())]
+        parts = [np.unique(_anchors(Words(x.as_py()))[1]) for x in texts.cast(pa.binary())]
         return _lists(parts, pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
 
     return F.arrow_udf(of_texts, "array<long>")(text)
@@ -136,7 +89,7 @@ def windows_around(text: Column, shared: HashSet) -> Column:
     """(at, run) of every `WINDOW`-word run that holds a shared anchor."""
     def of_text(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         words = Words(text)
-        at, hashes = words.anchors()
+        at, hashes = _anchors(words)
         reach = np.zeros(len(words) + 1, np.int64)
         hit = at[shared.holds(hashes)]
         np.add.at(reach, np.maximum(hit - (PERIOD - 1), 0), 1)

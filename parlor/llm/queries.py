@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlor.llm import bpe, lines, merkle, mixing, passages, quality, simhash, warc
+from parlor.llm import bpe, language_model, lines, merkle, mixing, passages, pii, quality, simhash, warc
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -72,3 +72,17 @@ def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_sha256) after cutting passages of 50 words and more that recur."""
     left = passages.remove_repeated_passages(_documents(spark, location))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) with spans written as `kind:start:end`."""
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = pii.report(_documents(spark, location))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    return language_model.score_held_out(_documents(spark, location))
