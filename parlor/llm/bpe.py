@@ -16,9 +16,7 @@ from __future__ import annotations
 import base64
 import struct
 from array import array
-from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters that stand for the bytes 0 to 255 inside the model.
 BYTE_CHARACTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -94,27 +92,31 @@ class Codec:
         return regex.compile(self.pattern).findall
 
     @cached_property
-    def _known(self) -> dict[str, list[int]]:
+    def _known(self) -> dict[str, bytes]:
+        """Ids of pieces met before, as packed 32-bit integers, which join without touching each id."""
         return {}
 
-    def ids(self, text: str) -> Iterator[int]:
+    def packed_ids(self, text: str) -> bytes:
         pieces, known = self._split(text), self._known
-        new = list(set(pieces).difference(known))
-        if new:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-                new = list(set(pieces))
-            known.update(zip(new, self._model.encode([_mapped(piece.encode()) for piece in new], num_threads=1)))
-        return chain.from_iterable(map(known.__getitem__, pieces))
+        try:
+            return b"".join(map(known.__getitem__, pieces))
+        except KeyError:
+            new = set(pieces).difference(known)
+        if len(known) + len(new) > CACHED_PIECES:
+            known.clear()
+            new = set(pieces)
+        new = list(new)
+        encoded = self._model.encode([_mapped(piece.encode()) for piece in new], num_threads=1)
+        known.update(zip(new, [array("i", ids).tobytes() for ids in encoded]))
+        return b"".join(map(known.__getitem__, pieces))
 
     def encode(self, text: Column) -> Column:
         """The ids of a text as an array of integers."""
         def of_texts(texts: pa.Array) -> pa.Array:
-            flat, ends = array("i"), [0]
-            for value in texts:
-                flat.extend(self.ids(value.as_py() or ""))
-                ends.append(len(flat))
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+            parts = [self.packed_ids(value.as_py() or "") for value in texts]
+            ends = np.cumsum([0, *map(len, parts)]) // 4
+            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(parts))])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
         return F.arrow_udf(of_texts, "array<int>")(text)
 

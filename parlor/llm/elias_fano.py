@@ -15,6 +15,11 @@ import numpy as np
 from parlor.llm.files import mapped_array, save_array
 
 U = np.uint64
+LOW_BITS = {1: 8, 2: 16, 4: 32, 8: 56}  # by the bytes that hold them
+
+
+def _low(offsets: np.ndarray, width: int) -> np.ndarray:
+    return (offsets & U((1 << LOW_BITS[width]) - 1)).astype(f"u{width}")
 
 
 @dataclass(frozen=True)
@@ -30,14 +35,15 @@ class EliasFano:
         """From sorted, distinct int64 values, at least one."""
         offsets = values.view(U) - U(values[0:1].view(U)[0])
         reach = int(offsets[-1])
-        size = {bits: len(values) * bits + 1.5 * (len(values) + (reach >> bits)) for bits in (8, 16, 32)}
-        bits = min(size, key=size.get)
+        size = {width: 8 * width * len(values) + 1.5 * (len(values) + (reach >> bits)) for width, bits in LOW_BITS.items()}
+        width = min(size, key=size.get)
+        bits = LOW_BITS[width]
         high = (offsets >> U(bits)).astype(np.int64)
         ones = np.zeros((int(high[-1]) + len(values)) // 64 * 64 + 64, np.uint8)
         ones[high + np.arange(len(values))] = 1
         unary = np.packbits(ones, bitorder="little").view(U)
         zeros = np.cumsum(64 - np.bitwise_count(unary), dtype=np.int64)
-        return cls(int(values[0]), len(values), offsets.astype(f"u{bits // 8}"), unary,
+        return cls(int(values[0]), len(values), _low(offsets, width), unary,
                    np.r_[0, zeros[:-1]].astype(np.uint32))
 
     def save(self, folder: str) -> list[str]:
@@ -66,9 +72,9 @@ class EliasFano:
         """Position of the first member not below each value, and whether it is the value itself."""
         below = values < self.first
         offsets = np.where(below, 0, values).view(U) - np.where(below, 0, self.first).astype(np.int64).view(U)
-        bits = self.low.itemsize * 8
+        bits = LOW_BITS[self.low.itemsize]
         high = np.minimum(offsets >> U(bits), U(2**62)).astype(np.int64)
-        low = offsets.astype(self.low.dtype)
+        low = _low(offsets, self.low.itemsize)
         start, end = self._begin(high), self._begin(high + 1)
         last = end.copy()
         while (open_ := start < end).any():

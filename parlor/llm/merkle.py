@@ -30,6 +30,7 @@ from parlor.llm.columns import text_key
 PIECES = re.compile(r"[^.!?]{1,40}[.!?]?|[.!?]").findall
 SECTION_SHARE = 4
 LEAST = -2**63
+RANGES_PER_TASK = 8
 
 
 def tree(text: str) -> list[list[list[bytes]]]:
@@ -110,7 +111,7 @@ def fingerprint(text: Column) -> Column:
 def _ranges(ids: DataFrame, parts: int) -> tuple[np.ndarray, dict[int, list[int]]]:
     """Bounds that cut the ids into ranges, and by a range's largest id the ranges whose last row it follows."""
     shares = [k / parts for k in range(1, parts)] or [0.5]
-    bounds = np.unique(np.array(ids.agg(F.percentile_approx("rank", shares)).first()[0] or [], np.int64))
+    bounds = np.unique(np.array(ids.agg(F.percentile_approx("rank", shares, 10 * parts + 10_000)).first()[0] or [], np.int64))
     range_of = _range_of(bounds, {})
     # One short row for each range.
     heads = (ids.select("rank", F.get(range_of("rank"), F.lit(0)).alias("range")).groupBy("range")
@@ -169,7 +170,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
     rank = F.coalesce(docs["doc_id"], F.lit(LEAST))
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
-    bounds, follows = _ranges(docs.select(rank.alias("rank")), parts)
+    # Several ranges to a partition even out what hashing deals to it.
+    bounds, follows = _ranges(docs.select(rank.alias("rank")), RANGES_PER_TASK * parts)
     dealt = docs.select(docs["doc_id"], docs["text"], rank.alias("rank"), text_key(docs["text"]).alias("key"),
                         F.posexplode(_range_of(bounds, follows)(rank)).alias("copy", "part"))
     ordered = (dealt.select("doc_id", "text", "part", (F.col("copy") > 0).alias("guest"), "rank", "key")

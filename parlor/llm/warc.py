@@ -30,6 +30,7 @@ from parlor.llm.files import located, new_file
 REVISIT_BYTES = 1000
 GAP = 1 << 16
 LONGEST_READ = 8 << 20
+BYTES_PER_TASK = 4 << 20
 
 INDEX = ("page_id long, url string, record_type string, refers_to long, digest string, "
          "archive string, offset long, length long")
@@ -136,5 +137,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(index: DataFrame) -> DataFrame:
     """The records that rows of an index name; a revisit has no payload but its size and digest."""
     placed = index.select("page_id", "url", "archive", "offset", "length")
-    return (placed.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # Rows of the index are short; what they make a task read decides how many tasks there are.
+    tasks = (placed.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK + 1
+    return (placed.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
             .mapInArrow(_read, RECORD))
