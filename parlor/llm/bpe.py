@@ -16,7 +16,8 @@ from __future__ import annotations
 import base64
 import struct
 from array import array
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Characters that stand for the bytes 0 to 255 inside the model.
 BYTE_CHARACTERS = {byte: chr(0x100 + byte) for byte in range(256)}
 CACHED_PIECES = 500_000
+TEXTS_AT_ONCE = 64
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -73,13 +75,13 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary; each Python worker builds its own model."""
+    """Encodes and decodes with one vocabulary; a Python worker keeps its model and known pieces between tasks."""
 
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
-        self.tokens, self.pattern = tokens, pattern
+    def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
+        self.tokens, self.pattern = tuple(tokens), pattern
 
-    def __getstate__(self) -> dict:
-        return {"tokens": self.tokens, "pattern": self.pattern}
+    def __reduce__(self) -> tuple:
+        return _kept_codec, (self.tokens, self.pattern)
 
     @cached_property
     def _model(self) -> sentencepiece.SentencePieceProcessor:
@@ -96,24 +98,24 @@ class Codec:
         """Ids of pieces met before, as packed 32-bit integers, which join without touching each id."""
         return {}
 
-    def packed_ids(self, text: str) -> bytes:
-        pieces, known = self._split(text), self._known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            new = set(pieces).difference(known)
+    def packed_ids(self, texts: list[str]) -> list[bytes]:
+        known = self._known
+        split = [self._split(text) for text in texts]
+        new = set().union(*split).difference(known)
         if len(known) + len(new) > CACHED_PIECES:
             known.clear()
-            new = set(pieces)
-        new = list(new)
-        encoded = self._model.encode([_mapped(piece.encode()) for piece in new], num_threads=1)
-        known.update(zip(new, [array("i", ids).tobytes() for ids in encoded]))
-        return b"".join(map(known.__getitem__, pieces))
+            new = set().union(*split)
+        pieces = list(new)
+        encoded = self._model.encode([_mapped(piece.encode()) for piece in pieces], num_threads=1)
+        known.update(zip(pieces, [array("i", ids).tobytes() for ids in encoded]))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
     def encode(self, text: Column) -> Column:
         """The ids of a text as an array of integers."""
         def of_texts(texts: pa.Array) -> pa.Array:
-            parts = [self.packed_ids(value.as_py() or "") for value in texts]
+            parts: list[bytes] = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                parts += self.packed_ids([text or "" for text in texts[at:at + TEXTS_AT_ONCE].to_pylist()])
             ends = np.cumsum([0, *map(len, parts)]) // 4
             ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(parts))])
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
@@ -128,3 +130,8 @@ class Codec:
                              for row in rows], pa.binary())
 
         return F.arrow_udf(of_ids, "binary")(ids)
+
+
+@lru_cache(maxsize=2)
+def _kept_codec(tokens: tuple[bytes, ...], pattern: str) -> Codec:
+    return Codec(tokens, pattern)
