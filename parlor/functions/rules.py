@@ -139,6 +139,11 @@ def blank_to_null(c: Column) -> Column:
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 
+def is_empty(c: Column) -> Column:
+    """Null or the empty text; white space is a value."""
+    return c.isNull() | (c == F.lit(""))
+
+
 def is_blank(c: Column) -> Column:
     """Null or empty after trimming white space."""
     return c.isNull() | (js_trim(c) == F.lit(""))

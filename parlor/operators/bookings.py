@@ -83,9 +83,9 @@ def booking_verdicts(t: Tables) -> DataFrame:
     b = booking_requests(t)
     z = F.lit(0)
     top = b.select("request_id", "target_id", F.array(
-        _failure(1, z, z, z, "MISSING_DATE", R.is_blank(Q.field("appointmentDate"))),
+        _failure(1, z, z, z, "MISSING_DATE", R.is_empty(Q.field("appointmentDate"))),
         _failure(2, z, z, z, "MISSING_TIMES",
-                 R.is_blank(Q.field("startAt")) | R.is_blank(Q.field("endAt"))),
+                 R.is_empty(Q.field("startAt")) | R.is_empty(Q.field("endAt"))),
         _failure(3, z, z, z, "NO_PARTICIPANTS",
                  F.coalesce(F.size(Q.field("participants")), F.lit(0)) <= 0),
         _failure(5, z, z, z, "NULL_STATUS", Q.has("status") & Q.raw("status").isNull()),
@@ -104,7 +104,7 @@ def booking_verdicts(t: Tables) -> DataFrame:
     lines = (lines.join(svc, F.col("l.serviceId") == F.col("svc_id"), "left")
              .join(staff, F.col("l.assignedStaffId") == F.col("st_id"), "left"))
     line_f = lines.select("request_id", F.array(
-        _failure(4, pi, F.lit(3), li, "MISSING_SERVICE_ID", R.is_blank(F.col("l.serviceId"))),
+        _failure(4, pi, F.lit(3), li, "MISSING_SERVICE_ID", R.is_empty(F.col("l.serviceId"))),
         _failure(6, pi, li, F.lit(1), "UNKNOWN_SERVICE", F.col("svc_id").isNull()),
         _failure(6, pi, li, F.lit(2), "UNKNOWN_STAFF",
                  F.col("l.assignedStaffId").isNotNull() & F.col("st_id").isNull()),
@@ -635,6 +635,17 @@ def _before(a: Column, b: Column) -> Column:
             .when(a < b, -1).when(a > b, 1).otherwise(0))
 
 
+def _sorted_lines(arr: Column) -> Column:
+    """Lines by sequence and parallel group (missing ones last), then creation time and id."""
+    def cmp(x: Column, y: Column) -> Column:
+        order = F.lit(0)
+        for name in ("id", "created_at", "parallel_group", "sequence_no"):
+            step = _before(x[name], y[name])
+            order = F.when(step != 0, step).otherwise(order)
+        return order
+    return F.array_sort(arr, cmp)
+
+
 def _sorted_participants(arr: Column) -> Column:
     """Participants by position (missing positions last), then creation time and id."""
     def cmp(x: Column, y: Column) -> Column:
@@ -660,7 +671,7 @@ def appointment_documents(t: Tables, keys: DataFrame | None = None) -> DataFrame
                              F.col("id") == F.col("k_id"), "left_semi")
     lines = t.appointment_services.filter(F.col("appointment_participant_id").isNotNull())
     per_participant = lines.groupBy(F.col("appointment_participant_id").alias("lp_id")).agg(
-        F.array_sort(F.collect_list(F.struct(
+        _sorted_lines(F.collect_list(F.struct(
             F.col("sequence_no"), F.col("parallel_group"), F.col("created_at"), F.col("id"),
             F.col("service_id"), F.col("service_name_snapshot"), F.col("category_snapshot"),
             F.col("duration_min_snapshot"), F.col("price_snapshot"), F.col("supply_charge_snapshot"),

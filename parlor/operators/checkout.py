@@ -5,7 +5,7 @@ ordered: a checkout is rejected when an earlier accepted one already paid its
 visit, or when a gift-card tender exceeds what earlier accepted checkouts left
 on the card; a rejected checkout changes nothing, even for its earlier
 tenders. Checkouts only interact through shared visits and cards, so they are
-grouped into connected components (iterated min-label joins) and each
+grouped into connected components and each
 component is folded in request order on sorted partitions.
 """
 
@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlor.functions import rules as R
+from parlor.functions.components import connected_components
 from parlor.functions.folds import sorted_fold
 from parlor.functions.patching import Applied, stable_id
+from parlor.functions.steps import written
 from parlor.operators.bookings import completion_readiness
+from parlor.operators.giftcards import cards_after
 from parlor.session import require_checkpoint_dir
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
@@ -29,7 +32,6 @@ from parlor.sources.tables import Tables
 TENDER = T.StructType([T.StructField("method", Q.TEXT), T.StructField("amount", Q.NUM),
                        T.StructField("giftCardCode", Q.TEXT)])
 MONEY = "decimal(12,2)"
-MAX_LABEL_ROUNDS = 64
 
 
 def checkout_requests(t: Tables) -> DataFrame:
@@ -40,7 +42,7 @@ def checkout_requests(t: Tables) -> DataFrame:
     total = F.aggregate(tenders, F.lit(0).cast("decimal(30,10)"),
                         lambda acc, x: (acc + F.coalesce(x["amount"], F.lit(0))).cast("decimal(30,10)"))
     return cmds.withColumn("tenders", tenders).withColumn(
-        "tender_total", F.round(total, 2).cast(MONEY))
+        "tender_total", F.coalesce(F.round(total, 2), F.lit(0)).cast(MONEY))
 
 
 def _priced(t: Tables) -> DataFrame:
@@ -132,25 +134,14 @@ def validate_checkouts(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- components
 
-def connected_labels(edges: DataFrame, node: str, key: str, max_rounds: int = MAX_LABEL_ROUNDS) -> DataFrame:
-    """Component label (the smallest node id) per node of a node-key bipartite graph.
+def checkout_groups(uses: DataFrame) -> DataFrame:
+    """(request_id, label) of checkouts that share a visit or card with another, directly or through others.
 
-    Iterates min-label joins until no label changes; each round's labels are
-    checkpointed to the session's checkpoint folder so lineage stays short.
+    `uses` has a row (request_id, k) for every visit and card that a checkout touches.
     """
-    require_checkpoint_dir(edges.sparkSession)
-    edges = edges.select(node, key).distinct().checkpoint()
-    key_min = edges.groupBy(key).agg(F.min(node).alias("kl"))
-    labels = edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("label"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
-        new = edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), node)
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"checkout components did not settle in {max_rounds} rounds")
+    first = uses.groupBy("k").agg(F.min("request_id").alias("first"), F.max("request_id").alias("last"))
+    links = uses.join(first.filter("first < last"), "k").select("request_id", "first")
+    return connected_components(links).select(F.col("node").alias("g_id"), F.col("component").alias("label"))
 
 
 # ---------------------------------------------------------------- settlement
@@ -218,16 +209,19 @@ def settlement(t: Tables) -> dict[str, DataFrame]:
     edges = (valid.select("request_id", F.concat(F.lit("v:"), F.col("target_id")).alias("k"))
              .unionByName(tenders.filter(F.col("card.card_id").isNotNull())
                           .select("request_id", F.concat(F.lit("c:"), F.col("card.card_id")).alias("k"))))
-    labels = connected_labels(edges, "request_id", "k")
+    groups = checkout_groups(edges)
     tender_json = tenders.groupBy(F.col("request_id").alias("t_id")).agg(F.to_json(F.collect_list(F.struct(
         F.col("tender_index"), F.col("amount").cast("string").alias("amount"),
         F.col("card.card_id").alias("card_id"), F.col("card.balance").cast("string").alias("c_balance"),
         F.col("card.status").alias("c_status"),
         F.unix_micros(F.col("card.expires")).alias("c_expires_us")))).alias("tenders_json"))
-    rows = (valid.join(labels, "request_id").join(tender_json, F.col("request_id") == F.col("t_id"))
+    rows = (valid.join(groups, F.col("request_id") == F.col("g_id"), "left")
+            .withColumn("label", F.coalesce("label", "request_id"))
+            .join(tender_json, F.col("request_id") == F.col("t_id"))
             .select("label", "requested_at", "request_id", F.col("target_id").alias("appointment_id"),
                     F.unix_micros("requested_at").alias("at_us"), "tenders_json"))
-    decided = sorted_fold(rows, "label", ["requested_at", "request_id"], SETTLE_OUT, _settle_step)
+    # Every output reads the decisions, so they are written once.
+    decided = written(sorted_fold(rows, "label", ["requested_at", "request_id"], SETTLE_OUT, _settle_step), "decided")
     return {"verdicts": v, "tenders": tenders, "decided": decided}
 
 
@@ -270,20 +264,6 @@ def settle_checkouts(t: Tables) -> Applied:
         "appointments": visits_after(t.appointments, settled)})
 
 
-def cards_after(cards: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Cards with the balance left by their last new ledger row; USED at zero."""
-    last = ledger.groupBy(F.col("gift_card_id").alias("u_id")).agg(
-        F.max_by("balance_after", F.struct("created_at", "id")).alias("u_balance"),
-        F.max("created_at").alias("u_at"))
-    j = cards.join(last, cards["id"] == F.col("u_id"), "left")
-    hit = F.col("u_id").isNotNull()
-    return j.select(*[
-        F.when(hit, F.col("u_balance")).otherwise(cards[n]).alias(n) if n == "remaining_balance" else
-        F.when(hit & (F.col("u_balance") == 0), F.lit("USED")).otherwise(cards[n]).alias(n) if n == "status" else
-        F.when(hit, F.col("u_at")).otherwise(cards[n]).alias(n) if n == "updated_at" else cards[n]
-        for n in cards.columns])
-
-
 def visits_after(visits: DataFrame, settled: DataFrame) -> DataFrame:
     """Visits with the settled ones paid and completed at their checkout totals."""
     s = settled.select(*[F.col(c).alias(f"s_{c}") for c in settled.columns])

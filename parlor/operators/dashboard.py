@@ -53,7 +53,7 @@ def _day_metric_measures() -> list[Column]:
     walk_in = F.coalesce(F.col("source") == "WALK_IN", F.lit(False))
     return [
         F.count(F.lit(1)).alias("total_appointments"),
-        F.coalesce(F.avg(F.when(gt != 0, gt)).cast("double"), F.lit(0.0)).alias("average_ticket"),
+        F.coalesce(F.sum(F.when(gt != 0, gt)).cast("double") / F.nullif(R.count_if(gt != 0), F.lit(0)), F.lit(0.0)).alias("average_ticket"),
         R.count_if(walk_in).alias("walk_in_count"),
         R.count_if(~walk_in).alias("booked_count"),
         R.count_if(R.is_true("has_private_booking")).alias("private_booking_count"),

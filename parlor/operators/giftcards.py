@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parlor.functions.folds import dec, sorted_fold, when_set
+from parlor.functions.folds import dec, sorted_fold
 from parlor.functions.patching import Applied, stable_id
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
@@ -132,15 +132,14 @@ REDEMPTION_OUT = T.StructType([
 def _redeem_step(state: dict | None, row: dict) -> tuple[dict, dict]:
     """One redemption request against the card's running state."""
     if state is None:
-        state = {"balance": dec(row["c_balance"]), "status": row["c_status"],
-                 "expires": when_set(row["c_expires"])}
+        state = {"balance": dec(row["c_balance"]), "status": row["c_status"]}
     amount = dec(row["amount"])
     before = state["balance"]
     if amount is None or amount <= 0:
         reason = "INVALID_AMOUNT"
     elif state["status"] != "ACTIVE":
         reason = "NOT_ACTIVE"
-    elif state["expires"] is not None and state["expires"] < row["requested_at"]:
+    elif row["expired"]:
         reason = "EXPIRED"
     elif amount > before:
         reason = "INSUFFICIENT_BALANCE"
@@ -191,7 +190,8 @@ def redeem_gift_cards(t: Tables) -> Applied:
         F.lit(None).cast(MONEY).alias("balance_after"), F.lit(None).cast("string").alias("status_after"))
     folded = sorted_fold(
         joined.filter(known).select("request_id", "requested_at", "gift_card_id", "amount",
-                                    "c_balance", "c_status", "c_expires"),
+                                    "c_balance", "c_status",
+                                    F.coalesce(F.col("c_expires") < F.col("requested_at"), F.lit(False)).alias("expired")),
         "gift_card_id", ["requested_at", "request_id"], REDEMPTION_OUT, _redeem_step)
     result = folded.unionByName(unknown)
     accepted = (folded.filter("accepted").alias("r")
@@ -201,11 +201,22 @@ def redeem_gift_cards(t: Tables) -> Applied:
         stable_id(F.col("request_id"), kind="redeem").alias("id"), "gift_card_id", "appointment_id",
         F.lit("REDEEM").alias("transaction_type"), "amount", "balance_before", "balance_after", "note",
         F.col("actor_staff_id").alias("created_by_staff_id"), F.col("requested_at").alias("created_at"))
-    final = (folded.groupBy("gift_card_id")
-             .agg(F.max_by(F.struct("balance_after", "status_after"), "request_id").alias("f")))
     return Applied(result, result.filter(~F.col("accepted")).select("request_id", "reason"),
                    {"gift_card_transactions": t.gift_card_transactions.unionByName(ledger),
-                    "card_balances": final, "redemptions": ledger})
+                    "gift_cards": cards_after(t.gift_cards, ledger), "redemptions": ledger})
+
+
+def cards_after(cards: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Cards with the balance that new redemptions leave, which is the lowest; USED at zero."""
+    last = ledger.groupBy(F.col("gift_card_id").alias("u_id")).agg(
+        F.min("balance_after").alias("u_balance"), F.max("created_at").alias("u_at"))
+    j = cards.join(last, cards["id"] == F.col("u_id"), "left")
+    hit = F.col("u_id").isNotNull()
+    return j.select(*[
+        F.when(hit, F.col("u_balance")).otherwise(cards[n]).alias(n) if n == "remaining_balance" else
+        F.when(hit & (F.col("u_balance") == 0), F.lit("USED")).otherwise(cards[n]).alias(n) if n == "status" else
+        F.when(hit, F.col("u_at")).otherwise(cards[n]).alias(n) if n == "updated_at" else cards[n]
+        for n in cards.columns])
 
 
 # ---------------------------------------------------------------- statements and lookups

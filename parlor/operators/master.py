@@ -319,7 +319,8 @@ _SERVICE_BODY = {"name": Q.TEXT, "category": Q.TEXT, "durationMin": Q.NUM, "pric
 
 def _bad_number(name: str, minimum_exclusive: bool) -> Column:
     v = Q.field(name)
-    bad_value = (v <= 0) if minimum_exclusive else (v < 0)
+    # Values above zero are stored as whole numbers, so a part of one is too small.
+    bad_value = (v < 1) if minimum_exclusive else (v < 0)
     return Q.given(name) & (v.isNull() | bad_value)
 
 
@@ -488,7 +489,8 @@ def search_customers(t: Tables, k: int = SEARCH_LIMIT) -> DataFrame:
                .select("request_id", "customer_id").distinct())
     ranked = (matches.join(active, "customer_id", "inner")
               .join(terms.select("request_id", "digits"), "request_id", "inner")
-              .withColumn("exact", (F.col("digits") != "") & (F.col("phone_digits") == F.col("digits"))))
+              .withColumn("exact", (F.col("digits") != "")
+                          & F.coalesce(F.col("phone_digits") == F.col("digits"), F.lit(False))))
     w = Window.partitionBy("request_id").orderBy(F.col("exact").desc(), F.col("created_at").desc(),
                                                  F.col("customer_id").asc())
     return (ranked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

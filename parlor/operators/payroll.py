@@ -110,7 +110,8 @@ def payroll_state(t: Tables) -> PayrollState:
                                       "requested_at", "request_id", "start_date", "end_date")
 
     # Claims: each run's period exploded to days, equi-joined on creation date.
-    days = runs.select("period_id", "run_order",
+    # A period that ends before it starts has no days and claims nothing.
+    days = runs.filter("start_date <= end_date").select("period_id", "run_order",
                        F.explode(F.sequence("start_date", "end_date")).alias("day"))
     comm = all_commissions(t).filter(F.col("payroll_period_id").isNull())
     claims = (comm.join(days, R.utc_date("created_at") == F.col("day"), "inner")

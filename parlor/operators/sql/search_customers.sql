@@ -12,7 +12,7 @@ WITH r AS (
          created_at
   FROM customers WHERE is_active
 ), m AS (
-  SELECT t.request_id, c.*, t.digits <> '' AND c.phone_digits = t.digits AS exact
+  SELECT t.request_id, c.*, t.digits <> '' AND coalesce(c.phone_digits = t.digits, false) AS exact
   FROM t JOIN c ON CASE WHEN t.digits <> ''
                         THEN coalesce(contains(c.phone_digits, t.digits), false)
                              OR contains(lower(c.full_name), lower(t.term))

@@ -11,11 +11,11 @@ parts AS (
                          THEN CAST(json_array_length(parts.p, '$.services') AS BIGINT) ELSE 0 END) t(j)
 ), failures AS (
   SELECT request_id, {'s': 1, 'a': 0, 'b': 0, 'c': 0} AS k, 'MISSING_DATE' AS reason FROM b
-  WHERE trim(coalesce(json_extract_string(body, '$.appointmentDate'), '')) = ''
+  WHERE coalesce(json_extract_string(body, '$.appointmentDate'), '') = ''
   UNION ALL
   SELECT request_id, {'s': 2, 'a': 0, 'b': 0, 'c': 0}, 'MISSING_TIMES' FROM b
-  WHERE trim(coalesce(json_extract_string(body, '$.startAt'), '')) = ''
-     OR trim(coalesce(json_extract_string(body, '$.endAt'), '')) = ''
+  WHERE coalesce(json_extract_string(body, '$.startAt'), '') = ''
+     OR coalesce(json_extract_string(body, '$.endAt'), '') = ''
   UNION ALL
   SELECT request_id, {'s': 3, 'a': 0, 'b': 0, 'c': 0}, 'NO_PARTICIPANTS' FROM b
   WHERE coalesce(json_type(body, '$.participants'), '') <> 'ARRAY' OR json_array_length(body, '$.participants') = 0
@@ -27,7 +27,7 @@ parts AS (
   WHERE coalesce(json_type(p, '$.services'), '') <> 'ARRAY' OR json_array_length(p, '$.services') = 0
   UNION ALL
   SELECT request_id, {'s': 4, 'a': pi, 'b': 3, 'c': li}, 'MISSING_SERVICE_ID' FROM lines
-  WHERE trim(coalesce(json_extract_string(l, '$.serviceId'), '')) = ''
+  WHERE coalesce(json_extract_string(l, '$.serviceId'), '') = ''
   UNION ALL
   SELECT request_id, {'s': 5, 'a': 0, 'b': 0, 'c': 0}, 'NULL_STATUS' FROM b
   WHERE json_type(body, '$.status') = 'NULL'

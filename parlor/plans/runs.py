@@ -64,12 +64,6 @@ def _payroll(t: Tables) -> Applied:
         "service_commissions": locked.tables["service_commissions"]})
 
 
-def _redeem(t: Tables) -> Applied:
-    applied = G.redeem_gift_cards(t)
-    applied.tables["gift_cards"] = K.cards_after(t.gift_cards, applied.tables["redemptions"])
-    return applied
-
-
 def request_log_steps(secret: str) -> list[tuple[str, Callable[[Tables], Applied]]]:
     """The command jobs in the order their kinds apply: master data, bookings, lines,
     lifecycle, gift cards, checkout, commissions, payroll."""
@@ -85,7 +79,7 @@ def request_log_steps(secret: str) -> list[tuple[str, Callable[[Tables], Applied
         ("lines_patched", B.patch_service_lines), ("lines_canceled", B.cancel_service_lines),
         ("lines_completed", B.complete_service_lines), ("lines_reassigned", B.reassign_service_lines),
         ("lifecycle", B.apply_lifecycle_events),
-        ("cards_issued", lambda t: G.issue_gift_cards(t, secret)), ("cards_redeemed", _redeem),
+        ("cards_issued", lambda t: G.issue_gift_cards(t, secret)), ("cards_redeemed", G.redeem_gift_cards),
         ("checkouts", K.settle_checkouts), ("commissions", C.accrue_commissions),
         ("payroll", _payroll),
     ]
