@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,7 +142,9 @@ def passes(measures: Measures, rules: Sequence[Rule]) -> Column:
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows of `docs` that pass every rule, with their columns unchanged."""
     ordered = order_rules(docs, rules, text)
-    return docs.where(passes(measure(docs[text]), ordered))
+    found = measure(docs[text])
+    # Most rules compare with the number of words, which is counted once.
+    return docs.where(bound(found.n_words, lambda n: passes(replace(found, n_words=n), ordered)))
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
