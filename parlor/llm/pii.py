@@ -62,7 +62,8 @@ def pattern_spans(text: str) -> list[Span]:
         for k in range(0, len(parts) - 3, 4):
             four = parts[k:k + 4]
             length = sum(map(len, four)) + 3
-            if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in four):
+            numbers = [part.lstrip("0") or "0" for part in four]
+            if all(len(number) < 4 and int(number) <= 255 for number in numbers):
                 found.append((at, 1, at + length))
             at += length + 1
     for match in _DIGITS.finditer(text):

@@ -44,6 +44,10 @@ def test_patterns_equal_plain_expressions():
         assert pii.pattern_spans(text) == plain(text), text
 
 
+def test_address_with_many_leading_zeros():
+    assert pii.pattern_spans("0" * 5000 + "1.2.3.4") == [(0, pii.KINDS.index("ip"), 5007)]
+
+
 def test_model_on_new_sentences():
     cases = {
         "Her card 4929 1234 5678 9012 was lost": ["card:9:28"], "pay 8123456789012345, then go": ["card:4:20"],
