@@ -58,6 +58,16 @@ def merged(name: str, old: Column) -> Column:
     return F.when(F.coalesce(F.col(f"{name}__set"), F.lit(False)), F.col(f"{name}__v")).otherwise(old)
 
 
+def named_rows(df: DataFrame, on: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of `df` whose `on` is among `keys[key]`.
+
+    Commands name few rows of a large table, so this goes before any join that
+    keeps all commands and would otherwise shuffle the whole table.
+    """
+    wanted = keys.select(F.col(key).alias("_named")).distinct()
+    return df.join(wanted, df[on] == F.col("_named"), "left_semi")
+
+
 def stable_id(*parts: Column, kind: str) -> Column:
     """A deterministic id from natural keys, formatted like a UUID, that survives reruns."""
     h = F.sha2(F.concat_ws("|", F.lit(kind), *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]), 256)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlor.functions import rules as R
-from parlor.functions.patching import Applied, fold_fields, merged, stable_id
+from parlor.functions.patching import Applied, fold_fields, merged, named_rows, stable_id
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
 
@@ -292,12 +292,13 @@ def calendar(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
         F.col("id").alias("appointment_id"), "appointment_date", "start_at", "end_at", "status",
         "note", "reception_note", "technician_note", "customer_booked", "has_private_booking",
         "service_total", "grand_total")
-    p = t.appointment_participants.select(
+    in_range = named_rows(t.appointment_participants, "appointment_id", v, "appointment_id")
+    p = in_range.select(
         F.col("appointment_id").alias("p_appointment_id"), F.col("id").alias("participant_id"),
         "customer_id", F.col("customer_name_snapshot").alias("customer_name"),
         F.col("customer_phone_snapshot").alias("customer_phone"),
         F.col("is_vip_snapshot").alias("is_vip"), "position_no")
-    lines = t.appointment_services.filter(F.col("appointment_participant_id").isNotNull()).select(
+    lines = named_rows(t.appointment_services, "appointment_participant_id", in_range, "id").select(
         F.col("appointment_participant_id").alias("l_participant_id"),
         F.col("id").alias("service_line_id"), "service_id",
         F.col("service_name_snapshot").alias("service_name"),
@@ -352,13 +353,15 @@ def refreshed_visits(t: Tables, lines: DataFrame, touched: DataFrame) -> DataFra
         if n == "has_private_booking" else a[n] for n in a.columns])
 
 
-def completion_readiness(t: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """Per visit, lines, unfinished lines (null status not counted) and readiness."""
-    lines = lines if lines is not None else t.appointment_services
+def completion_readiness(t: Tables, keys: DataFrame | None = None, key: str = "target_id") -> DataFrame:
+    """Per visit, lines, unfinished lines (null status not counted) and readiness; only visits in `keys` if given."""
+    lines, visits = t.appointment_services, t.appointments
+    if keys is not None:
+        lines, visits = named_rows(lines, "appointment_id", keys, key), named_rows(visits, "id", keys, key)
     unfinished = F.col("status").isNotNull() & ~F.col("status").isin("COMPLETED", "CANCELED")
     per = lines.groupBy(F.col("appointment_id").alias("l_id")).agg(
         F.count(F.lit(1)).alias("n"), R.count_if(unfinished).alias("open"))
-    v = t.appointments.select("id").join(per, F.col("id") == F.col("l_id"), "left")
+    v = visits.select("id").join(per, F.col("id") == F.col("l_id"), "left")
     total = F.coalesce(F.col("n"), F.lit(0))
     incomplete = F.coalesce(F.col("open"), F.lit(0))
     return v.select(F.col("id").alias("appointment_id"), total.alias("total_lines"),
@@ -371,17 +374,18 @@ def completion_readiness(t: Tables, lines: DataFrame | None = None) -> DataFrame
 def _line_commands(t: Tables, kind: str, body: dict | None = None) -> DataFrame:
     cmds = Q.commands(t.api_requests, kind)
     cmds = Q.body_fields(cmds, body or {"_": Q.TEXT})
-    known = t.appointment_services.select(F.col("id").alias("k_id"),
-                                          F.col("appointment_id").alias("k_appointment_id"))
+    known = named_rows(t.appointment_services, "id", cmds, "target_id").select(
+        F.col("id").alias("k_id"), F.col("appointment_id").alias("k_appointment_id"))
     return cmds.join(known, F.col("target_id") == F.col("k_id"), "left")
 
 
 def add_service_lines(t: Tables) -> Applied:
     """Add lines to participants of open visits, then refresh those visits' totals."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "add_service_line"), _LINE)
-    parts = t.appointment_participants.select(F.col("id").alias("p_id"),
-                                              F.col("appointment_id").alias("p_appointment_id"))
-    visits = t.appointments.select(F.col("id").alias("v_id"), F.col("status").alias("v_status"))
+    parts = named_rows(t.appointment_participants, "id", cmds, "target_id").select(
+        F.col("id").alias("p_id"), F.col("appointment_id").alias("p_appointment_id"))
+    visits = named_rows(t.appointments, "id", parts, "p_appointment_id").select(
+        F.col("id").alias("v_id"), F.col("status").alias("v_status"))
     svc = t.services.select(F.col("id").alias("s_id"))
     staff = t.staff.select(F.col("id").alias("st_id"))
     cmds = (cmds.join(parts, F.col("target_id") == F.col("p_id"), "left")
@@ -571,10 +575,9 @@ _LIFECYCLE = {"check_in": "CHECKED_IN", "start_service": "SERVING",
 
 def lifecycle_verdicts(t: Tables, cmds: DataFrame) -> DataFrame:
     """Lifecycle commands with their rejection reason; readiness uses lines as exported."""
-    ready = completion_readiness(t).select(F.col("appointment_id").alias("r_id"), "ready")
-    visits = t.appointments.select(F.col("id").alias("v_id"))
-    cmds = (cmds.join(visits, F.col("target_id") == F.col("v_id"), "left")
-            .join(ready, F.col("target_id") == F.col("r_id"), "left"))
+    # Every known visit that a command names has a row here. A stream cannot prune a stored table.
+    ready = completion_readiness(t, None if cmds.isStreaming else cmds).select(F.col("appointment_id").alias("v_id"), "ready")
+    cmds = cmds.join(ready, F.col("target_id") == F.col("v_id"), "left")
     return cmds.withColumn("reason", Q.first_failure(
         (F.col("v_id").isNull(), "NOT_FOUND"),
         ((F.col("kind") == "complete_appointment") & ~F.coalesce(F.col("ready"), F.lit(False)),

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from parlor.functions import rules as R
 from parlor.functions.components import connected_components
 from parlor.functions.folds import sorted_fold
-from parlor.functions.patching import Applied, stable_id
+from parlor.functions.patching import Applied, named_rows, stable_id
 from parlor.functions.steps import written
 from parlor.operators.bookings import completion_readiness
 from parlor.operators.giftcards import cards_after
@@ -40,30 +40,33 @@ def checkout_requests(t: Tables) -> DataFrame:
                           "taxRate": Q.NUM, "note": Q.TEXT})
     tenders = F.transform(Q.field("payments"), lambda r: F.from_json(r, TENDER))
     total = F.aggregate(tenders, F.lit(0).cast("decimal(30,10)"),
-                        lambda acc, x: (acc + F.coalesce(x["amount"], F.lit(0))).cast("decimal(30,10)"))
+                        lambda acc, x: (acc + F.coalesce(x["amount"], F.lit(0))).try_cast("decimal(30,10)"))
     return cmds.withColumn("tenders", tenders).withColumn(
-        "tender_total", F.coalesce(F.round(total, 2), F.lit(0)).cast(MONEY))
+        "tender_total", F.when(F.col("tenders").isNull(), F.lit(0).cast(MONEY)).otherwise(
+            F.round(total, 2).try_cast(MONEY)))
 
 
 def _priced(t: Tables) -> DataFrame:
     cmds = checkout_requests(t)
-    v = t.appointments.select(F.col("id").alias("v_id"), F.col("status").alias("v_status"),
-                              F.col("payment_status").alias("v_payment_status"),
-                              F.col("service_total").alias("v_service_total"),
-                              F.col("discount").alias("v_discount"),
-                              F.col("actual_end_at").alias("v_actual_end_at"))
+    v = named_rows(t.appointments, "id", cmds, "target_id").select(
+        F.col("id").alias("v_id"), F.col("status").alias("v_status"),
+        F.col("payment_status").alias("v_payment_status"), F.col("service_total").alias("v_service_total"),
+        F.col("discount").alias("v_discount"), F.col("actual_end_at").alias("v_actual_end_at"))
     j = cmds.join(v, F.col("target_id") == F.col("v_id"), "left")
-    rate = F.coalesce(Q.field("taxRate"), F.lit(0)).cast("decimal(20,10)")
-    tax = F.round(F.col("v_service_total") * rate, 2).cast(MONEY)
-    tip = F.round(F.coalesce(Q.field("tip"), F.lit(0)), 2).cast(MONEY)
+    rate = F.coalesce(Q.field("taxRate"), F.lit(0)).try_cast("decimal(20,10)")
+    tax = F.round(F.col("v_service_total") * rate, 2).try_cast(MONEY)
+    tip = F.round(F.coalesce(Q.field("tip"), F.lit(0)), 2).try_cast(MONEY)
     discount = F.coalesce(F.col("v_discount"), F.lit(0)).cast(MONEY)
-    grand = (F.col("v_service_total") + tax + tip - discount).cast(MONEY)
+    grand = (F.col("v_service_total") + tax + tip - discount).try_cast(MONEY)
     return j.select("*", tax.alias("tax"), tip.alias("tip"), discount.alias("discount_"),
                     grand.alias("grand_total"))
 
 
 def price_checkouts(t: Tables) -> DataFrame:
-    """Tax (before discount), tip and grand total per checkout of a known visit."""
+    """Tax (before discount), tip and grand total per checkout of a known visit.
+
+    An amount too large for money is null, and so are the totals it enters.
+    """
     p = _priced(t).filter(F.col("v_id").isNotNull())
     return p.select("request_id", F.col("target_id").alias("appointment_id"),
                     F.col("v_service_total").alias("service_total"),
@@ -77,7 +80,7 @@ def _tender_rows(cmds: DataFrame, cards: DataFrame) -> DataFrame:
     tr = tr.select("request_id", (F.col("pos") + 1).alias("tender_index"),
                    F.upper(R.js_trim(F.col("x.method"))).alias("method"),
                    F.col("x.method").alias("raw_method"),
-                   F.round(F.col("x.amount"), 2).cast(MONEY).alias("amount"),
+                   F.round(F.col("x.amount"), 2).try_cast(MONEY).alias("amount"),
                    F.col("x.amount").alias("raw_amount"),
                    R.js_trim(F.col("x.giftCardCode")).alias("card_code"))
     c = (cards.groupBy(F.col("code").alias("k_code"))
@@ -91,7 +94,7 @@ def _tender_rows(cmds: DataFrame, cards: DataFrame) -> DataFrame:
 def checkout_verdicts(t: Tables) -> DataFrame:
     """Every checkout request with its pricing and the first check it fails."""
     p = _priced(t)
-    ready = completion_readiness(t).select(F.col("appointment_id").alias("r_id"), "total_lines",
+    ready = completion_readiness(t, p).select(F.col("appointment_id").alias("r_id"), "total_lines",
                                            "incomplete_lines")
     p = p.join(ready, F.col("target_id") == F.col("r_id"), "left")
     tenders = _tender_rows(p, t.gift_cards)
@@ -119,7 +122,7 @@ def checkout_verdicts(t: Tables) -> DataFrame:
         (F.coalesce(F.col("total_lines"), F.lit(0)) == 0, "NO_LINES"),
         (F.col("incomplete_lines") > 0, "INCOMPLETE"),
         (F.coalesce(F.size("tenders"), F.lit(0)) <= 0, "NO_PAYMENTS"),
-        (F.col("tender_total") != F.col("grand_total"), "TOTAL_MISMATCH"),
+        (~F.coalesce(F.col("tender_total") == F.col("grand_total"), F.lit(False)), "TOTAL_MISMATCH"),
         (F.col("tf").isNotNull(), "TENDER"))
     reason = F.when(reason == "TENDER", F.col("tf.reason")).otherwise(reason)
     return p.withColumn("reason", reason)

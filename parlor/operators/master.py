@@ -234,13 +234,15 @@ def ingest_staff(t: Tables) -> Applied:
     cmds = cmds.join(existing, F.col("digits") == F.col("e_id"), "left")
     bad_name = R.is_blank(Q.field("firstName")) | R.is_blank(Q.field("lastName"))
     bad_role = Q.has("role") & ~_valid_role(Q.field("role"))
-    passes = ~bad_name & ~bad_role & (F.length("digits") == 10) & F.col("e_id").isNull()
+    rate = F.round(F.coalesce(Q.field("commissionRate"), F.lit(0)), 2).try_cast("decimal(5,2)")
+    passes = ~bad_name & ~bad_role & (F.length("digits") == 10) & F.col("e_id").isNull() & rate.isNotNull()
     claims = _first_claims(cmds, "digits", passes)
     cmds = cmds.join(claims, "digits", "left").withColumn("order", Q.order_key())
     reason = Q.first_failure(
         (bad_name, "MISSING_NAME"), (bad_role, "INVALID_ROLE"),
         (F.col("digits") == "", "MISSING_PHONE"), (F.length("digits") != 10, "INVALID_PHONE"),
-        (F.col("e_id").isNotNull() | (F.col("claim") < F.col("order")), "DUPLICATE_PHONE"))
+        (F.col("e_id").isNotNull() | (F.col("claim") < F.col("order")), "DUPLICATE_PHONE"),
+        (rate.isNull(), "INVALID_RATE"))
     cmds = cmds.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     cats = F.coalesce(Q.field("availableServiceCategories"), F.array().cast("array<string>"))
     values = {
@@ -252,8 +254,7 @@ def ingest_staff(t: Tables) -> Applied:
         "phone_digits": F.col("digits"),
         "role": F.when(Q.has("role"), Q.field("role")).otherwise(F.lit("STAFF")),
         "color": F.when(Q.has("color"), Q.field("color")).otherwise(F.lit(DEFAULT_STAFF_COLOR)),
-        "commission_rate": F.round(F.coalesce(Q.field("commissionRate"), F.lit(0)), 2)
-        .cast("decimal(5,2)"),
+        "commission_rate": rate,
         "availability": _availability(),
         "available_service_categories": cats,
         "is_active": F.coalesce(Q.field("isActive"), F.lit(True)),

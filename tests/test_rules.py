@@ -100,3 +100,24 @@ def test_lines_without_a_sequence_come_last(spark):
                appointment_participants=[{"id": "p", "appointment_id": "v", "created_at": ts("2024-12-01T08:00:00")}])
     document = B.appointment_documents(t).first()
     assert [s.id for s in document.participants[0].services] == ["d", "c", "b", "a"]
+
+
+def test_amounts_too_large_for_money_fail_no_job(spark):
+    huge = 10 ** 15
+    visits = [visit(f"v{i}", total=5) for i in range(3)]
+    pay = {"payments": [{"method": "CASH", "amount": 5}]}
+    t = tables(spark, appointments=visits,
+               appointment_services=[line(f"l{i}", f"v{i}", 5, status="COMPLETED") for i in range(3)],
+               api_requests=[request("checkout", {**pay, "tip": huge}, "v0", rid=1),
+                             request("checkout", {"tip": huge, "payments": [{"method": "CASH", "amount": huge}]}, "v1", rid=2),
+                             request("checkout", pay, "v2", rid=3)])
+    assert {r.request_id: r.grand_total for r in K.price_checkouts(t).collect()} == {1: None, 2: None, 3: money(5)}
+    assert {(r.request_id, r.reason) for r in K.validate_checkouts(t).collect()} == {
+        (1, "TOTAL_MISMATCH"), (2, "TOTAL_MISMATCH")}
+
+
+def test_staff_with_an_impossible_rate_is_rejected(spark):
+    person = {"firstName": "A", "lastName": "B", "phone": "5550001111"}
+    t = tables(spark, api_requests=[request("create_staff", {**person, "commissionRate": 1000}, rid=1),
+                                    request("create_staff", {**person, "commissionRate": 40}, rid=2)])
+    assert {r.request_id: r.reason for r in M.ingest_staff(t).result.collect()} == {1: "INVALID_RATE", 2: None}
