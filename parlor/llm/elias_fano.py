@@ -22,13 +22,68 @@ def _low(offsets: np.ndarray, width: int) -> np.ndarray:
     return (offsets & U((1 << LOW_BITS[width]) - 1)).astype(f"u{width}")
 
 
+def lower_bound(held: np.ndarray, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Position of the first member of `held` not below each value, between its `start` and `end`."""
+    start, end = start.copy(), end.copy()
+    open_ = np.flatnonzero(start < end)
+    while len(open_):
+        low, high = start[open_], end[open_]
+        middle = (low + high) // 2
+        less = held[middle] < values[open_]
+        start[open_], end[open_] = np.where(less, middle + 1, low), np.where(less, high, middle)
+        open_ = open_[start[open_] < end[open_]]
+    return start
+
+
+@dataclass(frozen=True)
+class Unary:
+    """Sorted small numbers: a one for every member, a zero to step to the next number."""
+
+    size: int
+    bits: np.ndarray
+    zeros: np.ndarray  # zeros before each 64-bit word of `bits`
+
+    @classmethod
+    def of(cls, numbers: np.ndarray) -> Unary:
+        ones = np.zeros((int(numbers[-1]) + len(numbers)) // 64 * 64 + 64, np.uint8)
+        ones[numbers + np.arange(len(numbers))] = 1
+        bits = np.packbits(ones, bitorder="little").view(U)
+        zeros = np.cumsum(64 - np.bitwise_count(bits), dtype=np.int64)
+        return cls(len(numbers), bits, np.r_[0, zeros[:-1]].astype(np.uint32))
+
+    def save(self, folder: str) -> list[str]:
+        return [save_array(folder, part) for part in (self.bits, self.zeros)]
+
+    @classmethod
+    def mapped(cls, size: int, files: list[str]) -> Unary:
+        return cls(size, *map(mapped_array, files))
+
+    def numbers(self) -> np.ndarray:
+        """All members in order."""
+        return np.flatnonzero(np.unpackbits(self.bits.view(np.uint8), bitorder="little")) - np.arange(self.size)
+
+    def begin(self, numbers: np.ndarray) -> np.ndarray:
+        """How many members are smaller than each number."""
+        numbers = np.minimum(numbers, 64 * len(self.bits) - self.size)
+        word = np.searchsorted(self.zeros, numbers.astype(np.uint32), "left") - 1
+        word = np.maximum(word, 0)
+        left = numbers - self.zeros[word].astype(np.int64)  # zeros to pass within the word
+        bits = ~self.bits[word]
+        at = np.zeros(len(numbers), np.int64)
+        for step in (32, 16, 8, 4, 2, 1):
+            low = np.bitwise_count(bits >> at.astype(U) & U((1 << step) - 1)).astype(np.int64)
+            skip = low < left
+            at += np.where(skip, step, 0)
+            left -= np.where(skip, low, 0)
+        return np.where(numbers > 0, word * 64 + at + 1 - numbers, 0)
+
+
 @dataclass(frozen=True)
 class EliasFano:
     first: int
     size: int
     low: np.ndarray
-    unary: np.ndarray
-    zeros: np.ndarray  # zeros before each 64-bit word of `unary`
+    high: Unary
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -37,36 +92,15 @@ class EliasFano:
         reach = int(offsets[-1])
         size = {width: 8 * width * len(values) + 1.5 * (len(values) + (reach >> bits)) for width, bits in LOW_BITS.items()}
         width = min(size, key=size.get)
-        bits = LOW_BITS[width]
-        high = (offsets >> U(bits)).astype(np.int64)
-        ones = np.zeros((int(high[-1]) + len(values)) // 64 * 64 + 64, np.uint8)
-        ones[high + np.arange(len(values))] = 1
-        unary = np.packbits(ones, bitorder="little").view(U)
-        zeros = np.cumsum(64 - np.bitwise_count(unary), dtype=np.int64)
-        return cls(int(values[0]), len(values), _low(offsets, width), unary,
-                   np.r_[0, zeros[:-1]].astype(np.uint32))
+        high = (offsets >> U(LOW_BITS[width])).astype(np.int64)
+        return cls(int(values[0]), len(values), _low(offsets, width), Unary.of(high))
 
     def save(self, folder: str) -> list[str]:
-        return [save_array(folder, part) for part in (self.low, self.unary, self.zeros)]
+        return [save_array(folder, self.low), *self.high.save(folder)]
 
     @classmethod
     def mapped(cls, first: int, size: int, files: list[str]) -> EliasFano:
-        return cls(first, size, *map(mapped_array, files))
-
-    def _begin(self, high: np.ndarray) -> np.ndarray:
-        """How many values have a smaller high part."""
-        high = np.minimum(high, 64 * len(self.unary) - self.size)
-        word = np.searchsorted(self.zeros, high, "left") - 1
-        word = np.maximum(word, 0)
-        left = high - self.zeros[word].astype(np.int64)  # zeros to pass within the word
-        bits = ~self.unary[word]
-        at = np.zeros(len(high), np.int64)
-        for step in (32, 16, 8, 4, 2, 1):
-            low = np.bitwise_count(bits >> at.astype(U) & U((1 << step) - 1)).astype(np.int64)
-            skip = low < left
-            at += np.where(skip, step, 0)
-            left -= np.where(skip, low, 0)
-        return np.where(high > 0, word * 64 + at + 1 - high, 0)
+        return cls(first, size, mapped_array(files[0]), Unary.mapped(size, files[1:]))
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position of the first member not below each value, and whether it is the value itself."""
@@ -75,11 +109,7 @@ class EliasFano:
         bits = LOW_BITS[self.low.itemsize]
         high = np.minimum(offsets >> U(bits), U(2**62)).astype(np.int64)
         low = _low(offsets, self.low.itemsize)
-        start, end = self._begin(high), self._begin(high + 1)
-        last = end.copy()
-        while (open_ := start < end).any():
-            middle = (start + end) // 2
-            less = open_ & (self.low[np.minimum(middle, self.size - 1)] < low)
-            start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
+        last = self.high.begin(high + 1)
+        start = lower_bound(self.low, low, self.high.begin(high), last)
         found = (start < last) & (self.low[np.minimum(start, self.size - 1)] == low)
         return start, found & ~below

@@ -1,4 +1,4 @@
-"""The trie's scores against a plain bigram model, and its gain on held-out texts."""
+"""The trie's scores against a plain n-gram model, and its gain on held-out texts."""
 
 import math
 import random
@@ -18,22 +18,26 @@ def split(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", low), None]
 
 
-def plain(rows):
+def plain(rows, order):
     held = {i: zlib.crc32(("" if i is None else str(i)).encode()) % 10 == 0 for i, *_ in rows}
     train = [split(text) for i, text, *_ in rows if not held[i]]
-    words, pairs, kinds = Counter(w for t in train for w in t), Counter(), defaultdict(set)
+    words, follows = Counter(w for t in train for w in t), defaultdict(Counter)
     for text in train:
-        for a, b in zip([None, *text], text):
-            pairs[a, b] += 1
-            kinds[a].add(b)
+        padded = [None, *text]
+        for at in range(1, len(padded)):
+            for start in range(max(0, at - order + 1), at):
+                follows[tuple(padded[start:at])][padded[at]] += 1
+    sums = {context: seen.total() for context, seen in follows.items()}
     total, out = words.total(), []
     for i, text, *_ in rows:
         found, base, score = split(text), 0.0, 0.0
-        for a, b in zip([None, *found], found):
-            p = (words[b] + 0.1) / (total + 0.1 * (len(words) + 1))
+        padded = [None, *found]
+        for at in range(1, len(padded)):
+            p = (words[padded[at]] + 0.1) / (total + 0.1 * (len(words) + 1))
             base += math.log10(p)
-            if words[a]:
-                p = (pairs[a, b] + len(kinds[a]) * p) / (words[a] + len(kinds[a]))
+            for start in range(at - 1, max(0, at - order + 1) - 1, -1):
+                if seen := follows.get(tuple(padded[start:at])):
+                    p = (seen[padded[at]] + len(seen) * p) / (sums[tuple(padded[start:at])] + len(seen))
             score += math.log10(p)
         out.append((i, held[i], len(found), sum(words[w] > 0 for w in found), total, base, score))
     return out
@@ -53,17 +57,18 @@ def made_rows():
     return rows + [(1000 + k, text, None, "", "") for k, text in enumerate(odd)] + [(None, "null id", "", "", "")]
 
 
-def test_scores_match(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "PAIRS_PER_FILE", 9000)
     rows = made_rows()
-    found = {r.doc_id: r for r in language_model.score_held_out(spark.createDataFrame(rows, SCHEMA)).collect()}
+    found = {r.doc_id: r for r in language_model.score_held_out(spark.createDataFrame(rows, SCHEMA), order).collect()}
     held = []
-    for expected in plain(rows):
+    for expected in plain(rows, order):
         r = found[expected[0]]
         assert tuple(r)[:5] == expected[:5]
         assert r.base_score == pytest.approx(expected[5])
-        # Shares are kept in steps of 1/32 of a power of ten, so each token is off by 1/64 at most.
-        assert abs(r.score - expected[6]) <= r.n_tokens / 64 + 1e-6
+        # Probabilities and weights are kept in steps of 1/2048 of a power of ten, each off by 1/4096 at most.
+        assert abs(r.score - expected[6]) <= r.n_tokens * order / 4096 + 1e-6
         held += [r.score - r.base_score] * (r.held_out and r.n_tokens > 20)
     assert sum(held) / len(held) > 5
 
