@@ -113,27 +113,35 @@ def _vocabulary(folder: str) -> Callable:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    mapped_array.cache_clear()  # a worker that scored by an earlier model still holds its pages in memory
     for _, found, _ in _grouped(batches):
         yield _rows(*np.unique(found, return_counts=True))
 
 
-def _bounds(level: Level, parts: int) -> np.ndarray:
+def _bounds(spark: SparkSession, level: Level, parts: int) -> np.ndarray:
     """Values of `context * words + word` that cut the pairs into about equal parts.
 
     A context has as many pairs as the word has counts, spread evenly over its
-    range, so a frequent context spans several parts.
+    range, so a frequent context spans several parts. Tasks read the counts and
+    return the cuts alone.
     """
     total, size = int(level.totals[-1]), int(level.starts[-1])
-    asked = np.arange(1, parts) * (total / parts)
-    cuts = []
-    for k, files in enumerate(level.files):
-        inside = asked[(asked >= level.totals[k]) & (asked < level.totals[k + 1])]
-        if len(inside):
-            sums = np.r_[0, np.cumsum(mapped_array(files[3]))] + level.totals[k]
-            at = np.searchsorted(sums, inside, "right") - 1
-            share = (inside - sums[at]) / (sums[at + 1] - sums[at])
-            cuts += [(int(level.starts[k]) + int(a)) * size + int(s * size) for a, s in zip(at, share)]
-    return np.array(cuts, np.int64)
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = np.arange(1, parts) * (total / parts)
+        for batch in batches:
+            for k in batch.column(0).to_pylist():
+                inside = asked[(asked >= level.totals[k]) & (asked < level.totals[k + 1])]
+                if len(inside):
+                    sums = np.r_[0, np.cumsum(mapped_array(level.files[k][3]))] + level.totals[k]
+                    at = np.searchsorted(sums, inside, "right") - 1
+                    share = (inside - sums[at]) / (sums[at + 1] - sums[at])
+                    yield _rows((level.starts[k] + at) * size + (share * size).astype(np.int64))
+
+    if parts == 1:
+        return np.empty(0, np.int64)
+    files = spark.range(0, len(level.files), 1, len(level.files))
+    return np.array(sorted(r["cut"] for r in files.mapInArrow(of_partition, "cut long").collect()), np.int64)
 
 
 class Numbering:
@@ -444,7 +452,7 @@ def train(texts: DataFrame, order: int = ORDER) -> NgramModel:
     if not words.files:
         return NgramModel(words, [], order)
     size, parts = int(words.starts[-1]), max(1, math.ceil(int(words.totals[-1]) / PAIRS_PER_FILE))
-    windows = rows.mapInArrow(_count_windows(Numbering(words), size, _bounds(words, parts), order),
+    windows = rows.mapInArrow(_count_windows(Numbering(words), size, _bounds(spark, words, parts), order),
                               "part int, windows binary, counts binary")
     files = windows.repartitionById(parts, "part").mapInArrow(_part_files(folder, size, order), PART)
     return NgramModel(words, files.collect(), order).smooth(spark, folder)

@@ -1,6 +1,7 @@
 """The trie's scores against a plain n-gram model, and its gain on held-out texts."""
 
 import math
+import os
 import random
 import re
 import zlib
@@ -77,3 +78,16 @@ def test_no_rows(spark):
     assert language_model.score_held_out(spark.createDataFrame([], SCHEMA)).count() == 0
     lone = language_model.score_held_out(spark.createDataFrame([(None, "a b", "", "", "")], SCHEMA)).first()
     assert (lone.held_out, lone.n_known, lone.train_tokens, lone.score) == (True, 0, 0, 0.0)
+
+
+def test_counts_are_read_by_tasks_alone(spark, monkeypatch):
+    driver, read = os.getpid(), language_model.mapped_array
+
+    def read_by_task(uri):
+        assert os.getpid() != driver
+        return read(uri)
+
+    monkeypatch.setattr(language_model, "PAIRS_PER_FILE", 500)
+    monkeypatch.setattr(language_model, "mapped_array", read_by_task)
+    model = language_model.train(spark.createDataFrame([(r[1],) for r in made_rows()[:100]], "text string"))
+    assert len(model.firsts) > 3
