@@ -7,8 +7,10 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from parlor.functions.steps import fresh_folder
 from parlor.llm import language_model
 
 SCHEMA = "doc_id long, text string, key string, n string, word string"
@@ -91,3 +93,18 @@ def test_counts_are_read_by_tasks_alone(spark, monkeypatch):
     monkeypatch.setattr(language_model, "mapped_array", read_by_task)
     model = language_model.train(spark.createDataFrame([(r[1],) for r in made_rows()[:100]], "text string"))
     assert len(model.firsts) > 3
+
+
+def test_rare_successor_of_a_very_frequent_word(spark):
+    folder, often = fresh_folder(spark, "trie"), 10**9
+    # Made-up counts: word 5 follows itself a billion times and is followed by word 9 once.
+    counts = spark.createDataFrame([(0, 1), (5, often + 1), (9, 1)], "word long, n long").coalesce(1)
+    words = language_model.Level(counts.sortWithinPartitions("word").mapInArrow(
+        language_model._vocabulary(folder), language_model.LEVEL))
+    pairs = np.array([[0, 1, 1, 2], [1, 1, 2, 0]], np.int32).tobytes(), np.array([1, often, 1, 1], np.int32).tobytes()
+    parts = spark.createDataFrame([(0, *pairs)], "part int, windows binary, counts binary").mapInArrow(
+        language_model._part_files(folder, 3, 2), language_model.PART)
+    model = language_model.NgramModel(words, parts.collect(), 2).smooth(spark, folder)
+    _, _, logs = model.log_probabilities(np.array([5, 9, 0]), np.array([3]))
+    plain = 1.1 / (often + 3 + 0.4)
+    assert logs[1] == pytest.approx(math.log10((1 + 2 * plain) / (often + 3)), abs=1 / 4096)
