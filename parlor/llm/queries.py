@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlor.llm import bpe, language_model, lines, merkle, mixing, passages, pii, quality, simhash, warc
+from parlor.llm import bpe, language_model, lines, merkle, mixing, passages, pii, quality, simhash, warc, whitening
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -86,3 +86,9 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     return language_model.score_held_out(_documents(spark, location))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding; a deviation that no long holds is null."""
+    found = whitening.whiten(spark.read.parquet(f"{location}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
