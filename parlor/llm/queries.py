@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlor.llm import bpe, language_model, lines, merkle, mixing, passages, pii, quality, simhash, warc, whitening
+from parlor.llm import (
+    bpe, classifier, language_model, lines, merkle, mixing, passages, pii, quality, simhash, warc, whitening,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -92,3 +94,8 @@ def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """Up to 32 whitened components of every embedding; a deviation that no long holds is null."""
     found = whitening.whiten(spark.read.parquet(f"{location}/embeddings.parquet"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """(doc_id, held_out, score, predicted) of every document, learned from the labels of the others."""
+    return classifier.score_quality(_documents(spark, location), spark.read.parquet(f"{location}/labels.parquet"))
