@@ -7,6 +7,8 @@ code generation.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,6 +88,21 @@ def cents(c: str | Column) -> Column:
     return (col(c) * F.lit(100)).cast("long")
 
 
+def to_money(c: str | Column) -> Column:
+    """An amount in cents precision; null where it is too large for a money column."""
+    return F.round(col(c), 2).try_cast("decimal(12,2)")
+
+
+def to_whole(c: str | Column) -> Column:
+    """A whole number; null where it is too large for an int column."""
+    return col(c).try_cast("int")
+
+
+def overflows(*pairs: tuple[Column, Column]) -> Column:
+    """Whether any given value (first of a pair) has no stored form (second)."""
+    return reduce(or_, [given.isNotNull() & stored.isNull() for given, stored in pairs])
+
+
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 

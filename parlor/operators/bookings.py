@@ -9,6 +9,7 @@ explicit null stay distinguishable at every level.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from parlor.functions import rules as R
 from parlor.functions.patching import Applied, fold_fields, merged, named_rows, stable_id
+from parlor.session import require_checkpoint_dir
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
 
@@ -39,7 +41,7 @@ _LINE_STRUCT = T.StructType([T.StructField(n, t) for n, t in _LINE.items()])
 
 def _one_or(c: Column) -> Column:
     """Given value, with absent, null or 0 giving 1."""
-    return F.when(c.isNull() | (c == 0), F.lit(1)).otherwise(c).cast("int")
+    return R.to_whole(F.when(c.isNull() | (c == 0), F.lit(1)).otherwise(c))
 
 
 def _obj_has(keys: Column, name: str) -> Column:
@@ -54,32 +56,55 @@ def booking_requests(t: Tables) -> DataFrame:
 
 def booking_participants(bookings: DataFrame) -> DataFrame:
     """One row per participant element: request_id, participant_index (1-based), parsed fields."""
-    p = bookings.select("request_id", "target_id",
+    p = bookings.select("request_id", "requested_at", "target_id",
                         F.posexplode(Q.field("participants")).alias("pos", "raw"))
-    return p.select("request_id", "target_id", (F.col("pos") + 1).alias("participant_index"),
+    return p.select("request_id", "requested_at", "target_id", (F.col("pos") + 1).alias("participant_index"),
                     F.from_json("raw", _PARTICIPANT).alias("p"),
                     F.json_object_keys("raw").alias("p_keys"))
 
 
 def booking_line_elements(participants: DataFrame) -> DataFrame:
     """One row per line element of each participant, with its parsed fields and keys."""
-    lines = participants.select("request_id", "target_id", "participant_index", "p", "p_keys",
+    lines = participants.select("request_id", "requested_at", "target_id", "participant_index", "p", "p_keys",
                                 F.posexplode(F.col("p.services")).alias("pos", "raw"))
-    return lines.select("request_id", "target_id", "participant_index", "p", "p_keys",
+    return lines.select("request_id", "requested_at", "target_id", "participant_index", "p", "p_keys",
                         (F.col("pos") + 1).alias("line_index"),
                         F.from_json("raw", _LINE_STRUCT).alias("l"),
                         F.json_object_keys("raw").alias("l_keys"))
 
 
+SERVICE_VALUES = {"svc_id": "id", "svc_name": "name", "svc_category": "category", "svc_duration": "duration_min",
+                  "svc_price": "price", "svc_supply_charge": "supply_charge"}
+Catalog = Callable[[DataFrame], DataFrame]
+
+
+def stored_catalog(t: Tables) -> Catalog:
+    """Adds to lines with parsed fields `l` the stored service (`svc_*`) and technician (`st_id`) they name."""
+    services = t.services.select(*[F.col(source).alias(name) for name, source in SERVICE_VALUES.items()])
+    staff = t.staff.select(F.col("id").alias("st_id"))
+    return lambda lines: (lines.join(services, F.col("l.serviceId") == F.col("svc_id"), "left")
+                          .join(staff, F.col("l.assignedStaffId") == F.col("st_id"), "left"))
+
+
 # ---------------------------------------------------------------- validation
 
+def _line_number_too_large() -> Column:
+    """Whether a number of parsed line fields `l` has no stored form."""
+    return R.overflows(*[(F.col(f"l.{name}"), stored(F.col(f"l.{name}"))) for name, stored in (
+        ("price", R.to_money), ("supplyCharge", R.to_money), ("durationMin", R.to_whole), ("sequenceNo", R.to_whole),
+        ("parallelGroup", R.to_whole))])
+
+
 def _failure(stage: int, a: Column, b: Column, c: Column, reason: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(stage).alias("s"), a.alias("a"), b.alias("b"),
                                  c.alias("c"), F.lit(reason).alias("reason")))
 
 
-def booking_verdicts(t: Tables) -> DataFrame:
-    """Per booking request: the first rule it breaks (null when accepted)."""
+def booking_verdicts(t: Tables, catalog: Catalog | None = None) -> DataFrame:
+    """Per booking request: the first rule it breaks (null when accepted).
+
+    `catalog` adds the service and technician of each line; by default the stored ones.
+    """
     b = booking_requests(t)
     z = F.lit(0)
     top = b.select("request_id", "target_id", F.array(
@@ -89,6 +114,7 @@ def booking_verdicts(t: Tables) -> DataFrame:
         _failure(3, z, z, z, "NO_PARTICIPANTS",
                  F.coalesce(F.size(Q.field("participants")), F.lit(0)) <= 0),
         _failure(5, z, z, z, "NULL_STATUS", Q.has("status") & Q.raw("status").isNull()),
+        _failure(7, z, z, z, "INVALID_NUMBER", R.overflows((Q.field("discount"), R.to_money(Q.field("discount"))))),
     ).alias("f"))
     parts = booking_participants(b)
     pi = F.col("participant_index")
@@ -96,18 +122,16 @@ def booking_verdicts(t: Tables) -> DataFrame:
         _failure(4, pi, F.lit(1), z, "MISSING_NAME", R.is_blank(F.col("p.customerName"))),
         _failure(4, pi, F.lit(2), z, "NO_SERVICES",
                  F.coalesce(F.size(F.col("p.services")), F.lit(0)) <= 0),
+        _failure(7, pi, z, z, "INVALID_NUMBER", R.overflows((F.col("p.positionNo"), R.to_whole(F.col("p.positionNo"))))),
     ).alias("f"))
-    lines = booking_line_elements(parts)
+    lines = (catalog or stored_catalog(t))(booking_line_elements(parts))
     li = F.col("line_index")
-    svc = t.services.select(F.col("id").alias("svc_id"))
-    staff = t.staff.select(F.col("id").alias("st_id"))
-    lines = (lines.join(svc, F.col("l.serviceId") == F.col("svc_id"), "left")
-             .join(staff, F.col("l.assignedStaffId") == F.col("st_id"), "left"))
     line_f = lines.select("request_id", F.array(
         _failure(4, pi, F.lit(3), li, "MISSING_SERVICE_ID", R.is_empty(F.col("l.serviceId"))),
         _failure(6, pi, li, F.lit(1), "UNKNOWN_SERVICE", F.col("svc_id").isNull()),
         _failure(6, pi, li, F.lit(2), "UNKNOWN_STAFF",
                  F.col("l.assignedStaffId").isNotNull() & F.col("st_id").isNull()),
+        _failure(7, pi, li, z, "INVALID_NUMBER", _line_number_too_large()),
     ).alias("f"))
     failures = (top.select("request_id", "f").unionByName(part_f).unionByName(line_f)
                 .select("request_id", F.explode("f").alias("f")).filter(F.col("f").isNotNull())
@@ -125,25 +149,17 @@ def validate_bookings(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def _line_values(lines: DataFrame, services: DataFrame) -> DataFrame:
-    """Snapshots and defaults of new lines carrying parsed line fields `l` and keys `l_keys`."""
-    svc = services.select(F.col("id").alias("svc_id"), F.col("name").alias("svc_name"),
-                          F.col("category").alias("svc_category"),
-                          F.col("duration_min").alias("svc_duration"),
-                          F.col("price").alias("svc_price"),
-                          F.col("supply_charge").alias("svc_supply_charge"))
-    lines = lines.join(svc, F.col("l.serviceId") == F.col("svc_id"), "left")
+def _line_values(lines: DataFrame) -> DataFrame:
+    """Snapshots and defaults of new lines carrying parsed fields `l`, their keys `l_keys` and the catalog's values."""
     keys = F.col("l_keys")
     return lines.select(
         "*",
         F.col("l.serviceId").alias("service_id"),
         F.col("svc_name").alias("service_name_snapshot"),
         F.col("svc_category").alias("category_snapshot"),
-        F.coalesce(F.col("l.durationMin").cast("int"), F.col("svc_duration")).alias("duration_min_snapshot"),
-        F.round(F.coalesce(F.col("l.price"), F.col("svc_price")), 2).cast("decimal(12,2)")
-        .alias("price_snapshot"),
-        F.round(F.coalesce(F.col("l.supplyCharge"), F.col("svc_supply_charge")), 2)
-        .cast("decimal(12,2)").alias("supply_charge_snapshot"),
+        F.coalesce(R.to_whole("l.durationMin"), F.col("svc_duration")).alias("duration_min_snapshot"),
+        R.to_money(F.coalesce(F.col("l.price"), F.col("svc_price"))).alias("price_snapshot"),
+        R.to_money(F.coalesce(F.col("l.supplyCharge"), F.col("svc_supply_charge"))).alias("supply_charge_snapshot"),
         F.col("l.assignedStaffId").alias("assigned_staff_id"),
         F.col("l.assignedStaffName").alias("assigned_staff_name"),
         R.is_true(F.col("l.isPrivateBooking")).alias("is_private_booking"),
@@ -155,13 +171,13 @@ def _line_values(lines: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-def accepted_booking_lines(t: Tables) -> DataFrame:
+def accepted_booking_lines(t: Tables, verdicts: DataFrame | None = None, catalog: Catalog | None = None) -> DataFrame:
     """Line rows of accepted bookings with participant and line values."""
-    accepted = booking_verdicts(t).filter(F.col("reason").isNull())
+    accepted = (booking_verdicts(t) if verdicts is None else verdicts).filter(F.col("reason").isNull())
     lines = booking_line_elements(booking_participants(accepted))
-    lines = _line_values(lines, t.services)
+    lines = _line_values((catalog or stored_catalog(t))(lines))
     return lines.select(
-        F.col("target_id").alias("appointment_id"), "request_id",
+        F.col("target_id").alias("appointment_id"), "request_id", F.col("requested_at").alias("created_at"),
         F.col("participant_index").cast("int").alias("participant_index"),
         F.col("line_index").cast("int").alias("line_index"),
         F.col("p.customerId").alias("customer_id"),
@@ -190,15 +206,21 @@ def ingest_booking_lines(t: Tables) -> DataFrame:
     return accepted_booking_lines(t).select(*BOOKING_LINE_COLUMNS)
 
 
-def ingest_bookings(t: Tables) -> Applied:
-    """Accepted bookings as visits, participants and lines with ids that survive reruns."""
-    accepted = booking_verdicts(t).filter(F.col("reason").isNull())
-    lines = accepted_booking_lines(t)
+def ingest_bookings(t: Tables, verdicts: DataFrame | None = None, catalog: Catalog | None = None) -> Applied:
+    """Accepted bookings as visits, participants and lines with ids that survive reruns.
+
+    `verdicts` and `catalog` stand in for `booking_verdicts` and the stored catalog.
+    """
+    # The log is parsed and judged once; every output reads the written verdicts.
+    require_checkpoint_dir(t.spark)
+    verdicts = (booking_verdicts(t) if verdicts is None else verdicts).checkpoint()
+    accepted = verdicts.filter(F.col("reason").isNull())
+    lines = accepted_booking_lines(t, verdicts, catalog)
     totals = lines.groupBy("appointment_id").agg(
         F.sum("price_snapshot").alias("service_total"),
         F.max(F.col("is_private_booking")).alias("has_private"),
         F.count(F.lit(1)).alias("line_count"))
-    discount = F.round(F.coalesce(Q.field("discount"), F.lit(0)), 2).cast("decimal(12,2)")
+    discount = R.to_money(F.coalesce(Q.field("discount"), F.lit(0)))
     visits = accepted.select(
         F.col("target_id").alias("appointment_id"), "request_id",
         Q.field("appointmentDate").try_cast("date").alias("appointment_date"),
@@ -246,14 +268,12 @@ def ingest_bookings(t: Tables) -> Applied:
         F.lit(None).cast("string").alias("notes"), zero.alias("discount_total"),
         F.lit(True).alias("is_active"))
     created = F.col("created_at")
-    line_rows = lines.join(accepted.select(F.col("request_id").alias("r"), F.col("requested_at")
-                                           .alias("created_at")), F.col("request_id") == F.col("r"))
     pid = stable_id(F.col("appointment_id"), F.col("participant_index"), kind="participant")
-    participants = (line_rows.filter(F.col("line_index") == 1).select(
+    participants = (lines.filter(F.col("line_index") == 1).select(
         pid.alias("id"), "appointment_id", "customer_id", "customer_name_snapshot",
         "customer_phone_snapshot", "is_vip_snapshot", "position_no", created,
         created.alias("updated_at")))
-    service_lines = line_rows.select(
+    service_lines = lines.select(
         stable_id(F.col("appointment_id"), F.col("participant_index"), F.col("line_index"),
                   kind="line").alias("id"),
         "appointment_id", pid.alias("appointment_participant_id"), "service_id",
@@ -266,8 +286,7 @@ def ingest_bookings(t: Tables) -> Applied:
         F.lit(None).cast("string").alias("override_by_staff_id"),
         F.lit(None).cast("timestamp").alias("overridden_at"), "notes",
         F.lit(False).alias("is_upsell"), created, created.alias("updated_at"))
-    rejected = booking_verdicts(t)
-    return Applied(result, Q.rejects(rejected), {
+    return Applied(result, Q.rejects(verdicts), {
         "appointments": t.appointments.unionByName(appointments),
         "appointment_participants": t.appointment_participants.unionByName(participants),
         "appointment_services": t.appointment_services.unionByName(service_lines),
@@ -386,22 +405,20 @@ def add_service_lines(t: Tables) -> Applied:
         F.col("id").alias("p_id"), F.col("appointment_id").alias("p_appointment_id"))
     visits = named_rows(t.appointments, "id", parts, "p_appointment_id").select(
         F.col("id").alias("v_id"), F.col("status").alias("v_status"))
-    svc = t.services.select(F.col("id").alias("s_id"))
-    staff = t.staff.select(F.col("id").alias("st_id"))
     cmds = (cmds.join(parts, F.col("target_id") == F.col("p_id"), "left")
             .join(visits, F.col("p_appointment_id") == F.col("v_id"), "left")
-            .join(svc, Q.field("serviceId") == F.col("s_id"), "left")
-            .join(staff, Q.field("assignedStaffId") == F.col("st_id"), "left"))
+            .withColumn("l", F.col("b")).withColumn("l_keys", F.col("b_keys")))
+    cmds = stored_catalog(t)(cmds)
     reason = Q.first_failure(
         (R.is_blank(Q.field("serviceId")), "MISSING_SERVICE_ID"),
         (F.col("p_id").isNull(), "PARTICIPANT_NOT_FOUND"),
         (~F.coalesce(F.col("v_status").isin(*R.OPEN_VISIT_STATUSES), F.lit(False)),
          "APPOINTMENT_NOT_OPEN"),
-        (F.col("s_id").isNull(), "UNKNOWN_SERVICE"),
-        (Q.field("assignedStaffId").isNotNull() & F.col("st_id").isNull(), "UNKNOWN_STAFF"))
-    cmds = (cmds.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-            .withColumn("l", F.col("b")).withColumn("l_keys", F.col("b_keys")))
-    valued = _line_values(cmds, t.services)
+        (F.col("svc_id").isNull(), "UNKNOWN_SERVICE"),
+        (Q.field("assignedStaffId").isNotNull() & F.col("st_id").isNull(), "UNKNOWN_STAFF"),
+        (_line_number_too_large(), "INVALID_NUMBER"))
+    cmds = cmds.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    valued = _line_values(cmds)
     ok = F.col("accepted")
     result = valued.select(
         "request_id", "accepted", "reason", F.col("target_id").alias("participant_id"),
@@ -430,7 +447,7 @@ def add_service_lines(t: Tables) -> Applied:
 
 
 def _money_or_zero(c: Column) -> Column:
-    return F.round(F.coalesce(c, F.lit(0)), 2).cast("decimal(12,2)")
+    return R.to_money(F.coalesce(c, F.lit(0)))
 
 
 def _apply_line_fields(t: Tables, folded: DataFrame, fields: dict) -> DataFrame:
@@ -442,20 +459,26 @@ def _apply_line_fields(t: Tables, folded: DataFrame, fields: dict) -> DataFrame:
         for n in s.columns], "commands")
 
 
-def patch_service_lines(t: Tables) -> Applied:
-    """Apply line edits in order (absent keeps), then refresh the touched visits' totals."""
-    cmds = _line_commands(t, "patch_service_line", _LINE)
+def _bad_amount(name: str) -> Column:
+    """A given amount below zero or too large."""
+    given = Q.field(name)
+    return F.coalesce(given < 0, F.lit(False)) | R.overflows((given, R.to_money(given)))
+
+
+def line_patch_failure() -> Column:
+    """The first rule that an edit of a known line (`k_id`) breaks."""
     dur = Q.field("durationMin")
-    reason = Q.first_failure(
+    return Q.first_failure(
         (F.col("k_id").isNull(), "NOT_FOUND"),
-        (Q.has("durationMin") & (dur.isNull() | (dur <= 0)), "INVALID_DURATION"),
-        ((Q.has("price") & F.coalesce(Q.field("price") < 0, F.lit(False)))
-         | (Q.has("supplyCharge") & F.coalesce(Q.field("supplyCharge") < 0, F.lit(False))),
-         "INVALID_AMOUNT"),
-        (Q.has("status") & Q.raw("status").isNull(), "INVALID_STATUS"))
-    cmds = cmds.withColumn("reason", reason)
-    ok = cmds.filter(F.col("reason").isNull())
-    fields = {
+        (Q.has("durationMin") & (R.to_whole(dur).isNull() | (dur <= 0)), "INVALID_DURATION"),
+        (_bad_amount("price") | _bad_amount("supplyCharge"), "INVALID_AMOUNT"),
+        (Q.has("status") & Q.raw("status").isNull(), "INVALID_STATUS"),
+        (R.overflows(*[(Q.field(n), R.to_whole(Q.field(n))) for n in ("sequenceNo", "parallelGroup")]), "INVALID_NUMBER"))
+
+
+def line_patch_fields() -> dict[str, tuple[Column, Column]]:
+    """Per line column, the value an edit gives it and whether it sets it."""
+    return {
         "assigned_staff_id": (R.blank_to_null(Q.field("assignedStaffId")), Q.has("assignedStaffId")),
         "assigned_staff_name": (R.blank_to_null(Q.field("assignedStaffName")),
                                 Q.has("assignedStaffName")),
@@ -463,13 +486,21 @@ def patch_service_lines(t: Tables) -> Applied:
                                      Q.has("privateBookingStaffId")),
         "notes": (R.blank_to_null(Q.field("notes")), Q.has("notes")),
         "is_private_booking": (R.is_true(Q.field("isPrivateBooking")), Q.has("isPrivateBooking")),
-        "sequence_no": (Q.field("sequenceNo").cast("int"), Q.has("sequenceNo")),
-        "parallel_group": (Q.field("parallelGroup").cast("int"), Q.has("parallelGroup")),
-        "duration_min_snapshot": (dur.cast("int"), Q.has("durationMin")),
+        "sequence_no": (R.to_whole(Q.field("sequenceNo")), Q.has("sequenceNo")),
+        "parallel_group": (R.to_whole(Q.field("parallelGroup")), Q.has("parallelGroup")),
+        "duration_min_snapshot": (R.to_whole(Q.field("durationMin")), Q.has("durationMin")),
         "price_snapshot": (_money_or_zero(Q.field("price")), Q.has("price")),
         "supply_charge_snapshot": (_money_or_zero(Q.field("supplyCharge")), Q.has("supplyCharge")),
         "status": (R.js_trim(Q.field("status")), Q.has("status")),
     }
+
+
+def patch_service_lines(t: Tables) -> Applied:
+    """Apply line edits in order (absent keeps), then refresh the touched visits' totals."""
+    cmds = _line_commands(t, "patch_service_line", _LINE)
+    cmds = cmds.withColumn("reason", line_patch_failure())
+    ok = cmds.filter(F.col("reason").isNull())
+    fields = line_patch_fields()
     folded = fold_fields(ok, "target_id", Q.order_key(), fields)
     new = _apply_line_fields(t, folded, fields)
     result = new.filter(F.col("commands").isNotNull()).select(

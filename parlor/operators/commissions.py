@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlor.functions import rules as R
-from parlor.functions.patching import Applied, stable_id
+from parlor.functions.patching import Applied, named_rows, stable_id
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
 
@@ -30,8 +30,8 @@ def commission_requests(t: Tables) -> DataFrame:
     cmds = Q.body_fields(Q.commands(t.api_requests, "generate_commissions"),
                          {"appointmentId": Q.TEXT})
     cmds = cmds.withColumn("appointment_id", Q.field("appointmentId"))
-    visits = t.appointments.select(F.col("id").alias("v_id"),
-                                   F.col("payment_status").alias("v_payment_status"))
+    visits = named_rows(t.appointments, "id", cmds, "appointment_id").select(
+        F.col("id").alias("v_id"), F.col("payment_status").alias("v_payment_status"))
     cmds = cmds.join(visits, F.col("appointment_id") == F.col("v_id"), "left")
     return cmds.withColumn("reason", Q.first_failure(
         (F.col("v_id").isNull(), "NOT_FOUND"),
@@ -59,16 +59,16 @@ def commission_rows(lines: DataFrame) -> DataFrame:
         F.col("created_at_cmd").alias("created_at"), "request_id")
 
 
-def accrue_commissions(t: Tables) -> Applied:
+def accrue_commissions(t: Tables, order: Column | None = None) -> Applied:
     """Accrue commissions for the visits named by accepted requests.
 
-    The first accepted request for a visit creates all of its rows; later
-    requests for the same visit add nothing.
+    The first accepted request for a visit, by `order` (else by request time),
+    creates all of its rows; later requests for the same visit add nothing.
     """
     cmds = commission_requests(t)
     first = (cmds.filter(F.col("reason").isNull())
              .groupBy("appointment_id")
-             .agg(F.min_by(F.struct("requested_at", "request_id"), Q.order_key()).alias("first")))
+             .agg(F.min_by(F.struct("requested_at", "request_id"), Q.order_key() if order is None else order).alias("first")))
     lines = (eligible_lines(t)
              .join(first.withColumnRenamed("appointment_id", "f_appointment_id"),
                    F.col("appointment_id") == F.col("f_appointment_id"), "inner")

@@ -7,10 +7,11 @@ The fold runs over partitions sorted by card (see `parlor.functions.folds`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parlor.functions import rules as R
 from parlor.functions.folds import dec, sorted_fold
 from parlor.functions.patching import Applied, stable_id
 from parlor.sources import requests as Q
@@ -25,10 +26,6 @@ _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 MONEY = T.DecimalType(12, 2)
 
 
-def _money(c: Column) -> Column:
-    return F.round(c, 2).cast("decimal(12,2)")
-
-
 # ---------------------------------------------------------------- codes
 
 def code_candidates(ids: DataFrame, secret: str, tries: int = CODE_TRIES) -> DataFrame:
@@ -69,9 +66,9 @@ def issue_requests(t: Tables) -> DataFrame:
     cmds = cmds.join(cust, Q.field("customerId") == F.col("c_id"), "left")
     amount = Q.field("initialBalance")
     return cmds.withColumn("reason", Q.first_failure(
-        (amount.isNull() | (amount <= 0), "INVALID_AMOUNT"),
+        (R.to_money(amount).isNull() | (amount <= 0), "INVALID_AMOUNT"),
         (Q.field("customerId").isNotNull() & F.col("c_id").isNull(), "UNKNOWN_CUSTOMER"),
-    )).withColumn("amount", _money(amount))
+    )).withColumn("amount", R.to_money(amount))
 
 
 def issued_cards(t: Tables) -> DataFrame:
@@ -100,6 +97,8 @@ def issue_gift_cards(t: Tables, secret: str) -> Applied:
         F.when(ok, F.lit("ACTIVE")).alias("status"),
         F.when(ok, F.col("requested_at")).alias("purchased_at"),
         F.when(ok, Q.field("expiresAt").try_cast("timestamp")).alias("expires_at"))
+    stored = t.gift_cards.select(F.col("id").alias("gift_card_id"))
+    cards = cards.join(stored, "gift_card_id", "left_anti")
     codes = assign_gift_card_codes(t, cards, secret)
     new_cards = cards.join(codes, "gift_card_id", "inner").select(
         F.col("gift_card_id").alias("id"), "code", "customer_id", "initial_balance",
@@ -157,10 +156,12 @@ def _redeem_step(state: dict | None, row: dict) -> tuple[dict, dict]:
 
 
 def card_states(t: Tables) -> DataFrame:
-    """Cards redeemable by id: exported cards, and issued ones from their issue time."""
-    exported = t.gift_cards.select(F.col("id").alias("c_id"), F.col("remaining_balance").alias("c_balance"),
-                                   F.col("status").alias("c_status"), F.col("expires_at").alias("c_expires"),
-                                   F.lit(None).cast("timestamp").alias("c_from"))
+    """Cards redeemable by id: stored cards, and issued ones from their issue time."""
+    made = issued_cards(t).select(F.col("gift_card_id").alias("i_id"), F.col("purchased_at").alias("i_at"))
+    stored = t.gift_cards.join(made, (F.col("id") == F.col("i_id")) & (F.col("purchased_at") == F.col("i_at")), "left")
+    exported = stored.select(F.col("id").alias("c_id"), F.col("remaining_balance").alias("c_balance"),
+                             F.col("status").alias("c_status"), F.col("expires_at").alias("c_expires"),
+                             F.col("i_at").alias("c_from"))
     issued = issued_cards(t).select(F.col("gift_card_id").alias("c_id"),
                                     F.col("initial_balance").alias("c_balance"),
                                     F.col("status").alias("c_status"),
@@ -171,13 +172,17 @@ def card_states(t: Tables) -> DataFrame:
     return exported.unionByName(issued)
 
 
-def redeem_gift_cards(t: Tables) -> Applied:
-    """Redeem in request order per card; no partial redemption; USED at zero."""
+def redeem_gift_cards(t: Tables, secret: str | None = None) -> Applied:
+    """Redeem in request order per card; no partial redemption; USED at zero.
+
+    With the code secret, the new version of `gift_cards` includes the cards
+    that the same log issues.
+    """
     cmds = Q.body_fields(Q.commands(t.api_requests, "redeem_gift_card"),
                          {"amount": Q.NUM, "appointmentId": Q.TEXT, "note": Q.TEXT})
     cmds = cmds.select("request_id", "requested_at", "actor_staff_id",
                        F.col("target_id").alias("gift_card_id"),
-                       _money(Q.field("amount")).alias("amount"),
+                       R.to_money(Q.field("amount")).alias("amount"),
                        Q.field("appointmentId").alias("appointment_id"), Q.field("note").alias("note"))
     joined = cmds.join(card_states(t), F.col("gift_card_id") == F.col("c_id"), "left")
     known = F.col("c_id").isNotNull() & (F.col("c_from").isNull()
@@ -201,9 +206,10 @@ def redeem_gift_cards(t: Tables) -> Applied:
         stable_id(F.col("request_id"), kind="redeem").alias("id"), "gift_card_id", "appointment_id",
         F.lit("REDEEM").alias("transaction_type"), "amount", "balance_before", "balance_after", "note",
         F.col("actor_staff_id").alias("created_by_staff_id"), F.col("requested_at").alias("created_at"))
+    cards = t.gift_cards if secret is None else issue_gift_cards(t, secret).tables["gift_cards"]
     return Applied(result, result.filter(~F.col("accepted")).select("request_id", "reason"),
                    {"gift_card_transactions": t.gift_card_transactions.unionByName(ledger),
-                    "gift_cards": cards_after(t.gift_cards, ledger), "redemptions": ledger})
+                    "gift_cards": cards_after(cards, ledger), "redemptions": ledger})
 
 
 def cards_after(cards: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ the request order, not a loop.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +90,17 @@ _CUSTOMER_BODY = {
 }
 
 
+def _customer_numbers() -> dict[str, Column]:
+    """Stored forms of the counters in a customer request, absent and null ones as 0."""
+    return {"loyalty_points": R.to_whole(F.coalesce(Q.field("loyaltyPoints"), F.lit(0))),
+            "visit_count": R.to_whole(F.coalesce(Q.field("visitCount"), F.lit(0))),
+            "total_spent": R.to_money(F.coalesce(Q.field("totalSpent"), F.lit(0)))}
+
+
+def _number_too_large() -> Column:
+    return reduce(or_, [stored.isNull() for stored in _customer_numbers().values()])
+
+
 def _first_claims(cmds: DataFrame, key: str, eligible: Column) -> DataFrame:
     """Per value of `key`, the order of the first eligible command claiming it."""
     return (cmds.filter(eligible).groupBy(key)
@@ -100,16 +114,17 @@ def ingest_customers(t: Tables) -> Applied:
     existing = t.customers.select(F.col("phone_digits").alias("e_digits")).distinct()
     cmds = (cmds.join(existing, F.col("digits") == F.col("e_digits"), "left")
             .withColumn("taken", F.col("e_digits").isNotNull())
-            .withColumn("bad_name", R.is_blank(Q.field("firstName")) | R.is_blank(Q.field("lastName"))))
+            .withColumn("bad_name", R.is_blank(Q.field("firstName")) | R.is_blank(Q.field("lastName")))
+            .withColumn("bad_number", _number_too_large()))
     phone_ok = (F.length("digits") == 10) & ~F.col("taken")
-    claims = _first_claims(cmds, "digits", phone_ok & ~F.col("bad_name"))
+    claims = _first_claims(cmds, "digits", phone_ok & ~F.col("bad_name") & ~F.col("bad_number"))
     cmds = cmds.join(claims, "digits", "left").withColumn("order", Q.order_key())
     reason = Q.first_failure(
         (F.col("digits") == "", "MISSING_PHONE"),
         (F.length("digits") != 10, "INVALID_PHONE"),
         (F.col("taken") | (F.col("claim").isNotNull() & (F.col("claim") < F.col("order"))),
          "DUPLICATE_PHONE"),
-        (F.col("bad_name"), "MISSING_NAME"))
+        (F.col("bad_name"), "MISSING_NAME"), (F.col("bad_number"), "INVALID_NUMBER"))
     cmds = cmds.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
     def keep(c: Column) -> Column:
@@ -124,10 +139,7 @@ def ingest_customers(t: Tables) -> Applied:
         keep(F.col("digits")).alias("phone_digits"),
         keep(R.blank_to_null(Q.field("email"))).alias("email"),
         keep(Q.field("birthday")).alias("birthday"),
-        keep(F.coalesce(Q.field("loyaltyPoints"), F.lit(0)).cast("int")).alias("loyalty_points"),
-        keep(F.coalesce(Q.field("visitCount"), F.lit(0)).cast("int")).alias("visit_count"),
-        keep(F.round(F.coalesce(Q.field("totalSpent"), F.lit(0)), 2).cast("decimal(12,2)"))
-        .alias("total_spent"),
+        *[keep(stored).alias(name) for name, stored in _customer_numbers().items()],
         keep(F.coalesce(Q.field("isActive"), F.lit(True))).alias("is_active"),
     )
     new = (cmds.filter(F.col("accepted")).select(
@@ -137,10 +149,7 @@ def ingest_customers(t: Tables) -> Applied:
         R.blank_to_null(Q.field("email")).alias("email"), Q.field("birthday").alias("birthday"),
         R.blank_to_null(Q.field("notes")).alias("notes"),
         F.lit(None).cast("string").alias("internal_notes"),
-        F.coalesce(Q.field("loyaltyPoints"), F.lit(0)).cast("int").alias("loyalty_points"),
-        F.coalesce(Q.field("visitCount"), F.lit(0)).cast("int").alias("visit_count"),
-        F.round(F.coalesce(Q.field("totalSpent"), F.lit(0)), 2).cast("decimal(12,2)")
-        .alias("total_spent"),
+        *[stored.alias(name) for name, stored in _customer_numbers().items()],
         F.lit(None).cast("string").alias("preferred_staff_id"),
         F.lit(None).cast("timestamp").alias("last_visit_at"),
         F.coalesce(Q.field("isActive"), F.lit(True)).alias("is_active"),
@@ -158,7 +167,8 @@ def patch_customers(t: Tables) -> Applied:
             .withColumn("digits", F.when(phone_set, phone_digits(Q.field("phone"))))
             .withColumn("bad_name",
                         (Q.has("firstName") & R.is_blank(Q.field("firstName")))
-                        | (Q.has("lastName") & R.is_blank(Q.field("lastName")))))
+                        | (Q.has("lastName") & R.is_blank(Q.field("lastName"))))
+            .withColumn("bad_number", _number_too_large()))
     # Exported owners of each number other than the patched customer.
     owners = (t.customers.filter(F.col("phone_digits").isNotNull())
               .groupBy(F.col("phone_digits").alias("o_digits"))
@@ -168,7 +178,7 @@ def patch_customers(t: Tables) -> Applied:
                                                 | (F.col("o_max") != F.col("target_id")))
     changes = F.col("phone_set") & (F.col("digits") != F.coalesce(F.col("c_digits"), F.lit("")))
     stateless_ok = (F.col("c_id").isNotNull() & ~(F.col("phone_set") & (F.col("digits") == ""))
-                    & ~F.col("bad_name"))
+                    & ~F.col("bad_name") & ~F.col("bad_number"))
     claims = (cmds.filter(stateless_ok & changes & ~other_owner)
               .groupBy("digits").agg(F.min_by(F.struct(Q.order_key().alias("o"),
                                                        F.col("target_id").alias("by")),
@@ -176,11 +186,16 @@ def patch_customers(t: Tables) -> Applied:
     cmds = cmds.join(claims, "digits", "left").withColumn("order", Q.order_key())
     claimed_by_other = (F.col("claim").isNotNull() & (F.col("claim.by") != F.col("target_id"))
                         & (F.col("claim.o") < F.col("order")))
+    # A customer who has moved to another number may not return to one that others share.
+    moves = (cmds.filter(stateless_ok & changes & ~other_owner & ~claimed_by_other)
+             .groupBy(F.col("target_id").alias("m_id")).agg(F.min("order").alias("moved")))
+    cmds = cmds.join(moves, F.col("target_id") == F.col("m_id"), "left")
+    changes = changes | (F.col("phone_set") & F.coalesce(F.col("moved") < F.col("order"), F.lit(False)))
     reason = Q.first_failure(
         (F.col("c_id").isNull(), "NOT_FOUND"),
         (F.col("phone_set") & (F.col("digits") == ""), "INVALID_PHONE"),
         (changes & (other_owner | claimed_by_other), "DUPLICATE_PHONE"),
-        (F.col("bad_name"), "MISSING_NAME"))
+        (F.col("bad_name"), "MISSING_NAME"), (F.col("bad_number"), "INVALID_NUMBER"))
     cmds = cmds.withColumn("reason", reason)
     ok = cmds.filter(F.col("reason").isNull())
     text = {"first_name": "firstName", "last_name": "lastName", "email": "email",
@@ -188,11 +203,8 @@ def patch_customers(t: Tables) -> Applied:
     fields = {c: (R.blank_to_null(Q.field(k)), Q.has(k)) for c, k in text.items()}
     fields["phone"] = (phone_display(F.col("digits")), F.col("phone_set"))
     fields["phone_digits"] = (F.col("digits"), F.col("phone_set"))
-    fields["visit_count"] = (F.coalesce(Q.field("visitCount"), F.lit(0)).cast("int"), Q.has("visitCount"))
-    fields["loyalty_points"] = (F.coalesce(Q.field("loyaltyPoints"), F.lit(0)).cast("int"),
-                                Q.has("loyaltyPoints"))
-    fields["total_spent"] = (F.round(F.coalesce(Q.field("totalSpent"), F.lit(0)), 2)
-                             .cast("decimal(12,2)"), Q.has("totalSpent"))
+    given = {"loyalty_points": "loyaltyPoints", "visit_count": "visitCount", "total_spent": "totalSpent"}
+    fields.update({c: (stored, Q.has(given[c])) for c, stored in _customer_numbers().items()})
     fields["is_active"] = (Q.field("isActive"), Q.field("isActive").isNotNull())
     folded = fold_fields(ok, "target_id", Q.order_key(), fields)
     c = t.customers
@@ -232,7 +244,7 @@ def ingest_staff(t: Tables) -> Applied:
     cmds = cmds.withColumn("digits", phone_digits(Q.field("phone")))
     existing = t.staff.select(F.col("id").alias("e_id"))
     cmds = cmds.join(existing, F.col("digits") == F.col("e_id"), "left")
-    bad_name = R.is_blank(Q.field("firstName")) | R.is_blank(Q.field("lastName"))
+    bad_name = R.is_empty(Q.field("firstName")) | R.is_empty(Q.field("lastName"))
     bad_role = Q.has("role") & ~_valid_role(Q.field("role"))
     rate = F.round(F.coalesce(Q.field("commissionRate"), F.lit(0)), 2).try_cast("decimal(5,2)")
     passes = ~bad_name & ~bad_role & (F.length("digits") == 10) & F.col("e_id").isNull() & rate.isNotNull()
@@ -280,7 +292,7 @@ def patch_staff(t: Tables) -> Applied:
                   .agg(F.min(Q.order_key()).alias("first_role")))
     cmds = (cmds.join(first_role, F.col("target_id") == F.col("r_target"), "left")
             .withColumn("order", Q.order_key()))
-    current_valid = _valid_role(F.col("s_role")) | (F.col("first_role") < F.col("order"))
+    current_valid = _valid_role(F.col("s_role")) | F.coalesce(F.col("first_role") < F.col("order"), F.lit(False))
     role_ok = F.when(Q.has("role"), _valid_role(Q.field("role"))).otherwise(current_valid)
     reason = Q.first_failure((~found, "NOT_FOUND"), (locked, "PHONE_ID_LOCKED"),
                              (~role_ok, "INVALID_ROLE"))
@@ -321,14 +333,10 @@ _SERVICE_BODY = {"name": Q.TEXT, "category": Q.TEXT, "durationMin": Q.NUM, "pric
 def _bad_number(name: str, minimum_exclusive: bool) -> Column:
     v = Q.field(name)
     # Values above zero are stored as whole numbers, so a part of one is too small.
-    bad_value = (v < 1) if minimum_exclusive else (v < 0)
+    bad_value = (v < 1) | R.to_whole(v).isNull() if minimum_exclusive else (v < 0) | R.to_money(v).isNull()
     return Q.given(name) & (v.isNull() | bad_value)
 
 
-def _money(c: Column) -> Column:
-    return F.round(c, 2).cast("decimal(12,2)")
-
-
 def ingest_services(t: Tables) -> Applied:
     """Add services; name and category required, duration > 0, amounts >= 0."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "create_service"), _SERVICE_BODY)
@@ -343,9 +351,9 @@ def ingest_services(t: Tables) -> Applied:
         "service_id": F.col("target_id"),
         "name": R.js_trim(Q.field("name")),
         "category": R.js_trim(Q.field("category")),
-        "duration_min": F.coalesce(Q.field("durationMin"), F.lit(DEFAULT_SERVICE_MINUTES)).cast("int"),
-        "price": _money(F.coalesce(Q.field("price"), F.lit(0))),
-        "supply_charge": _money(F.coalesce(Q.field("supplyCharge"), F.lit(0))),
+        "duration_min": R.to_whole(F.coalesce(Q.field("durationMin"), F.lit(DEFAULT_SERVICE_MINUTES))),
+        "price": R.to_money(F.coalesce(Q.field("price"), F.lit(0))),
+        "supply_charge": R.to_money(F.coalesce(Q.field("supplyCharge"), F.lit(0))),
         "description": R.blank_to_null(Q.field("description")),
         "is_active": F.lit(True),
     }
@@ -375,9 +383,9 @@ def patch_services(t: Tables) -> Applied:
     fields = {
         "name": (R.js_trim(Q.field("name")), Q.has("name")),
         "category": (R.js_trim(Q.field("category")), Q.has("category")),
-        "duration_min": (Q.field("durationMin").cast("int"), Q.given("durationMin")),
-        "price": (_money(F.coalesce(Q.field("price"), F.lit(0))), Q.has("price")),
-        "supply_charge": (_money(F.coalesce(Q.field("supplyCharge"), F.lit(0))), Q.has("supplyCharge")),
+        "duration_min": (R.to_whole(Q.field("durationMin")), Q.given("durationMin")),
+        "price": (R.to_money(F.coalesce(Q.field("price"), F.lit(0))), Q.has("price")),
+        "supply_charge": (R.to_money(F.coalesce(Q.field("supplyCharge"), F.lit(0))), Q.has("supplyCharge")),
         "description": (R.js_trim(Q.field("description")),
                         Q.given("description") & (Q.field("description") != F.lit(""))),
         "is_active": (Q.field("isActive"), Q.has("isActive")),

@@ -73,7 +73,7 @@ class PayrollState:
 
 
 def _money(c: Column) -> Column:
-    return F.round(F.coalesce(c, F.lit(0)), 2).cast(SUM)
+    return F.round(F.coalesce(c, F.lit(0)), 2).try_cast(SUM)
 
 
 def payroll_state(t: Tables) -> PayrollState:
@@ -135,7 +135,8 @@ def payroll_state(t: Tables) -> PayrollState:
                          F.col("run_order").alias("g_order")),
         (F.col("period_id") == F.col("g_period")) & (F.col("staff_id") == F.col("g_staff")), "left")
     slip_cmds = slip_cmds.withColumn("reason", Q.first_failure(
-        (F.col("g_order").isNull() | (F.col("g_order") > F.col("order")), "NOT_FOUND")))
+        (F.col("g_order").isNull() | (F.col("g_order") > F.col("order")), "NOT_FOUND"),
+        (R.overflows(*[(Q.field(n), R.to_money(Q.field(n))) for n in ("tipAmount", "bonus", "deduction")]), "INVALID_NUMBER")))
     ok_slip = slip_cmds.filter(F.col("reason").isNull())
     adj = ok_slip.filter(F.col("kind") == "adjust_payslip").groupBy("period_id", "staff_id").agg(
         F.max_by(F.struct(_money(Q.field("tipAmount")).alias("tip_amount"),

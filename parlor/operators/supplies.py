@@ -34,13 +34,18 @@ SUPPLY_COLUMNS = ("supply_id", "name", "sku", "category", "unit", "brand", "cost
 
 
 def _qty(c: Column) -> Column:
-    return F.round(F.coalesce(c, F.lit(0)), 4).cast(QTY)
+    return F.round(F.coalesce(c, F.lit(0)), 4).try_cast(QTY)
+
+
+def _amount_too_large(*names: str) -> Column:
+    return R.overflows(*[(Q.field(name), _qty(Q.field(name))) for name in names])
 
 
 def ingest_supplies(t: Tables) -> Applied:
     """Create supplies; name then unit are required; amounts default to 0."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "create_supply"), _BODY)
-    reason = Q.first_failure((~Q.given("name"), "MISSING_NAME"), (~Q.given("unit"), "MISSING_UNIT"))
+    reason = Q.first_failure((~Q.given("name"), "MISSING_NAME"), (~Q.given("unit"), "MISSING_UNIT"),
+                             (_amount_too_large(*_AMOUNT_FIELDS.values()), "INVALID_NUMBER"))
     cmds = cmds.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     ok = F.col("accepted")
 
@@ -78,7 +83,9 @@ def patch_supplies(t: Tables, supplies: DataFrame | None = None) -> Applied:
     cmds = Q.body_fields(Q.commands(t.api_requests, "patch_supply"), _BODY)
     known = supplies.select(F.col("id").alias("k_id"))
     cmds = (cmds.join(known, F.col("target_id") == F.col("k_id"), "left")
-            .withColumn("reason", Q.first_failure((F.col("k_id").isNull(), "NOT_FOUND"))))
+            .withColumn("reason", Q.first_failure(
+                (F.col("k_id").isNull(), "NOT_FOUND"),
+                (_amount_too_large(*_AMOUNT_FIELDS.values()), "INVALID_NUMBER"))))
     ok = cmds.filter(F.col("reason").isNull())
     fields = {f: (Q.field(f), Q.field(f).isNotNull()) for f in _TEXT_FIELDS}
     fields.update({dst: (_qty(Q.field(src)), Q.field(src).isNotNull())
@@ -116,6 +123,7 @@ def upsert_service_supplies(t: Tables, supplies: DataFrame | None = None) -> App
     body = {"serviceId": Q.TEXT, "supplyId": Q.TEXT, "qtyPerService": Q.NUM, "wastePct": Q.NUM,
             "note": Q.TEXT}
     cmds = Q.body_fields(Q.commands(t.api_requests, "upsert_service_supply"), body)
+    waste = F.round(F.coalesce(Q.field("wastePct"), F.lit(0)), 4).try_cast("decimal(8,4)")
     cmds = (cmds.withColumn("service_id", Q.field("serviceId"))
                 .withColumn("supply_id", Q.field("supplyId")))
     svc = t.services.select(F.col("id").alias("svc_id"))
@@ -124,12 +132,13 @@ def upsert_service_supplies(t: Tables, supplies: DataFrame | None = None) -> App
                 .join(sup, F.col("supply_id") == F.col("sup_id"), "left")
                 .withColumn("reason", Q.first_failure(
                     (F.col("svc_id").isNull(), "UNKNOWN_SERVICE"),
-                    (F.col("sup_id").isNull(), "UNKNOWN_SUPPLY"))))
+                    (F.col("sup_id").isNull(), "UNKNOWN_SUPPLY"),
+                    (_amount_too_large("qtyPerService") | R.overflows((Q.field("wastePct"), waste)), "INVALID_NUMBER"))))
     ok = cmds.filter(F.col("reason").isNull())
     order = Q.order_key()
     last = F.max_by(F.struct(
         _qty(Q.field("qtyPerService")).alias("qty_per_service"),
-        F.round(F.coalesce(Q.field("wastePct"), F.lit(0)), 4).cast("decimal(8,4)").alias("waste_pct"),
+        waste.alias("waste_pct"),
         Q.field("note").alias("note")), order)
     bom = (ok.groupBy("service_id", "supply_id")
            .agg(last.alias("v"), F.min("requested_at").alias("created_at"),

@@ -370,7 +370,7 @@ def assign_gift_card_codes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def redeem_gift_cards(spark: SparkSession, location: str) -> DataFrame:
-    return G.redeem_gift_cards(tables(spark, location)).result
+    return G.redeem_gift_cards(tables(spark, location), gift_card_secret(spark)).result
 
 
 def gift_card_statements(spark: SparkSession, location: str) -> DataFrame:

@@ -79,7 +79,7 @@ def request_log_steps(secret: str) -> list[tuple[str, Callable[[Tables], Applied
         ("lines_patched", B.patch_service_lines), ("lines_canceled", B.cancel_service_lines),
         ("lines_completed", B.complete_service_lines), ("lines_reassigned", B.reassign_service_lines),
         ("lifecycle", B.apply_lifecycle_events),
-        ("cards_issued", lambda t: G.issue_gift_cards(t, secret)), ("cards_redeemed", G.redeem_gift_cards),
+        ("cards_issued", lambda t: G.issue_gift_cards(t, secret)), ("cards_redeemed", lambda t: G.redeem_gift_cards(t, secret)),
         ("checkouts", K.settle_checkouts), ("commissions", C.accrue_commissions),
         ("payroll", _payroll),
     ]

@@ -8,7 +8,9 @@ from parlor.operators import dashboard as D
 from parlor.operators import giftcards as G
 from parlor.operators import master as M
 from parlor.operators import payroll as P
-from tests.builders import line, money, request, tables, ts, visit
+from parlor.operators import supplies as U
+from parlor.streaming import jobs as streams
+from tests.builders import line, money, request, tables, ts, visit, write_tables
 
 
 def pay_by_card(vid, *tenders, at="2025-01-20T09:00:00"):
@@ -121,3 +123,82 @@ def test_staff_with_an_impossible_rate_is_rejected(spark):
     t = tables(spark, api_requests=[request("create_staff", {**person, "commissionRate": 1000}, rid=1),
                                     request("create_staff", {**person, "commissionRate": 40}, rid=2)])
     assert {r.request_id: r.reason for r in M.ingest_staff(t).result.collect()} == {1: "INVALID_RATE", 2: None}
+
+
+def test_streamed_commission_keeps_the_request_that_arrived_first(spark, tmp_path):
+    t = tables(spark, appointments=[visit("v", payment_status="PAID")], staff=[{"id": "s", "commission_rate": money(10)}],
+               appointment_services=[line("l", "v", 50, status="COMPLETED", assigned_staff_id="s")],
+               api_requests=[request("generate_commissions", {"appointmentId": "v"}, rid=1, at="2025-01-21T09:00:00",
+                                     received="2025-01-21T15:00:00"),
+                             request("generate_commissions", {"appointmentId": "v"}, rid=2, at="2025-01-21T10:00:00",
+                                     received="2025-01-21T10:01:00")])
+    location = write_tables(spark, str(tmp_path), t)
+    got = streams.stream_commissions(spark, location).select("request_id", "created_at", "commission_amount").collect()
+    assert [tuple(r) for r in got] == [(2, ts("2025-01-21T10:00:00").replace(tzinfo=None), money(5))]
+
+
+def test_staff_with_an_unknown_role_needs_a_valid_one_first(spark):
+    t = tables(spark, staff=[{"id": "5550001111", "first_name": "A", "role": "technician"}],
+               api_requests=[request("patch_staff", {"color": "red"}, "5550001111", rid=1)])
+    assert [tuple(r) for r in M.patch_staff(t).rejects.collect()] == [(1, "INVALID_ROLE")]
+
+
+def test_customer_cannot_return_to_a_shared_number(spark):
+    people = [{"id": i, "first_name": i, "phone": "5550001111", "phone_digits": "5550001111", "is_active": True} for i in "ab"]
+    edits = ["5550001111", "5550002222", "5550001111", "5550002222"]
+    t = tables(spark, customers=people, api_requests=[
+        request("patch_customer", {"phone": p}, "a", rid=k, at=f"2025-01-21T0{k}:00:00") for k, p in enumerate(edits)])
+    done = M.patch_customers(t)
+    assert [tuple(r) for r in done.rejects.collect()] == [(2, "DUPLICATE_PHONE")]
+    assert [(r.customer_id, r.phone_digits) for r in done.result.collect()] == [("a", "5550002222")]
+
+
+def test_a_blank_is_a_staff_name(spark):
+    t = tables(spark, api_requests=[request("create_staff", {"firstName": " ", "lastName": "B", "phone": "5550001111"})])
+    assert M.ingest_staff(t).result.first().accepted
+
+
+def test_cards_issued_in_the_log_are_written_with_what_is_left(spark):
+    t = tables(spark, api_requests=[request("redeem_gift_card", {"amount": 5}, "c", rid=1, at="2025-01-20T08:00:00"),
+                                    request("issue_gift_card", {"initialBalance": 50}, "c", rid=2, at="2025-01-20T09:00:00"),
+                                    request("redeem_gift_card", {"amount": 20}, "c", rid=3, at="2025-01-20T10:00:00")])
+    secret = "made up for the test"
+    stored = t.replace(gift_cards=G.issue_gift_cards(t, secret).tables["gift_cards"])
+    for bundle in (t, stored):  # also once the card is stored, it exists only from its issue time
+        done = G.redeem_gift_cards(bundle, secret)
+        assert {r.request_id: r.reason for r in done.result.collect()} == {1: "NOT_FOUND", 3: None}
+        assert [(r.id, r.remaining_balance) for r in done.tables["gift_cards"].collect()] == [("c", money(30))]
+
+
+def test_numbers_out_of_range_reject_only_their_request(spark):
+    huge = 10 ** 16
+    person = {"firstName": "A", "lastName": "B", "phone": "5550001111"}
+    service = {"name": "N", "category": "C"}
+    booking = {"appointmentDate": "2025-02-01", "startAt": "2025-02-01T10:00:00Z", "endAt": "2025-02-01T11:00:00Z"}
+
+    def booked(line_fields, **more):
+        return {**booking, **more, "participants": [{"customerName": "A", "services": [{"serviceId": "s", **line_fields}]}]}
+
+    cases = [("create_customer", M.ingest_customers, {**person, name: huge}, "INVALID_NUMBER")
+             for name in ("visitCount", "loyaltyPoints", "totalSpent")]
+    cases += [("patch_customer", M.patch_customers, {"visitCount": huge}, "INVALID_NUMBER"),
+              ("create_service", M.ingest_services, {**service, "durationMin": huge}, "INVALID_DURATION"),
+              ("create_service", M.ingest_services, {**service, "price": huge}, "INVALID_PRICE"),
+              ("patch_service", M.patch_services, {"supplyCharge": huge}, "INVALID_SUPPLY_CHARGE"),
+              ("create_supply", U.ingest_supplies, {"name": "N", "unit": "U", "costPerUnit": huge}, "INVALID_NUMBER"),
+              ("create_booking", B.ingest_bookings, booked({}, discount=huge), "INVALID_NUMBER"),
+              ("add_service_line", B.add_service_lines, {"serviceId": "s", "sequenceNo": huge}, "INVALID_NUMBER"),
+              ("patch_service_line", B.patch_service_lines, {"price": huge}, "INVALID_AMOUNT"),
+              ("patch_service_line", B.patch_service_lines, {"parallelGroup": huge}, "INVALID_NUMBER"),
+              ("issue_gift_card", lambda t: G.issue_gift_cards(t, "made up"), {"initialBalance": huge}, "INVALID_AMOUNT"),
+              ("redeem_gift_card", G.redeem_gift_cards, {"amount": huge}, "INVALID_AMOUNT")]
+    cases += [("create_booking", B.ingest_bookings, booked({name: huge}), "INVALID_NUMBER")
+              for name in ("price", "durationMin", "supplyCharge", "sequenceNo", "parallelGroup")]
+    for kind, job, body, reason in cases:
+        t = tables(spark, customers=[{"id": "x", "first_name": "X"}], services=[{"id": "x"}, {"id": "s", "price": money(1)}],
+                   appointments=[visit("v", status="SERVING")], appointment_participants=[{"id": "x", "appointment_id": "v"}],
+                   appointment_services=[line("x", "v")], gift_cards=[gift_card("x", 5)],
+                   api_requests=[request(kind, body, "x", rid=1)])
+        done = job(t)
+        done.result.collect()
+        assert [tuple(r) for r in done.rejects.collect()] == [(1, reason)], (kind, body)
