@@ -3,7 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card numbers with a right check
 digit and international phone numbers. A linear-chain conditional random field
 over word shapes then adds what only looks like one of these: cards with a wrong
-digit, phone numbers without a country code. It is trained from a small labelled
+digit, phone numbers without a country code; and secrets such as access tokens,
+which no pattern covers. It is trained from a small labelled
 table and decodes with the Viterbi algorithm in numpy batches. Its spans never
 replace or overlap those of the patterns.
 
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 
 from parlor.llm.pii_examples import SENTENCES
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 LABELS = ("O", *(f"{part}-{kind}" for kind in KINDS for part in "BI"))
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -88,13 +90,15 @@ def word_runs(text: str) -> list[list[tuple[int, int]]]:
 
 
 def _shape(word: str) -> tuple[str, ...]:
-    """Features of a word's form: with and without the lengths of its numbers, and how many digits it has."""
+    """Features of a word's form: with and without the lengths of its numbers, its size and how mixed it is."""
     core = _CORE.search(word)
     core = core.group() if core else word
-    letters = re.sub(r"[^\W\d_]+", "x", core[:80])
-    digits = sum(c.isdigit() for c in core)
+    letters = re.sub(r"[^\W\d_]+", "x", core)
+    digits, switches = sum(c.isdigit() for c in core), len(re.findall(r"x\d", letters))
     return (re.sub(r"\d+", lambda m: f"<{len(m.group())}>", letters), re.sub(r"\d+", "<>", letters),
-            f"digits {min(digits, 20)}", "@" if "@" in core else "no @", "x" if "x" in letters else "no x")
+            f"digits {min(digits, 20)}", "@" if "@" in core else "no @", "x" if "x" in letters else "no x",
+            f"size {min(len(core) // 8, 8)}", f"mixed {min(switches // 2, 4)}",
+            "marks" if re.search(r"[^\w]|_", core) else "no marks")
 
 
 def _features(words: list[str]) -> list[list[str]]:
@@ -212,15 +216,19 @@ def _model_spans(model: ChainField, texts: list[str]) -> list[list[Span]]:
     labels = model.decode([model.scores(_features([texts[i][a:b] for a, b in run])) for i, run in runs])
     found: list[list[Span]] = [[] for _ in texts]
     for (i, run), row in zip(runs, labels):
+        going_on = False
         for (start, end), label in zip(run, row):
             core = _CORE.search(texts[i], start, end)
             if label == 0 or core is None:
+                going_on = False
                 continue
-            kind, begins = divmod(int(label) - 1, 2)
-            if begins == 0:
-                found[i].append((core.start(), kind, core.end()))
-            else:
-                found[i][-1] = (found[i][-1][0], kind, core.end())
+            kind, inside = divmod(int(label) - 1, 2)
+            # A secret may follow its name, as in KEY=...
+            first = core.start() + (core.group().rfind("=") + 1 if KINDS[kind] == "secret" else 0)
+            if inside and going_on:
+                first = found[i].pop()[0]
+            found[i].append((first, kind, core.end()))
+            going_on = True
     return found
 
 
@@ -262,10 +270,13 @@ def find(text: Column, model: ChainField | None = None) -> Column:
 
 
 def report(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_email, n_ip, n_card, n_phone, base, spans) of every row; the counts are those of the patterns."""
+    """(doc_id, n_email, n_ip, n_card, n_phone, n_secret, base, spans) of every row.
+
+    The first four counts are those of the patterns, the last is that of the model.
+    """
     found = docs.select("doc_id", find(F.col("text")).alias("found")).select("doc_id", "found.*")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+    def count(kind: str, spans: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, KINDS), "base", "spans")
+    return found.select("doc_id", *[count(kind, "base") for kind in PATTERN_KINDS], count("secret", "spans"), "base", "spans")

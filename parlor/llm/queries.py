@@ -77,12 +77,12 @@ def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, location: str) -> DataFrame:
-    """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) with spans written as `kind:start:end`."""
+    """(doc_id, n_email, n_ip, n_card, n_phone, n_secret, base_sha256, spans) with spans written as `kind:start:end`."""
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     found = pii.report(_documents(spark, location))
-    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "n_secret",
                         F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 

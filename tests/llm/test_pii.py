@@ -59,6 +59,37 @@ def test_model_on_new_sentences():
     assert {text: [f"{pii.KINDS[k]}:{a}:{b}" for a, k, b in spans] for text, (_, spans) in zip(cases, found)} == cases
 
 
+# Labelled like the training table, and made up for the test.
+HELD_OUT = """
+Mail [email j.q.public@inbox.example] or ring [phone (512) 555-0117] at 9.
+[phone 617-555-0164] is the old number, [phone (617) 555-0165] the new one.
+[card 2222 4444 6666 8889], [card 7070707070707071] and [card 3333-2222-1111-0001] were blocked.
+Paid 20.00 with [card 8181818181818182] on 3 May 2021.
+secret: "[secret 5e4d3c2b1a0f9e8d7c6b5a493827160f5e4d3c2b]" and key [secret 0123abcd4567ef890123abcd4567ef89]
+export KEY=[secret 77aa88bb99cc00dd11ee22ff33aa44bb55cc66dd]###
+From [ip 198.51.100.33] at 11:45, 17 times.
+Rooms 12, 14 and 16 seat 45, 60 and 125 people.
+Section 12.4.1 of 2018 lists 1,204 towns; see pages 201-219.
+Build 20210412 took 3.5 hours on 64 cores.
+The 1990s, the 2000s and 2015 saw 4% growth.
+""".strip().splitlines()
+
+
+def test_precision_and_recall_on_held_out_sentences():
+    right = found = wanted = 0
+    for sentence in HELD_OUT:
+        text, marks, at = "", set(), 0
+        for match in re.finditer(r"\[(\w+) ([^\]]+)\]", sentence):
+            text += sentence[at:match.start()]
+            marks.add((len(text), pii.KINDS.index(match.group(1)), len(text) + len(match.group(2))))
+            text, at = text + match.group(2), match.end()
+        base, spans = pii.all_spans(pii.standard_model(), [text + sentence[at:]])[0]
+        added, marks = set(spans) - set(base), marks - set(base)
+        right, found, wanted = right + len(added & marks), found + len(added), wanted + len(marks)
+    print(f"added spans: precision {right / found:.2f}, recall {right / wanted:.2f} of {wanted}")
+    assert right >= 0.9 * found and right >= 0.9 * wanted
+
+
 def test_report(spark):
     texts = [None, "", "a" * 300000, "1 " * 100000, "@" * 50000, "1" * 20000, "x@y.example +1 (212) 555-0147", *made_texts()[:200]]
     docs = spark.createDataFrame([(i, t, "", "x") for i, t in enumerate(texts)] + [(None, texts[6], None, None)],
