@@ -78,8 +78,9 @@ def letter_counts(words: list[str]) -> np.ndarray:
     """One row per word with how often it has each letter; counts over 255 stay at 255, which only shortens distances."""
     letters = _AXIS[np.frombuffer("".join(words).encode("latin-1"), np.uint8)]
     rows = np.repeat(np.arange(len(words)), [len(word) for word in words])
-    counts = np.bincount(rows * len(LETTERS) + letters, minlength=len(words) * len(LETTERS))
-    return np.minimum(counts, 255).astype(np.int16).reshape(len(words), len(LETTERS))
+    counts = np.zeros((len(words), len(LETTERS)), np.int32)
+    np.add.at(counts, (rows, letters), 1)
+    return np.minimum(counts, 255, out=counts).astype(np.int16)
 
 
 @dataclass
