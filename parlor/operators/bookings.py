@@ -36,6 +36,8 @@ _LINE = {
     "supplyCharge": Q.NUM, "status": Q.TEXT, "isPrivateBooking": Q.BOOL,
     "privateBookingStaffId": Q.TEXT, "notes": Q.TEXT, "isUpsell": Q.BOOL,
 }
+_REASSIGNMENT = {"assignedStaffId": Q.TEXT, "assignedStaffName": Q.TEXT, "overrideReason": Q.TEXT, "overrideByStaffId": Q.TEXT}
+LINE_COMMAND_BODY = _LINE | _REASSIGNMENT
 _LINE_STRUCT = T.StructType([T.StructField(n, t) for n, t in _LINE.items()])
 
 
@@ -149,7 +151,7 @@ def validate_bookings(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def _line_values(lines: DataFrame) -> DataFrame:
+def line_values(lines: DataFrame) -> DataFrame:
     """Snapshots and defaults of new lines carrying parsed fields `l`, their keys `l_keys` and the catalog's values."""
     keys = F.col("l_keys")
     return lines.select(
@@ -175,7 +177,7 @@ def accepted_booking_lines(t: Tables, verdicts: DataFrame | None = None, catalog
     """Line rows of accepted bookings with participant and line values."""
     accepted = (booking_verdicts(t) if verdicts is None else verdicts).filter(F.col("reason").isNull())
     lines = booking_line_elements(booking_participants(accepted))
-    lines = _line_values((catalog or stored_catalog(t))(lines))
+    lines = line_values((catalog or stored_catalog(t))(lines))
     return lines.select(
         F.col("target_id").alias("appointment_id"), "request_id", F.col("requested_at").alias("created_at"),
         F.col("participant_index").cast("int").alias("participant_index"),
@@ -398,8 +400,11 @@ def _line_commands(t: Tables, kind: str, body: dict | None = None) -> DataFrame:
     return cmds.join(known, F.col("target_id") == F.col("k_id"), "left")
 
 
-def add_service_lines(t: Tables) -> Applied:
-    """Add lines to participants of open visits, then refresh those visits' totals."""
+def added_line_verdicts(t: Tables, catalog: Catalog, check_visit: bool = True) -> DataFrame:
+    """Requests for a further line, with its visit, catalog values and the first rule each breaks.
+
+    Whether the visit is open is left to the caller without `check_visit`.
+    """
     cmds = Q.body_fields(Q.commands(t.api_requests, "add_service_line"), _LINE)
     parts = named_rows(t.appointment_participants, "id", cmds, "target_id").select(
         F.col("id").alias("p_id"), F.col("appointment_id").alias("p_appointment_id"))
@@ -408,26 +413,26 @@ def add_service_lines(t: Tables) -> Applied:
     cmds = (cmds.join(parts, F.col("target_id") == F.col("p_id"), "left")
             .join(visits, F.col("p_appointment_id") == F.col("v_id"), "left")
             .withColumn("l", F.col("b")).withColumn("l_keys", F.col("b_keys")))
-    cmds = stored_catalog(t)(cmds)
+    cmds = catalog(cmds)
     reason = Q.first_failure(
         (R.is_blank(Q.field("serviceId")), "MISSING_SERVICE_ID"),
         (F.col("p_id").isNull(), "PARTICIPANT_NOT_FOUND"),
-        (~F.coalesce(F.col("v_status").isin(*R.OPEN_VISIT_STATUSES), F.lit(False)),
+        (F.lit(check_visit) & ~F.coalesce(F.col("v_status").isin(*R.OPEN_VISIT_STATUSES), F.lit(False)),
          "APPOINTMENT_NOT_OPEN"),
         (F.col("svc_id").isNull(), "UNKNOWN_SERVICE"),
         (Q.field("assignedStaffId").isNotNull() & F.col("st_id").isNull(), "UNKNOWN_STAFF"),
         (_line_number_too_large(), "INVALID_NUMBER"))
-    cmds = cmds.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    valued = _line_values(cmds)
-    ok = F.col("accepted")
-    result = valued.select(
-        "request_id", "accepted", "reason", F.col("target_id").alias("participant_id"),
-        F.col("p_appointment_id").alias("appointment_id"), F.col("l.serviceId").alias("service_id"),
-        F.when(ok, F.col("price_snapshot")).alias("price_snapshot"),
-        F.when(ok, F.col("duration_min_snapshot")).alias("duration_min_snapshot"),
-        F.when(ok, F.col("status")).alias("status"))
-    new_lines = valued.filter(ok).select(
-        stable_id(F.col("request_id"), kind="added-line").alias("id"),
+    return cmds.withColumn("reason", reason)
+
+
+def added_line_id() -> Column:
+    return stable_id(F.col("request_id"), kind="added-line")
+
+
+def added_lines(valued: DataFrame) -> DataFrame:
+    """Rows of appointment_services for requests with line values."""
+    return valued.select(
+        added_line_id().alias("id"),
         F.col("p_appointment_id").alias("appointment_id"),
         F.col("target_id").alias("appointment_participant_id"), "service_id",
         "service_name_snapshot", "category_snapshot", "duration_min_snapshot", "price_snapshot",
@@ -440,6 +445,20 @@ def add_service_lines(t: Tables) -> Applied:
         F.lit(None).cast("timestamp").alias("overridden_at"), "notes",
         F.lit(False).alias("is_upsell"), F.col("requested_at").alias("created_at"),
         F.col("requested_at").alias("updated_at"))
+
+
+def add_service_lines(t: Tables) -> Applied:
+    """Add lines to participants of open visits, then refresh those visits' totals."""
+    cmds = added_line_verdicts(t, stored_catalog(t)).withColumn("accepted", F.col("reason").isNull())
+    valued = line_values(cmds)
+    ok = F.col("accepted")
+    result = valued.select(
+        "request_id", "accepted", "reason", F.col("target_id").alias("participant_id"),
+        F.col("p_appointment_id").alias("appointment_id"), F.col("l.serviceId").alias("service_id"),
+        F.when(ok, F.col("price_snapshot")).alias("price_snapshot"),
+        F.when(ok, F.col("duration_min_snapshot")).alias("duration_min_snapshot"),
+        F.when(ok, F.col("status")).alias("status"))
+    new_lines = added_lines(valued.filter(ok))
     lines = t.appointment_services.unionByName(new_lines)
     visits_new = refreshed_visits(t, lines, new_lines)
     return Applied(result, Q.rejects(cmds), {"appointment_services": lines,
@@ -563,9 +582,7 @@ def complete_service_lines(t: Tables) -> Applied:
 
 def reassign_service_lines(t: Tables) -> Applied:
     """Reassign lines; only the last accepted reassignment of a line survives."""
-    body = {"assignedStaffId": Q.TEXT, "assignedStaffName": Q.TEXT, "overrideReason": Q.TEXT,
-            "overrideByStaffId": Q.TEXT}
-    cmds = _line_commands(t, "reassign_service_line", body)
+    cmds = _line_commands(t, "reassign_service_line", _REASSIGNMENT)
     staff = t.staff.select(F.col("id").alias("st_id"))
     cmds = cmds.join(staff, R.js_trim(Q.field("assignedStaffId")) == F.col("st_id"), "left")
     reason = Q.first_failure(

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,7 +74,7 @@ def price_checkouts(t: Tables) -> DataFrame:
                     "tender_total")
 
 
-def _tender_rows(cmds: DataFrame, cards: DataFrame) -> DataFrame:
+def tender_rows(cmds: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per tender with its trimmed method and the card its code names."""
     tr = cmds.select("request_id", F.posexplode("tenders").alias("pos", "x"))
     tr = tr.select("request_id", (F.col("pos") + 1).alias("tender_index"),
@@ -91,29 +91,25 @@ def _tender_rows(cmds: DataFrame, cards: DataFrame) -> DataFrame:
     return tr.join(c, gift & (F.col("card_code") == F.col("k_code")), "left")
 
 
+def tender_failure() -> Column:
+    """(i, reason): the first rule that a row of `tender_rows` breaks, with its position; null for none."""
+    gift = F.col("method") == "GIFT_CARD"
+    reason = Q.first_failure(
+        (R.is_blank(F.col("raw_method")), "MISSING_METHOD"),
+        (F.col("raw_amount").isNull() | (F.col("raw_amount") <= 0), "INVALID_AMOUNT"),
+        (gift & R.is_blank(F.col("card_code")), "MISSING_CODE"),
+        (gift & F.col("k_code").isNull(), "CARD_NOT_FOUND"))
+    return F.when(reason.isNotNull(), F.struct(F.col("tender_index").alias("i"), reason.alias("reason")))
+
+
 def checkout_verdicts(t: Tables) -> DataFrame:
     """Every checkout request with its pricing and the first check it fails."""
     p = _priced(t)
     ready = completion_readiness(t, p).select(F.col("appointment_id").alias("r_id"), "total_lines",
                                            "incomplete_lines")
     p = p.join(ready, F.col("target_id") == F.col("r_id"), "left")
-    tenders = _tender_rows(p, t.gift_cards)
-    gift = F.col("method") == "GIFT_CARD"
-    tender_fail = tenders.select("request_id", F.array(
-        F.when(R.is_blank(F.col("raw_method")), F.struct(F.col("tender_index").alias("i"), F.lit(1).alias("k"),
-                                                         F.lit("MISSING_METHOD").alias("reason"))),
-        F.when(F.col("raw_amount").isNull() | (F.col("raw_amount") <= 0),
-               F.struct(F.col("tender_index").alias("i"), F.lit(2).alias("k"),
-                        F.lit("INVALID_AMOUNT").alias("reason"))),
-        F.when(gift & R.is_blank(F.col("card_code")),
-               F.struct(F.col("tender_index").alias("i"), F.lit(3).alias("k"),
-                        F.lit("MISSING_CODE").alias("reason"))),
-        F.when(gift & ~R.is_blank(F.col("card_code")) & F.col("k_code").isNull(),
-               F.struct(F.col("tender_index").alias("i"), F.lit(4).alias("k"),
-                        F.lit("CARD_NOT_FOUND").alias("reason"))),
-    ).alias("f")).select("request_id", F.explode("f").alias("f")).filter(F.col("f").isNotNull())
-    first_tender = tender_fail.groupBy(F.col("request_id").alias("tf_id")).agg(
-        F.min("f").alias("tf"))
+    first_tender = tender_rows(p, t.gift_cards).groupBy(F.col("request_id").alias("tf_id")).agg(
+        F.min(tender_failure()).alias("tf"))
     p = p.join(first_tender, F.col("request_id") == F.col("tf_id"), "left")
     reason = Q.first_failure(
         (F.col("v_id").isNull(), "NOT_FOUND"),
@@ -208,7 +204,7 @@ def settlement(t: Tables) -> dict[str, DataFrame]:
     require_checkpoint_dir(t.spark)
     v = checkout_verdicts(t).drop("b_keys").checkpoint()
     valid = v.filter(F.col("reason").isNull())
-    tenders = _tender_rows(valid, t.gift_cards).checkpoint()
+    tenders = tender_rows(valid, t.gift_cards).checkpoint()
     edges = (valid.select("request_id", F.concat(F.lit("v:"), F.col("target_id")).alias("k"))
              .unionByName(tenders.filter(F.col("card.card_id").isNotNull())
                           .select("request_id", F.concat(F.lit("c:"), F.col("card.card_id")).alias("k"))))

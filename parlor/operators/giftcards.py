@@ -172,18 +172,22 @@ def card_states(t: Tables) -> DataFrame:
     return exported.unionByName(issued)
 
 
+def redemption_requests(t: Tables) -> DataFrame:
+    cmds = Q.body_fields(Q.commands(t.api_requests, "redeem_gift_card"),
+                         {"amount": Q.NUM, "appointmentId": Q.TEXT, "note": Q.TEXT})
+    return cmds.select("request_id", "requested_at", "actor_staff_id",
+                       F.col("target_id").alias("gift_card_id"),
+                       R.to_money(Q.field("amount")).alias("amount"),
+                       Q.field("appointmentId").alias("appointment_id"), Q.field("note").alias("note"))
+
+
 def redeem_gift_cards(t: Tables, secret: str | None = None) -> Applied:
     """Redeem in request order per card; no partial redemption; USED at zero.
 
     With the code secret, the new version of `gift_cards` includes the cards
     that the same log issues.
     """
-    cmds = Q.body_fields(Q.commands(t.api_requests, "redeem_gift_card"),
-                         {"amount": Q.NUM, "appointmentId": Q.TEXT, "note": Q.TEXT})
-    cmds = cmds.select("request_id", "requested_at", "actor_staff_id",
-                       F.col("target_id").alias("gift_card_id"),
-                       R.to_money(Q.field("amount")).alias("amount"),
-                       Q.field("appointmentId").alias("appointment_id"), Q.field("note").alias("note"))
+    cmds = redemption_requests(t)
     joined = cmds.join(card_states(t), F.col("gift_card_id") == F.col("c_id"), "left")
     known = F.col("c_id").isNotNull() & (F.col("c_from").isNull()
                                          | (F.col("c_from") <= F.col("requested_at")))

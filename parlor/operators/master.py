@@ -365,8 +365,8 @@ def ingest_services(t: Tables) -> Applied:
     return Applied(result, Q.rejects(cmds), {"services": t.services.unionByName(new)})
 
 
-def patch_services(t: Tables) -> Applied:
-    """Per-field checks on the fields given; booked lines keep their snapshots."""
+def service_edits(t: Tables) -> DataFrame:
+    """Catalog edits with the first rule each breaks."""
     cmds = Q.body_fields(Q.commands(t.api_requests, "patch_service"), _SERVICE_BODY)
     svc = t.services.select(F.col("id").alias("s_id"))
     cmds = cmds.join(svc, F.col("target_id") == F.col("s_id"), "left")
@@ -378,9 +378,12 @@ def patch_services(t: Tables) -> Applied:
         (_bad_number("price", False), "INVALID_PRICE"),
         (_bad_number("supplyCharge", False), "INVALID_SUPPLY_CHARGE"),
         (Q.has("isActive") & Q.field("isActive").isNull(), "INVALID_ACTIVE"))
-    cmds = cmds.withColumn("reason", reason)
-    ok = cmds.filter(F.col("reason").isNull())
-    fields = {
+    return cmds.withColumn("reason", reason)
+
+
+def service_edit_fields() -> dict[str, tuple[Column, Column]]:
+    """Per catalog column, the value an edit gives it and whether it sets it."""
+    return {
         "name": (R.js_trim(Q.field("name")), Q.has("name")),
         "category": (R.js_trim(Q.field("category")), Q.has("category")),
         "duration_min": (R.to_whole(Q.field("durationMin")), Q.given("durationMin")),
@@ -390,6 +393,13 @@ def patch_services(t: Tables) -> Applied:
                         Q.given("description") & (Q.field("description") != F.lit(""))),
         "is_active": (Q.field("isActive"), Q.has("isActive")),
     }
+
+
+def patch_services(t: Tables) -> Applied:
+    """Per-field checks on the fields given; booked lines keep their snapshots."""
+    cmds = service_edits(t)
+    ok = cmds.filter(F.col("reason").isNull())
+    fields = service_edit_fields()
     folded = fold_fields(ok, "target_id", Q.order_key(), fields)
     s = t.services
     joined = s.join(folded, s["id"] == folded["target_id"], "left")

@@ -6,6 +6,7 @@ from parlor.operators import bookings as B
 from parlor.operators import checkout as K
 from parlor.operators import dashboard as D
 from parlor.operators import giftcards as G
+from parlor.operators import history as H
 from parlor.operators import master as M
 from parlor.operators import payroll as P
 from parlor.operators import supplies as U
@@ -202,3 +203,21 @@ def test_numbers_out_of_range_reject_only_their_request(spark):
         done = job(t)
         done.result.collect()
         assert [tuple(r) for r in done.rejects.collect()] == [(1, reason)], (kind, body)
+
+
+def test_price_override_is_judged_by_the_price_of_its_time(spark):
+    def booking(rid, at, *prices):
+        lines = [{"serviceId": "s", **({} if p is None else {"price": p})} for p in prices]
+        return request("create_booking", {"appointmentDate": "2025-02-01", "startAt": "2025-02-01T10:00:00Z",
+                                          "endAt": "2025-02-01T11:00:00Z",
+                                          "participants": [{"customerName": "A", "services": lines}]}, f"b{rid}", at=at, rid=rid, actor="x")
+
+    t = tables(spark, services=[{"id": "s", "name": "N", "price": money(40)}], appointments=[visit("v", status="SERVING")],
+               appointment_participants=[{"id": "p", "appointment_id": "v"}], api_requests=[
+        booking(1, "2025-01-21T11:00:00", 40), booking(2, "2025-01-21T13:00:00", None, 40), booking(3, "2025-01-23T14:00:00", None),
+        request("patch_service", {"price": 48}, "s", at="2025-01-21T12:00:00", received="2025-01-25T12:00:00"),
+        request("patch_service", {"price": -1}, "s", at="2025-01-21T12:30:00"),
+        request("add_service_line", {"serviceId": "s", "price": 0}, "p", at="2025-01-21T11:30:00", rid=9)])
+    got = H.price_overrides(t).orderBy("request_id").collect()
+    assert [(r.request_id, r.participant_index, r.line_index, r.booked_by, r.booked_price, r.catalog_price, r.difference)
+            for r in got] == [(2, 1, 2, "x", money(40), money(48), money(-8)), (9, 1, 1, None, money(0), money(40), money(-40))]
