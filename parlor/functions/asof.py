@@ -37,17 +37,19 @@ def carry(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
                           for c in rows.columns if c != "_hour"])
 
 
-def total_before(rows: DataFrame, key: str, value: str, order: tuple[str, ...] = ORDER) -> DataFrame:
-    """`rows` with `before`: the sum of `value` over earlier rows of the key, 0 for its first.
+def totals_before(rows: DataFrame, key: str, values: list[str], order: tuple[str, ...] = ORDER) -> DataFrame:
+    """`rows` with `<value>_before` for each of `values`: its sum over earlier rows of the key, 0 for the first.
 
-    Sums of whole hours are added up first, then each hour's rows on their own,
-    so a very busy key is shared by many tasks.
+    The first column of `order` is a time. Sums of whole hours are added up
+    first, then each hour's rows on their own, so a very busy key is shared by
+    many tasks.
     """
-    rows = rows.withColumn("_hour", F.floor(F.unix_micros("requested_at") / MICROS_PER_HOUR))
+    rows = rows.withColumn("_hour", F.floor(F.unix_micros(order[0]) / MICROS_PER_HOUR))
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy(key, "_hour").agg(F.sum(value).alias("_sum")).select(
-        key, "_hour", F.sum("_sum").over(earlier).alias("_carried"))
+    hours = rows.groupBy(key, "_hour").agg(*[F.sum(v).alias(f"_sum_{v}") for v in values]).select(
+        key, "_hour", *[F.sum(f"_sum_{v}").over(earlier).alias(f"_carried_{v}") for v in values])
     within = Window.partitionBy(key, "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("_within", F.sum(value).over(within)).join(hours, [key, "_hour"])
-    before = F.coalesce("_carried", F.lit(0)) + F.coalesce("_within", F.lit(0))
-    return found.withColumn("before", before).drop("_hour", "_carried", "_within")
+    columns = [c for c in rows.columns if c != "_hour"]
+    found = rows.select("*", *[F.sum(v).over(within).alias(f"_within_{v}") for v in values]).join(hours, [key, "_hour"])
+    return found.select(*columns, *[
+        (F.coalesce(f"_carried_{v}", F.lit(0)) + F.coalesce(f"_within_{v}", F.lit(0))).alias(f"{v}_before") for v in values])

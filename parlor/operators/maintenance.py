@@ -10,11 +10,14 @@ did.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parlor.functions.patching import Applied, named_rows
+from parlor.functions.steps import written
 from parlor.sources import schemas
 from parlor.sources.tables import Tables
 
@@ -217,6 +220,66 @@ def cascade_delete_appointments(t: Tables, keys: DataFrame) -> dict[str, DataFra
     }
 
 
+@dataclass(frozen=True)
+class Purge:
+    """Which rows of a table refer to a purged key: `blockers` keep it, `dependents` go with it, as (table, column)."""
+
+    blockers: tuple[tuple[str, str], ...] = ()
+    dependents: tuple[tuple[str, str], ...] = ()
+
+
+# Declared delete actions of references to the entities that can be purged.
+PURGES = {
+    "customer": Purge(blockers=(("appointments", "customer_id"), ("appointment_participants", "customer_id"),
+                                ("payments", "customer_id"), ("gift_cards", "customer_id"))),
+    "service": Purge(blockers=(("appointment_services", "service_id"), ("service_commissions", "service_id")),
+                     dependents=(("service_supply_usage", "service_id"),)),
+    "supply": Purge(dependents=(("service_supply_usage", "supply_id"),)),
+    "gift_card": Purge(blockers=(("payments", "gift_card_id"),), dependents=(("gift_card_transactions", "gift_card_id"),)),
+    "payroll_period": Purge(),
+}
+PURGED_TABLES = {"customer": "customers", "service": "services", "supply": "supplies", "gift_card": "gift_cards",
+                 "payroll_period": "payroll_periods"}
+
+
+def purge_records(t: Tables, keys: dict[str, DataFrame]) -> Applied:
+    """Delete the rows whose ids `keys` lists per entity, with their dependents, unless other rows refer to them.
+
+    All references are judged on the tables as given, before anything is
+    deleted. The report has one row per key; a dependent row with two deleted
+    parents counts for both.
+    """
+    def values(references: tuple[tuple[str, str], ...], wanted: DataFrame) -> list[DataFrame]:
+        return [named_rows(t[table], column, wanted, "entity_id").select(F.col(column).alias("r_id"))
+                for table, column in references]
+
+    reports, tables = [], {}
+    for entity, purge in PURGES.items():
+        wanted = keys[entity].select(F.col("id").alias("entity_id")).where("entity_id is not null").distinct()
+        found = wanted.withColumn("outcome", F.lit("DELETED")).withColumn("deleted_children", F.lit(0).cast("long"))
+        for used in values(purge.blockers, wanted):
+            found = found.join(used.distinct(), F.col("entity_id") == F.col("r_id"), "left").withColumn(
+                "outcome", F.when(F.col("r_id").isNotNull(), "BLOCKED").otherwise(F.col("outcome"))).drop("r_id")
+        for children in values(purge.dependents, wanted):
+            found = found.join(children.groupBy("r_id").count(), F.col("entity_id") == F.col("r_id"), "left").withColumn(
+                "deleted_children", F.when(F.col("outcome") == "DELETED", F.col("deleted_children") + F.coalesce(
+                    "count", F.lit(0))).otherwise(0).cast("long")).drop("r_id", "count")
+        found = written(found, f"purged-{entity}")
+        gone = found.where("outcome = 'DELETED'").select(F.col("entity_id").alias("gone_id"))
+        for table, column in ((PURGED_TABLES[entity], "id"), *purge.dependents):
+            left = tables.get(table, t[table])
+            tables[table] = left.join(gone, left[column] == F.col("gone_id"), "left_anti")
+        reports.append(found.select(F.lit(entity).alias("entity"), "entity_id", "outcome", "deleted_children"))
+    return Applied(reduce(DataFrame.unionByName, reports), None, tables)
+
+
+def closed_records(t: Tables, periods_before: dt.date) -> dict[str, DataFrame]:
+    """Keys to purge: archived customers, services and supplies, closed cards and paid periods that ended before a day."""
+    return {"customer": t.customers.where(~F.col("is_active")), "service": t.services.where(~F.col("is_active")),
+            "supply": t.supplies.where(~F.col("is_active")), "gift_card": t.gift_cards.where("status != 'ACTIVE'"),
+            "payroll_period": t.payroll_periods.where((F.col("status") == "PAID") & (F.col("end_date") < F.lit(periods_before)))}
+
+
 def purge_canceled_before(t: Tables, before: dt.date) -> dict[str, DataFrame]:
     """Purge visits whose status is exactly CANCELED and whose date is before `before`."""
     keys = (t.appointments.filter((F.col("status") == "CANCELED") & (F.col("appointment_date") < F.lit(before)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlor.functions import rules as R
-from parlor.functions.asof import total_before
+from parlor.functions.asof import totals_before
 from parlor.functions.components import connected_components
 from parlor.functions.folds import sorted_fold
 from parlor.functions.patching import Applied, fold_fields, merged, named_rows, stable_id
@@ -469,8 +469,8 @@ def _money_tables(t: Tables, accepted: DataFrame, tenders: DataFrame, redeems: D
         redeems.join(accepted.select("request_id"), "request_id", "left_semi").select(
             "request_id", "requested_at", F.lit(0).alias("tender_index"), "c_id", "c_balance", "amount", "actor_staff_id",
             "appointment_id", "note"))
-    draws = total_before(draws, "c_id", "amount", ("requested_at", "request_id", "tender_index"))
-    before = (F.col("c_balance") - F.col("before")).cast("decimal(12,2)")
+    draws = totals_before(draws, "c_id", ["amount"], ("requested_at", "request_id", "tender_index"))
+    before = (F.col("c_balance") - F.col("amount_before")).cast("decimal(12,2)")
     ledger = draws.select(
         stable_id(F.col("request_id"), F.col("tender_index"), kind="draw").alias("id"), F.col("c_id").alias("gift_card_id"),
         "appointment_id", F.lit("REDEEM").alias("transaction_type"), "amount", before.alias("balance_before"),

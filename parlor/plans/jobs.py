@@ -13,6 +13,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parlor.operators import accounts, history, replay
 from parlor.operators import bookings as B
 from parlor.operators import checkout as K
 from parlor.operators import commissions as C
@@ -452,3 +453,31 @@ def cascade_delete_appointments(spark: SparkSession, location: str,
 
 def appointment_documents(spark: SparkSession, location: str) -> DataFrame:
     return B.appointment_documents(tables(spark, location))
+
+
+# ---------------------------------------------------------------- upkeep
+
+def replay_requests(spark: SparkSession, location: str) -> DataFrame:
+    return replay.replay_requests(tables(spark, location)).result
+
+
+def price_overrides(spark: SparkSession, location: str) -> DataFrame:
+    return history.price_overrides(tables(spark, location))
+
+
+def reconcile_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.reconcile_accounts(tables(spark, location))
+
+
+def refresh_customer_counters(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.refresh_customer_counters(tables(spark, location)).result
+
+
+def technician_double_bookings(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.technician_double_bookings(tables(spark, location))
+
+
+def purge_records(spark: SparkSession, location: str, periods_before: dt.date = PURGE_BEFORE) -> DataFrame:
+    t = tables(spark, location)
+    t = t.replace(supplies=U.current_supplies(t), service_supply_usage=U.bill_of_materials(t))
+    return X.purge_records(t, X.closed_records(t, periods_before)).result
