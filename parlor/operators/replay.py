@@ -406,9 +406,10 @@ def _outcome(t: Tables, bookings: Applied, decided: DataFrame, new_lines: DataFr
         F.when(F.col("f_id").isNotNull(), F.col(f"f_{swap[c]}")).otherwise(visits[c]).alias(c) if c in swap else visits[c]
         for c in visits.columns])
 
-    lines = _changed_lines(t.appointment_services.unionByName(new_lines.join(
+    # Read by the counts, the commissions and the new table.
+    lines = written(_changed_lines(t.appointment_services.unionByName(new_lines.join(
         accepted.select(F.col("request_id").alias("a_id")), F.col("id") == stable_id(F.col("a_id"), kind="added-line"), "left_semi")),
-        requests)
+        requests), "lines")
     earned = decided.where("what = 'commission'").select(
         F.col("id").alias("line"), "request_id", F.from_json("value", COMMISSION).alias("c")).join(
         requests.select("request_id", "requested_at"), "request_id")
