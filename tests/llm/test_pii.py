@@ -59,8 +59,8 @@ def test_model_on_new_sentences():
     assert {text: [f"{pii.KINDS[k]}:{a}:{b}" for a, k, b in spans] for text, (_, spans) in zip(cases, found)} == cases
 
 
-# Labelled like the training table, and made up for the test.
-HELD_OUT = """
+# Labelled like the training table, whose sentences these are not, and made up for the test.
+LABELLED = """
 Mail [email j.q.public@inbox.example] or ring [phone (512) 555-0117] at 9.
 [phone 617-555-0164] is the old number, [phone (617) 555-0165] the new one.
 [card 2222 4444 6666 8889], [card 7070707070707071] and [card 3333-2222-1111-0001] were blocked.
@@ -75,9 +75,9 @@ The 1990s, the 2000s and 2015 saw 4% growth.
 """.strip().splitlines()
 
 
-def test_precision_and_recall_on_held_out_sentences():
+def test_precision_and_recall_on_labelled_sentences():
     right = found = wanted = 0
-    for sentence in HELD_OUT:
+    for sentence in LABELLED:
         text, marks, at = "", set(), 0
         for match in re.finditer(r"\[(\w+) ([^\]]+)\]", sentence):
             text += sentence[at:match.start()]
