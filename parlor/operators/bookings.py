@@ -213,11 +213,11 @@ def ingest_bookings(t: Tables, verdicts: DataFrame | None = None, catalog: Catal
 
     `verdicts` and `catalog` stand in for `booking_verdicts` and the stored catalog.
     """
-    # The log is parsed and judged once; every output reads the written verdicts.
+    # The log is parsed and judged once; every output reads the written verdicts and lines.
     require_checkpoint_dir(t.spark)
     verdicts = (booking_verdicts(t) if verdicts is None else verdicts).checkpoint()
     accepted = verdicts.filter(F.col("reason").isNull())
-    lines = accepted_booking_lines(t, verdicts, catalog)
+    lines = accepted_booking_lines(t, verdicts, catalog).checkpoint()
     totals = lines.groupBy("appointment_id").agg(
         F.sum("price_snapshot").alias("service_total"),
         F.max(F.col("is_private_booking")).alias("has_private"),

@@ -53,9 +53,13 @@ def staff_since(t: Tables) -> DataFrame:
                      Q.order_key().alias("st_since")), allowMissingColumns=True)
 
 
-def catalog_at_request(t: Tables) -> B.Catalog:
-    """Like `bookings.stored_catalog`, but with the services and staff in force when each line was requested."""
-    changes, staff = written(service_changes(t), "service-changes"), written(staff_since(t), "staff")
+def catalog_at_request(t: Tables, staff: DataFrame | None = None) -> B.Catalog:
+    """Like `bookings.stored_catalog`, but with the services and staff in force when each line was requested.
+
+    `staff` stands in for `staff_since`.
+    """
+    changes = written(service_changes(t), "service-changes")
+    staff = written(staff_since(t), "staff") if staff is None else staff
     names = list(B.SERVICE_VALUES)
 
     def add(lines: DataFrame) -> DataFrame:

@@ -346,7 +346,8 @@ def replay_requests(t: Tables) -> Applied:
     do not touch visits and have jobs of their own.
     """
     t = t.replace(api_requests=written(t.api_requests.dropDuplicates(["request_id"]), "requests"))
-    catalog, staff = catalog_at_request(t), written(staff_since(t), "staff")
+    staff = written(staff_since(t), "staff")
+    catalog = catalog_at_request(t, staff)
     bookings, born = _booked(t, catalog)
     stored = t.replace(**{name: written(frame, name) for name, frame in bookings.tables.items()})
 
