@@ -617,8 +617,7 @@ def reassign_service_lines(t: Tables) -> Applied:
 
 # ---------------------------------------------------------------- lifecycle
 
-_LIFECYCLE = {"check_in": "CHECKED_IN", "start_service": "SERVING",
-              "complete_appointment": "COMPLETED"}
+LIFECYCLE_KINDS = ("check_in", "start_service", "complete_appointment")
 
 
 def lifecycle_verdicts(t: Tables, cmds: DataFrame) -> DataFrame:
@@ -644,12 +643,21 @@ def lifecycle_state(accepted: DataFrame) -> DataFrame:
         .alias("e_start"),
         F.min_by(F.col("requested_at"), F.when(F.col("kind") == "complete_appointment",
                                                Q.order_key())).alias("e_end"),
+        F.max("requested_at").alias("last_event_at"),
         F.count(F.lit(1)).alias("events_applied"))
 
 
+def lifecycle_values() -> dict[str, Column]:
+    """What a visit's columns become, on a visit joined with its `lifecycle_state`."""
+    return {"status": F.col("e_status"),
+            "checked_in_at": F.coalesce(F.col("e_checked_in"), F.col("checked_in_at")),
+            "actual_start_at": F.coalesce(F.col("actual_start_at"), F.col("e_start")),
+            "actual_end_at": F.coalesce(F.col("actual_end_at"), F.col("e_end"))}
+
+
 def apply_lifecycle_events(t: Tables) -> Applied:
     """Check-in (last wins), start and complete (first wins, exported values kept)."""
-    cmds = lifecycle_verdicts(t, Q.commands(t.api_requests, list(_LIFECYCLE)))
+    cmds = lifecycle_verdicts(t, Q.commands(t.api_requests, LIFECYCLE_KINDS))
     state = lifecycle_state(cmds.filter(F.col("reason").isNull()))
     result = lifecycle_result(t, state)
     a = t.appointments
@@ -670,12 +678,7 @@ def lifecycle_result(t: Tables, state: DataFrame) -> DataFrame:
     a = t.appointments.select(F.col("id").alias("a_id"), "checked_in_at", "actual_start_at",
                               "actual_end_at")
     j = state.join(a, F.col("appointment_id") == F.col("a_id"), "inner")
-    return j.select(
-        "appointment_id", F.col("e_status").alias("status"),
-        F.coalesce(F.col("e_checked_in"), F.col("checked_in_at")).alias("checked_in_at"),
-        F.coalesce(F.col("actual_start_at"), F.col("e_start")).alias("actual_start_at"),
-        F.coalesce(F.col("actual_end_at"), F.col("e_end")).alias("actual_end_at"),
-        "events_applied")
+    return j.select("appointment_id", *[value.alias(name) for name, value in lifecycle_values().items()], "events_applied")
 
 
 # ---------------------------------------------------------------- documents

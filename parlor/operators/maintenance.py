@@ -3,8 +3,7 @@
 The database behind the exports enforced keys, references and checks at write
 time. On immutable files the same rules become jobs: an audit lists the rows
 that break them, a purge follows the declared delete actions, and a writer
-stamps ids and timestamps the way the insert defaults and the update trigger
-did.
+replaces single months of a table.
 """
 
 from __future__ import annotations
@@ -90,22 +89,14 @@ def conform_legacy_appointments(legacy: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- writes
 
-def write_table(df: DataFrame, path: str, mode: str = "append", now: Column | None = None,
-                partition_by: tuple[str, ...] = ()) -> None:
-    """Write a table version, stamping created_at (when missing) and updated_at.
+def write_months(df: DataFrame, path: str) -> None:
+    """Write rows with a `month` to one folder a month below `path`, replacing the months that `df` has.
 
-    Facts are best partitioned by month of their business date so that date
-    filters prune whole folders.
+    The files of other months stay as they are. A large month is spread over
+    several tasks and a small one gets few files.
     """
-    now = now if now is not None else F.current_timestamp()
-    if "created_at" in df.columns:
-        df = df.withColumn("created_at", F.coalesce(F.col("created_at"), now))
-    if "updated_at" in df.columns:
-        df = df.withColumn("updated_at", now)
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    (df.hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
 
 
 # ---------------------------------------------------------------- constraint audit

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlor.functions import rules as R
+from parlor.functions.patching import named_rows
 from parlor.sources.tables import Tables
 
 
@@ -183,7 +184,7 @@ def _attach_block(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     participants = (t.appointment_participants.select("id", "appointment_id")
                     .join(aa, F.col("appointment_id") == F.col("v_id"), "left_semi"))
     # Lines are counted per participant before the join (aggregate before join).
-    per_participant = (t.appointment_services
+    per_participant = (named_rows(t.appointment_services, "appointment_participant_id", participants, "id")
                        .filter(R.active_line("status") & F.col("appointment_participant_id").isNotNull())
                        .groupBy("appointment_participant_id").agg(F.count(F.lit(1)).alias("n")))
     joined = participants.join(per_participant,
@@ -303,8 +304,8 @@ def peak_hours(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
             .orderBy("hour"))
 
 
-def _commission_per_line(t: Tables) -> DataFrame:
-    return (t.service_commissions.groupBy("appointment_service_id")
+def _commission_per_line(t: Tables, lines: DataFrame) -> DataFrame:
+    return (named_rows(t.service_commissions, "appointment_service_id", lines, "id").groupBy("appointment_service_id")
             .agg(F.sum("commission_amount").alias("line_commission")))
 
 
@@ -320,7 +321,7 @@ def staffed_lines_named(t: Tables, lines: DataFrame) -> DataFrame:
 def staff_performance(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     """Per technician (id, display name) lines, revenue, minutes, yield and commission."""
     lines = staffed_lines_named(t, active_lines_in(t, lo, hi))
-    lines = lines.join(_commission_per_line(t), F.col("id") == F.col("appointment_service_id"), "left")
+    lines = lines.join(_commission_per_line(t, lines), F.col("id") == F.col("appointment_service_id"), "left")
     minutes = F.coalesce(F.sum("duration_min_snapshot"), F.lit(0)).cast("long")
     rev_cents = F.coalesce(F.sum(R.cents("price_snapshot")), F.lit(0))
     n = F.count(F.lit(1))

@@ -94,6 +94,9 @@ COMPOSED = {**{n: (lambda n=n: _payroll(n)) for n in PAYROLL_QUERIES},
             "top_consumed_supplies": lambda: _compose("top_consumed_supplies"),
             "supply_forecast": lambda: _compose("supply_forecast"),
             "purge_records": lambda: _compose("purge_records").replace("{bill_of_materials}", _body("upsert_service_supplies")),
+            "update_month_store": lambda: load("update_month_store").replace(
+                "{validate_bookings}", _body("validate_bookings")).replace(
+                "{apply_lifecycle_events}", _body("apply_lifecycle_events")),
             "ingest_booking_lines": lambda: _booking_lines(),
             "ingest_bookings": lambda: load("ingest_bookings").replace(
                 "{validate_bookings}", _body("validate_bookings")).replace(

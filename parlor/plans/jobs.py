@@ -13,7 +13,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parlor.operators import accounts, history, replay
+from parlor.functions.steps import fresh_folder
+from parlor.operators import accounts, history, months, replay
 from parlor.operators import bookings as B
 from parlor.operators import checkout as K
 from parlor.operators import commissions as C
@@ -481,3 +482,12 @@ def purge_records(spark: SparkSession, location: str, periods_before: dt.date =
     t = tables(spark, location)
     t = t.replace(supplies=U.current_supplies(t), service_supply_usage=U.bill_of_materials(t))
     return X.purge_records(t, X.closed_records(t, periods_before)).result
+
+
+def update_month_store(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Load the log into the store at `store`; without one, a new store is made from the exported tables first."""
+    t = tables(spark, location)
+    if store is None:
+        store = fresh_folder(spark, "month-store")
+        months.create_store(t, store)
+    return months.load_requests(t, store)
