@@ -1,59 +1,73 @@
 """Gift cards: issuing with unguessable codes, redemption, statements, lookups and liability.
 
-Redemption is an ordered fold per card: with balance 100, requests of 60, 50
-and 40 are accepted, rejected, accepted; a running sum would reject the third.
-The fold runs over partitions sorted by card (see `parlor.functions.folds`).
+Redemption depends on the order once a card runs short: with balance 100,
+requests of 60, 50 and 40 are accepted, rejected, accepted; a running sum would
+reject the third. Until then running sums decide, so that many tasks share a
+busy card; the requests from there on are folded in order (see
+`parlor.functions.folds`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hmac
+from collections.abc import Callable
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlor.functions import rules as R
+from parlor.functions.asof import totals_before
 from parlor.functions.folds import dec, sorted_fold
 from parlor.functions.patching import Applied, stable_id
+from parlor.functions.steps import written
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
 
 # Redemption code alphabet: 32 symbols without I, O, 0 and 1.
 CODE_ALPHABET = "ABCDEFGHJKLMNPQRSTUVWXYZ23456789"
 CODE_PREFIX = "GC-"
-CODE_TRIES = 10
-_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+CODE_SYMBOLS = 8
 
 MONEY = T.DecimalType(12, 2)
 
 
 # ---------------------------------------------------------------- codes
 
-def code_candidates(ids: DataFrame, secret: str, tries: int = CODE_TRIES) -> DataFrame:
-    """(gift_card_id, try, code) for the first `tries` keyed hashes of each card id."""
-    t = ids.select("gift_card_id", F.explode(F.sequence(F.lit(0), F.lit(tries - 1))).alias("try"))
-    h = F.sha2(F.concat_ws("|", F.lit(secret), F.col("gift_card_id"), F.col("try").cast("string")), 256)
-    symbols = F.lpad(F.conv(F.substring(h, 1, 10), 16, 32), 8, "0")
-    return t.withColumn("code", F.concat(F.lit(CODE_PREFIX),
-                                         F.translate(F.upper(symbols), _BASE32_DIGITS, CODE_ALPHABET)))
+def code_drawer(secret: str) -> Callable[[Column, Column], Column]:
+    """A function (card id, attempt) -> code, keyed with `secret`.
+
+    The key travels inside the function and so stays out of plans and event logs.
+    """
+    def code(card: str, attempt: int) -> str:
+        number = int.from_bytes(hmac.digest(secret.encode(), f"{attempt}|{card}".encode(), "sha256"))
+        return CODE_PREFIX + "".join(CODE_ALPHABET[number >> 5 * i & 31] for i in range(CODE_SYMBOLS))
+
+    def codes(cards: pd.Series, attempts: pd.Series) -> pd.Series:
+        return pd.Series([code(*drawn) for drawn in zip(cards, attempts)], dtype=object)
+
+    return F.pandas_udf(codes, "string")
 
 
-def assign_gift_card_codes(t: Tables, cards: DataFrame, secret: str) -> DataFrame:
-    """A unique code per new card, never one already in use.
+def assign_gift_card_codes(t: Tables, cards: DataFrame, secret: str,
+                           drawer: Callable[[str], Callable[[Column, Column], Column]] = code_drawer) -> DataFrame:
+    """A unique code per new card, never one already in use; cards without an id get none.
 
-    Each card draws up to ten keyed candidates. Candidates already in use, or
-    drawn by more than one new card, are discarded; each card keeps its first
-    remaining candidate. A card left without one fails the job loudly.
+    Every card draws one code. Those whose code is in use or went to another
+    card draw again, until each has its own.
     """
-    cand = code_candidates(cards.select("gift_card_id").distinct(), secret)
-    used = t.gift_cards.select(F.col("code").alias("used_code"))
-    contested = cand.groupBy("code").agg(F.countDistinct("gift_card_id").alias("n")).filter("n > 1")
-    free = (cand.join(used, F.col("code") == F.col("used_code"), "left_anti")
-            .join(contested.select("code"), "code", "left_anti"))
-    chosen = free.groupBy("gift_card_id").agg(F.min_by("code", "try").alias("code"))
-    out = cards.select("gift_card_id").distinct().join(chosen, "gift_card_id", "left")
-    return out.select("gift_card_id", F.when(F.col("code").isNull(), F.raise_error(
-        F.concat(F.lit("no free gift-card code for "), F.col("gift_card_id"))))
-        .otherwise(F.col("code")).alias("code"))
+    draw, used, won = drawer(secret), t.gift_cards.select("code"), []
+    waiting, attempt = cards.select("gift_card_id").where("gift_card_id is not null").distinct(), 0
+    while True:
+        drawn = written(waiting.select("gift_card_id", draw(F.col("gift_card_id"), F.lit(attempt)).alias("code")), "drawn-codes")
+        free = drawn.join(used, "code", "left_anti")
+        won.append(written(free.groupBy("code").agg(F.min("gift_card_id").alias("gift_card_id")), "won-codes"))
+        waiting, attempt = drawn.join(won[-1], "gift_card_id", "left_anti"), attempt + 1
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, won).select("gift_card_id", "code")
+        used = used.unionByName(won[-1].select("code"))
 
 
 # ---------------------------------------------------------------- issuing
@@ -83,12 +97,10 @@ def issued_cards(t: Tables) -> DataFrame:
         F.col("actor_staff_id").alias("created_by_staff_id"), Q.field("notes").alias("notes"))
 
 
-def issue_gift_cards(t: Tables, secret: str) -> Applied:
-    """An ACTIVE card with its full balance and an ISSUE ledger entry per accepted request."""
-    cmds = issue_requests(t)
-    cards = issued_cards(t)
+def issue_report(t: Tables) -> DataFrame:
+    """Per issue request, whether it is accepted and the card that it makes."""
     ok = F.col("reason").isNull()
-    result = cmds.select(
+    return issue_requests(t).select(
         "request_id", ok.alias("accepted"), "reason",
         F.when(ok, F.col("target_id")).alias("gift_card_id"),
         F.when(ok, Q.field("customerId")).alias("customer_id"),
@@ -97,6 +109,11 @@ def issue_gift_cards(t: Tables, secret: str) -> Applied:
         F.when(ok, F.lit("ACTIVE")).alias("status"),
         F.when(ok, F.col("requested_at")).alias("purchased_at"),
         F.when(ok, Q.field("expiresAt").try_cast("timestamp")).alias("expires_at"))
+
+
+def issue_gift_cards(t: Tables, secret: str) -> Applied:
+    """An ACTIVE card with its full balance and an ISSUE ledger entry per accepted request."""
+    cards = issued_cards(t)
     stored = t.gift_cards.select(F.col("id").alias("gift_card_id"))
     cards = cards.join(stored, "gift_card_id", "left_anti")
     codes = assign_gift_card_codes(t, cards, secret)
@@ -111,7 +128,7 @@ def issue_gift_cards(t: Tables, secret: str) -> Applied:
         F.col("initial_balance").alias("amount"), F.lit(0).cast("decimal(12,2)").alias("balance_before"),
         F.col("initial_balance").alias("balance_after"), F.lit(None).cast("string").alias("note"),
         "created_by_staff_id", F.col("purchased_at").alias("created_at"))
-    return Applied(result, Q.rejects(cmds), {
+    return Applied(issue_report(t), Q.rejects(issue_requests(t)), {
         "gift_cards": t.gift_cards.unionByName(new_cards),
         "gift_card_transactions": t.gift_card_transactions.unionByName(ledger),
         "codes": codes,
@@ -181,6 +198,30 @@ def redemption_requests(t: Tables) -> DataFrame:
                        Q.field("appointmentId").alias("appointment_id"), Q.field("note").alias("note"))
 
 
+def _decide(requests: DataFrame) -> DataFrame:
+    """Verdicts on requests to known cards, as `_redeem_step` gives them one after another.
+
+    While the draws that the starting balance allows stay below it together,
+    each of them succeeds. Only requests from the first that reaches it on
+    depend on earlier verdicts.
+    """
+    active = F.coalesce(F.col("c_status") == "ACTIVE", F.lit(False))
+    reason = Q.first_failure(
+        (F.col("amount").isNull() | (F.col("amount") <= 0), "INVALID_AMOUNT"), (~active, "NOT_ACTIVE"),
+        (F.col("expired"), "EXPIRED"), (F.col("amount") > F.col("c_balance"), "INSUFFICIENT_BALANCE"))
+    drawn = F.when(F.col("reason").isNull(), F.col("amount")).otherwise(F.lit(0).cast(MONEY))
+    summed = totals_before(requests.withColumn("reason", reason).withColumn("drawn", drawn), "gift_card_id", ["drawn"])
+    before = (F.col("c_balance") - F.col("drawn_before")).cast(MONEY)
+    summed = written(summed.withColumn("sure", ~active | F.coalesce(before > F.col("drawn"), F.lit(False)))
+                     .withColumn("c_balance", before), "redemptions")
+    sure = summed.where("sure").select(
+        "request_id", "gift_card_id", F.col("reason").isNull().alias("accepted"), "reason", "amount",
+        F.col("c_balance").alias("balance_before"), (F.col("c_balance") - F.col("drawn")).cast(MONEY).alias("balance_after"),
+        F.col("c_status").alias("status_after"))
+    late = summed.where("not sure").select("request_id", "requested_at", "gift_card_id", "amount", "c_balance", "c_status", "expired")
+    return sure.unionByName(sorted_fold(late, "gift_card_id", ["requested_at", "request_id"], REDEMPTION_OUT, _redeem_step))
+
+
 def redeem_gift_cards(t: Tables, secret: str | None = None) -> Applied:
     """Redeem in request order per card; no partial redemption; USED at zero.
 
@@ -197,11 +238,9 @@ def redeem_gift_cards(t: Tables, secret: str | None = None) -> Applied:
         .otherwise(F.lit("NOT_FOUND")).alias("reason"),
         "amount", F.lit(None).cast(MONEY).alias("balance_before"),
         F.lit(None).cast(MONEY).alias("balance_after"), F.lit(None).cast("string").alias("status_after"))
-    folded = sorted_fold(
-        joined.filter(known).select("request_id", "requested_at", "gift_card_id", "amount",
-                                    "c_balance", "c_status",
-                                    F.coalesce(F.col("c_expires") < F.col("requested_at"), F.lit(False)).alias("expired")),
-        "gift_card_id", ["requested_at", "request_id"], REDEMPTION_OUT, _redeem_step)
+    expired = F.coalesce(F.col("c_expires") < F.col("requested_at"), F.lit(False))
+    folded = _decide(joined.filter(known).select("request_id", "requested_at", "gift_card_id", "amount", "c_balance",
+                                                 "c_status", expired.alias("expired")))
     result = folded.unionByName(unknown)
     accepted = (folded.filter("accepted").alias("r")
                 .join(cmds.select("request_id", "appointment_id", "note", "actor_staff_id",

@@ -363,7 +363,7 @@ def gift_card_secret(spark: SparkSession) -> str:
 
 
 def issue_gift_cards(spark: SparkSession, location: str) -> DataFrame:
-    return G.issue_gift_cards(tables(spark, location), gift_card_secret(spark)).result
+    return G.issue_report(tables(spark, location))
 
 
 def assign_gift_card_codes(spark: SparkSession, location: str) -> DataFrame:
@@ -372,7 +372,7 @@ def assign_gift_card_codes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def redeem_gift_cards(spark: SparkSession, location: str) -> DataFrame:
-    return G.redeem_gift_cards(tables(spark, location), gift_card_secret(spark)).result
+    return G.redeem_gift_cards(tables(spark, location)).result
 
 
 def gift_card_statements(spark: SparkSession, location: str) -> DataFrame:

@@ -135,6 +135,41 @@ def test_gift_card_codes_are_unique_and_keyed(spark):
     assert all(c.startswith("GC-") and len(c) == 11 and not set(c[3:]) & set("IO01") for c in a.values())
 
 
+def test_gift_card_codes_are_drawn_again_when_taken(spark):
+    t = tables(spark, gift_cards=[{"id": "old", "code": "GC-0"}], api_requests=[
+        request("issue_gift_card", {"initialBalance": 25}, f"g{i}") for i in range(20)])
+    # All cards draw one code at each attempt, so every round serves one card.
+    rounds = lambda secret: lambda card, attempt: F.concat(F.lit("GC-"), attempt.cast("string"))
+    cards = G.issued_cards(t).where("gift_card_id < 'g14'")
+    codes = {r.gift_card_id: r.code for r in G.assign_gift_card_codes(t, cards, "s", rounds).collect()}
+    assert codes == {card: f"GC-{i + 1}" for i, card in enumerate(sorted(codes))} and len(codes) == 6
+
+
+def test_gift_card_secret_stays_out_of_plans(spark, capsys):
+    t = tables(spark, api_requests=[request("issue_gift_card", {"initialBalance": 25}, "g")])
+    drawn = G.issued_cards(t).select(G.code_drawer("made-up-secret")(F.col("gift_card_id"), F.lit(0)))
+    drawn.explain("extended")
+    assert "codes(" in (plan := capsys.readouterr().out) and "made-up-secret" not in plan
+
+
+def test_busy_gift_card_is_folded_only_once_it_runs_short(spark, monkeypatch):
+    folded = []
+    fold = G.sorted_fold
+    monkeypatch.setattr(G, "sorted_fold", lambda rows, *args, **more: folded.append(rows) or fold(rows, *args, **more))
+    card = {"id": "c", "code": "GC", "remaining_balance": money(100), "status": "ACTIVE"}
+    amounts = [1] * 60 + [500, 0] + [30, 20, 5, 5, 1]
+    t = tables(spark, gift_cards=[card], api_requests=[
+        request("redeem_gift_card", {"amount": a}, "c", at=f"2025-01-20T{9 + i // 20:02d}:{i % 20:02d}:00")
+        for i, a in enumerate(amounts)])
+    got = [(r.accepted, r.reason, r.balance_after) for r in G.redeem_gift_cards(t).result.orderBy("request_id").collect()]
+    short = "INSUFFICIENT_BALANCE"
+    assert got == [(True, None, money(99 - i)) for i in range(60)] + [
+        (False, short, money(40)), (False, "INVALID_AMOUNT", money(40)), (True, None, money(10)), (False, short, money(10)),
+        (True, None, money(5)), (True, None, money(0)), (False, "NOT_ACTIVE", money(0))]
+    assert folded[0].count() == 4
+
+
+
 def test_commission_half_up_null_rate_and_idempotence(spark):
     staff = [{"id": "s1", "commission_rate": Decimal("50.00")}, {"id": "s2", "commission_rate": None}]
     t = tables(spark, staff=staff,
