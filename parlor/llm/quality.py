@@ -5,7 +5,7 @@ sample what each rule costs and how much it rejects, and `passes` tests the
 rules in that order, so a document that a cheap, strict rule rejects never
 reaches a dear one. The order changes the time taken, never a verdict.
 
-A null text counts as an empty one. Rows are judged one by one: repeated rows,
+A null text counts as an empty one, and texts of any length are read whole. Rows are judged one by one: repeated rows,
 null ids and further columns have no effect.
 """
 
@@ -18,10 +18,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parlor.functions.steps import written
 from parlor.llm.columns import BLANKS, bound, count_words, without, words
 
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 2000
+SAMPLE_SEED = 8
 
 
 def word_chars(text: Column) -> Column:
@@ -116,18 +118,17 @@ RULES = (
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """`rules` by falling rejection per second, measured on at most `sample_rows` rows."""
-    sample = docs.select(F.col(text).alias("text")).limit(sample_rows).cache()
-    try:
-        rows = sample.count()
-        worth = {}
-        for rule in rules:
-            trial = sample.agg(F.count_if(rule.rejects(measure(F.col("text")))))
-            began = time.perf_counter()
-            rejected = trial.first()[0]
-            worth[rule.name] = (rejected + 1) / (rows + 2) / (time.perf_counter() - began)
-    finally:
-        sample.unpersist()
+    """`rules` by falling rejection per second, measured on about `sample_rows` rows from all over `docs`."""
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    # So few rows fit one task, whose time then compares the rules alone.
+    sample = written(docs.select(F.col(text).alias("text")).sample(share, seed=SAMPLE_SEED).repartition(1), "rule-sample")
+    rows = sample.count()
+    worth = {}
+    for rule in rules:
+        trial = sample.agg(F.count_if(rule.rejects(measure(F.col("text")))))
+        began = time.perf_counter()
+        rejected = trial.first()[0]
+        worth[rule.name] = (rejected + 1) / (rows + 2) / (time.perf_counter() - began)
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 

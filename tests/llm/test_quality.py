@@ -53,6 +53,14 @@ def test_order_never_changes_verdicts(spark):
     assert kept[0] == kept[1]
 
 
+def test_rules_are_ordered_by_rows_from_all_over(spark):
+    # Only the last rows are rejected, and only by the rule on symbols.
+    docs = spark.range(0, 20000, 1, 4).selectExpr("if(id < 15000, 'plain words', '# # #') text")
+    symbols = quality.Rule("symbols", lambda m: m.n_symbols > 0)
+    never = quality.Rule("never", lambda m: m.n_words < 0)
+    assert [r.name for r in quality.order_rules(docs, [never, symbols], sample_rows=400)] == ["symbols", "never"]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.judge(docs).count() == 0 and quality.keep_good(docs).count() == 0
