@@ -6,14 +6,18 @@ Each source's documents stand in a random order fixed by the seed, cut into
 blocks. A source gives whole passes over its blocks and then the first part of
 one more, up to the document that reaches its target.
 
-A splitting tree hands the drawn blocks to output shards: a node holds so many
-blocks of every source, and half of them, drawn without regard to the source,
-go to either child. What a child gets of each source is then a multivariate
-hypergeometric draw from its parent's quotas, and the quotas of all shards add
-up exactly. Blocks are disjoint, so shards are read and shuffled locally.
+A splitting tree shares the drawn blocks out to output shards. Its root holds
+how many blocks are drawn of every source. Each node gives half of its blocks to
+either child: how many of each source is a multivariate hypergeometric draw, so
+the quotas of all shards add up exactly. Then each source deals its blocks to
+the shards in a random order, as many to each as its quota there says. Blocks
+are disjoint, so shards are read and shuffled locally.
+
+Blocks and shards have a bounded size: a larger corpus has more of them.
 
 Sizes are numbers of words; a null text has none. Null is a source of its own,
 the last. Repeated rows are documents of their own that are taken together.
+Very long texts count whole, in one block.
 """
 
 from __future__ import annotations
@@ -25,8 +29,9 @@ from pyspark.sql import functions as F
 from parlor.functions.steps import written
 from parlor.llm.columns import count_words, text_key
 
-BLOCK_BITS = 10
-SHARDS = 64
+# A source has 2 ** 10 blocks and the mix 64 shards, or more where these would grow beyond so many words.
+BLOCK_BITS, WORDS_A_BLOCK = 10, 2**22
+SHARDS, WORDS_A_SHARD = 64, 2**26
 SEED = 20
 
 
@@ -60,8 +65,17 @@ def _place(docs: DataFrame, doc_id: str, text: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), docs[doc_id], text_key(docs[text]))
 
 
-def _block(place: Column) -> Column:
-    return F.shiftright(place, 64 - BLOCK_BITS)
+def _block_bits(placed: DataFrame) -> int:
+    words = placed.agg(F.sum("size")).first()[0] or 0
+    return max(BLOCK_BITS, (words // WORDS_A_BLOCK).bit_length())
+
+
+def _shard_count(bits: int) -> int:
+    return max(SHARDS, 2**bits * WORDS_A_BLOCK // WORDS_A_SHARD if bits > BLOCK_BITS else 0)
+
+
+def _block(place: Column, bits: int) -> Column:
+    return F.shiftright(place, 64 - bits)
 
 
 def _last_places(placed: DataFrame, targets: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -84,23 +98,47 @@ def _last_places(placed: DataFrame, targets: DataFrame, blocks: DataFrame) -> Da
             .agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("last_place")))
 
 
+def _shuffled(rows: DataFrame, group: str, seed: int) -> DataFrame:
+    """`rows` with their `rank`, from 0, in a random order of those with one `group`, and how many they are `among`.
+
+    The order is cut into 1,024 cells, which are counted first, so many tasks
+    share a large group.
+    """
+    keyed = rows.withColumn("key", F.xxhash64(F.lit(seed), *[x for name in rows.columns for x in (name, F.isnull(name))]))
+    keyed = keyed.withColumn("cell", F.shiftright("key", 54))
+    cells = keyed.groupBy(group, "cell").agg(F.count("*").alias("n"))
+    starts = cells.select(
+        F.struct(group, "cell").alias("at"), (F.sum("n").over(W.partitionBy(group).orderBy("cell")) - F.col("n")).alias("start"),
+        F.sum("n").over(W.partitionBy(group)).alias("among"))
+    within = F.row_number().over(W.partitionBy(group, "cell").orderBy("key", *rows.columns))
+    return keyed.join(starts, F.struct(group, "cell") == F.col("at")).select(
+        *rows.columns, (F.col("start") + within - 1).alias("rank"), "among")
+
+
+def split_quotas(quotas: DataFrame, seed: int) -> DataFrame:
+    """Quotas (node, source, quota) of the children 2 * node and 2 * node + 1 of every node.
+
+    The left child gets half of the node's blocks, drawn without regard to
+    their source, and the right child the others.
+    """
+    one = F.lit(1).cast("long")
+    blocks = quotas.select("node", "source", F.explode(F.sequence(one, "quota")).alias("nth"))
+    right = F.col("rank") >= F.floor((F.col("among") + 1) / 2)
+    return (_shuffled(blocks, "node", seed).groupBy((F.col("node") * 2 + right.cast("int")).alias("node"), "source")
+            .agg(F.count("*").alias("quota")))
+
+
 def _shards(draws: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Adds `shard` to drawn blocks by splitting them in halves again and again."""
-    key = F.xxhash64(F.lit(seed), "source", F.isnull("source"), "block", "pass")
-    keyed = draws.withColumn("key", key).withColumn("cell", F.shiftright("key", 54))
-    cells = keyed.groupBy("cell").agg(F.count("*").alias("n"))  # 1,024 at most
-    starts = cells.select("cell", (F.sum("n").over(W.orderBy("cell")) - F.col("n")).alias("start"),
-                          F.sum("n").over(W.partitionBy()).alias("node_size"))
-    within = F.row_number().over(W.partitionBy("cell").orderBy("key", "source", "block", "pass"))
-    ranked = keyed.join(starts, "cell").withColumn("rank", F.col("start") + within - 1).withColumn("shard", F.lit(0))
-    for _ in range((shards - 1).bit_length()):
-        left = F.floor((F.col("node_size") + 1) / 2)
-        right = F.col("rank") >= left
-        ranked = ranked.select(
-            *draws.columns, (F.col("shard") * 2 + right.cast("int")).alias("shard"),
-            F.when(right, F.col("rank") - left).otherwise(F.col("rank")).alias("rank"),
-            F.when(right, F.col("node_size") - left).otherwise(left).alias("node_size"))
-    return ranked.select(*draws.columns, "shard")
+    """Adds `shard` to drawn blocks: splits the sources' quotas down to the shards, then deals the blocks by them."""
+    quotas = draws.groupBy(F.lit(0).alias("node"), "source").agg(F.count("*").alias("quota"))
+    for level in range((shards - 1).bit_length()):
+        quotas = written(split_quotas(quotas, seed + level + 1), "shard-quotas")
+    until = F.sum("quota").over(W.partitionBy("source").orderBy("node"))
+    dealt = (quotas.select("source", "node", F.sequence(until - F.col("quota"), until - 1).alias("ranks"))
+             .select("source", F.col("node").alias("shard"), F.explode("ranks").alias("rank"))
+             .select(F.struct("source", "rank").alias("turn"), "shard"))
+    return (_shuffled(draws, "source", seed).join(dealt, F.struct("source", "rank") == F.col("turn"))
+            .select(*draws.columns, "shard"))
 
 
 def _drawn_blocks(placed: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -135,37 +173,40 @@ def _shards_of(place: Column, draws: DataFrame) -> Column:
     return F.concat(F.coalesce(draws["whole"], none), F.when(last, F.array(draws["partial"])).otherwise(none))
 
 
-def _sized(docs: DataFrame, doc_id: str, text: str, source: str, seed: int) -> DataFrame:
-    place = _place(docs, doc_id, text, seed)
-    return written(docs.select(docs[doc_id].alias("doc_id"), docs[source].alias("source"),
-                               count_words(docs[text]).alias("size"), place.alias("place"),
-                               _block(place).alias("block")), "sizes")
+def _sized(docs: DataFrame, doc_id: str, text: str, source: str, seed: int) -> tuple[DataFrame, int]:
+    """Every row's source, size, place and block, and the bits of a place that number its block."""
+    sizes = written(docs.select(docs[doc_id].alias("doc_id"), docs[source].alias("source"), count_words(docs[text]).alias("size"),
+                                _place(docs, doc_id, text, seed).alias("place")), "sizes")
+    bits = _block_bits(sizes)
+    return sizes.withColumn("block", _block(F.col("place"), bits)), bits
 
 
 def plan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-         shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+         shards: int | None = None, seed: int = SEED) -> DataFrame:
     """(doc_id, source, size, source_size, target, shards) of every row of `docs`.
 
     `shards` has one output shard for each time that the mix takes the
     document. Shards are numbered from 0; their number is rounded up to a power
-    of two.
+    of two and follows from the words in `docs` if not given.
     """
-    placed = _sized(docs, doc_id, text, source, seed)
-    draws = _drawn_blocks(placed, shards, seed)
+    placed, bits = _sized(docs, doc_id, text, source, seed)
+    draws = _drawn_blocks(placed, shards or _shard_count(bits), seed)
     return placed.join(draws, F.struct(placed["source"], placed["block"]) == draws["cell"]).select(
         "doc_id", "source", "size", "source_size", "target", _shards_of(placed["place"], draws).alias("shards"))
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-        shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+        shards: int | None = None, seed: int = SEED) -> DataFrame:
     """The mixed corpus: the columns of `docs`, each row as often as the mix takes it.
 
     Every output partition holds whole shards, each in a random order.
     """
-    draws = _drawn_blocks(_sized(docs, doc_id, text, source, seed), shards, seed)
+    placed, bits = _sized(docs, doc_id, text, source, seed)
+    shards = shards or _shard_count(bits)
+    draws = _drawn_blocks(placed, shards, seed)
     place = _place(docs, doc_id, text, seed)
-    taken = (docs.join(draws, F.struct(docs[source].alias("source"), _block(place).alias("block")) == draws["cell"])
+    taken = (docs.join(draws, F.struct(docs[source].alias("source"), _block(place, bits).alias("block")) == draws["cell"])
              .select(F.struct(*[docs[name] for name in docs.columns]).alias("row"), place.alias("place"),
                      F.posexplode(_shards_of(place, draws)).alias("pass", "shard")))
-    return (taken.repartition("shard").sortWithinPartitions("shard", F.xxhash64("place", "pass"))
+    return (taken.repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64("place", "pass"))
             .select("row.*"))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from math import comb
 
 import pytest
 
@@ -69,6 +70,33 @@ def test_blocks_split_evenly(spark):
     assert set(found) == set(range(16)) and set(found.values()) <= {62, 63}
 
 
+def test_nodes_draw_hypergeometric_quotas(spark):
+    nodes = 3000
+    quotas = [(node, *of) for node in range(nodes) for of in (("a", 4), (None, 3))]
+    halves = mixing.split_quotas(spark.createDataFrame(quotas, "node int, source string, quota long"), 5).collect()
+    sums, left, sizes = Counter(), Counter(), Counter()
+    for r in halves:
+        sums[r.node // 2, r.source] += r.quota
+        sizes[r.node] += r.quota
+        if r.node % 2 == 0 and r.source == "a":
+            left[r.quota] += 1
+    assert set(sums.values()) == {4, 3} and len(sums) == 2 * nodes
+    assert all(size == (3 if node % 2 else 4) for node, size in sizes.items())
+    # The left child draws 4 of 7 blocks, 4 of which are of source a.
+    for k in range(1, 5):
+        assert left[k] / nodes == pytest.approx(comb(4, k) * comb(3, 4 - k) / comb(7, 4), abs=0.04)
+
+
+def test_larger_corpora_have_more_blocks_and_shards(spark):
+    def scale(words):
+        bits = mixing._block_bits(spark.range(1).selectExpr(f"{words}L size"))
+        return bits, mixing._shard_count(bits)
+
+    assert scale(0) == scale(10**9) == (10, 64)
+    bits, shards = scale(10**13)
+    assert 10**13 / 2**bits <= mixing.WORDS_A_BLOCK and 10**13 / shards <= mixing.WORDS_A_SHARD
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixing.plan(docs).count() == 0 and mixing.mix(docs).count() == 0
