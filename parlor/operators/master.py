@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from parlor.functions import rules as R
 from parlor.functions.patching import Applied, fold_fields, merged
+from parlor.functions.steps import written
 from parlor.sources import requests as Q
 from parlor.sources.tables import Tables
 
@@ -449,7 +450,7 @@ def archive_entities(t: Tables) -> Applied:
 
 # ---------------------------------------------------------------- search
 
-_GRAM = 3
+_GRAM = 8
 
 
 def _substring_at(s: Column, k: int):
@@ -467,52 +468,54 @@ def _grams(text: Column, lengths: list[int]) -> Column:
 
 
 def search_customers(t: Tables, k: int = SEARCH_LIMIT) -> DataFrame:
-    """The best `k` active customers per search term.
+    """The best `k` active customers per search request.
 
-    Candidates are found by an equi-join on a short substring ("gram") of the
-    needle against a gram index of customer names, emails and phone digits,
-    then checked with a literal `contains`; there is no pairing of every term
-    with every customer. Ranking is a per-term top-k, which Spark limits per
-    partition before the shuffle.
+    Each different term is searched once. Candidates are found by an equi-join
+    on the start of the needle (its "gram") against the grams of customer names,
+    emails and phone digits, then checked with a literal `contains`; there is no
+    pairing of every term with every customer. The matches carry what ranks them,
+    so Spark limits them to `k` per term and partition before any shuffle.
     """
     cmds = Q.body_fields(Q.commands(t.api_requests, "search_customers"), {"q": Q.TEXT})
-    terms = (cmds.withColumn("term", R.js_trim(Q.field("q")))
-             .filter(F.col("term").isNotNull() & (F.col("term") != ""))
-             .withColumn("digits", phone_digits(F.col("term")))
-             .select("request_id", F.lower("term").alias("needle_text"), "digits"))
-    text_needles = terms.select("request_id", F.col("needle_text").alias("needle"),
-                                F.explode(F.when(F.col("digits") != "",
-                                                 F.array(F.lit("name"), F.lit("email")))
-                                          .otherwise(F.array(F.lit("name")))).alias("field"))
-    digit_needles = (terms.filter(F.col("digits") != "")
-                     .select("request_id", F.col("digits").alias("needle"), F.lit("phone").alias("field")))
-    needles = (text_needles.unionByName(digit_needles)
-               .withColumn("gram", F.substring("needle", 1, _GRAM)))
-
-    active = t.customers.filter(R.is_true("is_active")).select(
-        F.col("id").alias("customer_id"), full_name().alias("full_name"), "phone_digits",
-        "email", "created_at")
-    fields = active.select("customer_id", F.explode(F.array(
-        F.struct(F.lit("name").alias("field"), F.lower("full_name").alias("text")),
-        F.struct(F.lit("email").alias("field"), F.lower("email").alias("text")),
-        F.struct(F.lit("phone").alias("field"), F.col("phone_digits").alias("text")))).alias("f"))
-    fields = fields.select("customer_id", "f.field", "f.text").filter(F.col("text").isNotNull())
-    wanted = needles.select("field", "gram").distinct()
-    # Only the gram lengths some needle uses (at most three values) are indexed.
-    lengths = sorted(r[0] for r in wanted.select(F.length("gram")).distinct().collect())
-    index = (fields.select("customer_id", "field", "text",
-                           F.explode(F.array_distinct(_grams(F.col("text"), lengths))).alias("gram"))
-             .join(wanted, ["field", "gram"], "left_semi"))
-    matches = (index.join(needles, ["field", "gram"], "inner")
-               .filter(F.col("text").contains(F.col("needle")))
-               .select("request_id", "customer_id").distinct())
-    ranked = (matches.join(active, "customer_id", "inner")
-              .join(terms.select("request_id", "digits"), "request_id", "inner")
-              .withColumn("exact", (F.col("digits") != "")
-                          & F.coalesce(F.col("phone_digits") == F.col("digits"), F.lit(False))))
-    w = Window.partitionBy("request_id").orderBy(F.col("exact").desc(), F.col("created_at").desc(),
-                                                 F.col("customer_id").asc())
-    return (ranked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    requests = (cmds.withColumn("term", R.js_trim(Q.field("q")))
+                .filter(F.col("request_id").isNotNull() & F.col("term").isNotNull() & (F.col("term") != ""))
+                .select("request_id", F.lower("term").alias("words"), phone_digits(F.col("term")).alias("digits")))
+
+    def searched(field: str, needle: str) -> Column:
+        return F.struct(F.lit(field).alias("field"), F.col(needle).alias("needle"))
+
+    by_name = searched("name", "words")
+    # Written, so that the join sees how few the needles are and need not shuffle the customers' grams.
+    needles = written(requests.select("words", "digits").distinct()
+                      .select("words", "digits", F.explode(
+                          F.when(F.col("digits") == "", F.array(by_name))
+                          .otherwise(F.array(by_name, searched("email", "words"), searched("phone", "digits")))).alias("n"))
+                      .select("words", "digits", "n.field", "n.needle", F.substring("n.needle", 1, _GRAM).alias("gram")),
+                      "search-needles")
+    # Only the gram lengths some needle uses (at most `_GRAM` values) are indexed.
+    lengths = sorted(r[0] for r in needles.select(F.length("gram")).distinct().collect())
+
+    active = t.customers.filter(R.is_true("is_active") & F.col("id").isNotNull()).select(
+        F.col("id").alias("customer_id"), full_name().alias("full_name"), "phone_digits", "created_at",
+        F.lower(full_name()).alias("name"), F.lower("email").alias("email"))
+    grams = active.select("*", F.explode(F.array(*[
+        F.struct(F.lit(field).alias("field"), F.array_distinct(_grams(F.col(text), lengths)).alias("grams"))
+        for field, text in (("name", "name"), ("email", "email"), ("phone", "phone_digits"))])).alias("f"))
+    index = grams.select("customer_id", "full_name", "phone_digits", "created_at", "name", "email",
+                         "f.field", F.explode("f.grams").alias("gram"))
+    in_name = F.col("name").contains(F.col("words"))
+    in_email = F.coalesce(F.col("email").contains(F.col("words")), F.lit(False))
+    # A customer found by several fields counts for the first of them.
+    found = (F.when(F.col("field") == "name", in_name)
+             .when(F.col("field") == "email", in_email & ~in_name)
+             .otherwise(F.col("phone_digits").contains(F.col("needle")) & ~in_name & ~in_email))
+    matches = index.join(needles, ["field", "gram"]).filter(found).select(
+        "words", "digits", "customer_id", "full_name", "phone_digits", "created_at",
+        ((F.col("digits") != "") & F.coalesce(F.col("phone_digits") == F.col("digits"), F.lit(False))).alias("exact"))
+    w = Window.partitionBy("words", "digits").orderBy(F.col("exact").desc(), F.col("created_at").desc(),
+                                                      F.col("customer_id").asc())
+    best = matches.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (requests.join(best, ["words", "digits"])
             .select("request_id", F.col("rank").cast("int").alias("rank"), "customer_id",
                     "full_name", "phone_digits")
             .orderBy("request_id", "rank"))

@@ -40,6 +40,13 @@ def test_search_pairs_terms_and_customers_by_equality(spark, small_dir):
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
+def test_search_limits_matches_before_it_shuffles_them(spark, small_dir):
+    text = plan(jobs.search_customers(spark, small_dir))
+    shuffled = [ln for ln in text.splitlines() if "Exchange hashpartitioning" in ln]
+    assert shuffled and not any("customer_id" in ln or "gram" in ln for ln in shuffled)
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
 def test_payroll_claims_join_periods_on_days(spark, small_dir):
     text = plan(jobs.generate_payroll(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
